@@ -18,6 +18,9 @@ How it is built, without comparing every range with every other:
 4. Segments that touch a bucket edge are stitched to their neighbours in the
    next bucket.  Only these edge segments, at most two per bucket, take part.
 
+Every step also accepts ``keys``: extra grouping columns (for example a map
+version) under which independent maps are built side by side in one plan.
+
 Lookups do the reverse: addresses and per-bucket segments are sorted together
 per bucket, and each address takes the last segment starting at or before it
 (an as-of join), so no address is compared with more than one segment.
@@ -33,58 +36,75 @@ from addrlabel.functions.buckets import Splits
 from addrlabel.operators.rangejoin import owner_rank, split_ranges
 
 SEGMENT_COLUMNS = ["seg_start", "seg_end", "company_id", "company_priority"]
+OWNER = ["company_id", "company_priority"]
 
 
 def _owner_rank_cols() -> Column:
     return owner_rank(F.col("company_priority"), F.col("company_id"))
 
 
-def bucketed_segments(ranges: DataFrame, splits: Splits) -> DataFrame:
+def boundaries_to_pieces(labelled: DataFrame, splits: Splits, keys: list[str] = ()) -> DataFrame:
+    """Per-bucket segments from labelled boundaries.
+
+    ``labelled`` has ``keys``, ``bucket``, ``x`` (a boundary address) and
+    ``rank`` (the owner from ``x`` on, null for no owner).  Consecutive
+    boundaries with equal owners merge; each remaining owned boundary becomes a
+    piece ending just before the next boundary or at the bucket's last address.
+    """
+    keys = list(keys)
+    high = splits.high_of(F.col("bucket"))
+    w = Window.partitionBy(*keys, "bucket").orderBy("x")
+    changes = (labelled.withColumn("__same", F.col("rank").eqNullSafe(F.lag("rank").over(w)))
+               .where(~F.col("__same")))
+    segs = changes.withColumn("__next", F.lead("x").over(w))
+    segs = segs.withColumn("piece_end", F.coalesce(A.pred(F.col("__next")), high))
+    return segs.where(F.col("rank").isNotNull()).select(
+        *keys, "bucket", F.col("x").alias("piece_start"), "piece_end", "rank")
+
+
+def bucketed_segments(ranges: DataFrame, splits: Splits, keys: list[str] = ()) -> DataFrame:
     """The segment map cut at the split points.
 
     ``ranges`` holds usable ranges (``company_id``, ``company_priority``,
-    ``ip_range_start``, ``ip_range_end`` in normal form).  Returns
-    ``bucket, piece_start, piece_end, company_id, company_priority``: one row
-    per segment and bucket it touches.
+    ``ip_range_start``, ``ip_range_end`` in normal form, plus ``keys``).
+    Returns ``keys, bucket, piece_start, piece_end, company_id,
+    company_priority``: one row per segment and bucket it touches.
     """
+    keys = list(keys)
     pieces = split_ranges(
-        ranges.select("company_id", "company_priority", "ip_range_start", "ip_range_end"), splits)
-    pieces = (pieces.groupBy("bucket", "piece_start", "piece_end")
+        ranges.select(*keys, "company_id", "company_priority", "ip_range_start", "ip_range_end"), splits)
+    pieces = (pieces.groupBy(*keys, "bucket", "piece_start", "piece_end")
               .agg(F.min(_owner_rank_cols()).alias("rank")))
     high = splits.high_of(F.col("bucket"))
     # Candidate boundaries: every piece start, and the address after every piece
     # end that is not the bucket's last address.
     after_end = F.when(F.col("piece_end") < high, A.succ(F.col("piece_end")))
-    bounds = (pieces.select("bucket", F.explode(F.array(F.col("piece_start"), after_end)).alias("x"))
+    bounds = (pieces.select(*keys, "bucket", F.explode(F.array(F.col("piece_start"), after_end)).alias("x"))
               .where(F.col("x").isNotNull()).distinct())
 
-    p = pieces.select(F.col("bucket").alias("pb"), F.col("piece_start").alias("ps"),
-                      F.col("piece_end").alias("pe"), "rank")
+    p = pieces.select(*[F.col(k).alias(f"__p_{k}") for k in keys], F.col("bucket").alias("pb"),
+                      F.col("piece_start").alias("ps"), F.col("piece_end").alias("pe"),
+                      F.col("rank").alias("prank"))
     cond = (F.col("bucket") == F.col("pb")) & (F.col("ps") <= F.col("x")) & (F.col("x") <= F.col("pe"))
-    labelled = (bounds.join(p, cond, "left").groupBy("bucket", "x")
-                .agg(F.min("rank").alias("rank")))
-
-    w = Window.partitionBy("bucket").orderBy("x")
-    changes = (labelled.withColumn("__same", F.col("rank").eqNullSafe(F.lag("rank").over(w)))
-               .where(~F.col("__same")))
-    segs = changes.withColumn("__next", F.lead("x").over(w))
-    segs = segs.withColumn("piece_end", F.coalesce(A.pred(F.col("__next")), high))
-    return segs.where(F.col("rank").isNotNull()).select(
-        "bucket",
-        F.col("x").alias("piece_start"),
-        "piece_end",
-        F.col("rank.id").alias("company_id"),
-        F.col("rank.p").alias("company_priority"),
-    )
-
-
-def stitch_segments(pieces: DataFrame, splits: Splits) -> DataFrame:
-    """Join per-bucket segments of one owner that continue across bucket edges.
-
-    Pieces that touch no edge are already whole segments.  The rest, at most
-    two per bucket, are few and bounded by the number of split points; they are
-    merged in address order.
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"__p_{k}"))
+    labelled = (bounds.join(p, cond, "left").groupBy(*keys, "bucket", "x")
+                .agg(F.min("prank").alias("rank")))
+    return boundaries_to_pieces(labelled, splits, keys).select(
+        *keys, "bucket", "piece_start", "piece_end",
+        F.col("rank.id").alias("company_id"), F.col("rank.p").alias("company_priority"))
+
+
+def stitch(pieces: DataFrame, splits: Splits, owner: list[str], keys: list[str] = (),
+           start: str = "seg_start", end: str = "seg_end") -> DataFrame:
+    """Join per-bucket pieces of one owner that continue across bucket edges.
+
+    ``pieces`` has ``keys``, ``bucket``, ``piece_start``, ``piece_end`` and the
+    ``owner`` columns.  Pieces that touch no bucket edge are whole already.  The
+    rest, at most two per bucket and key, are merged in address order; their
+    number is bounded by the split points, not by the data.
     """
+    keys = list(keys)
     low = splits.low_of(F.col("bucket"))
     high = splits.high_of(F.col("bucket"))
     last = splits.buckets - 1
@@ -92,64 +112,103 @@ def stitch_segments(pieces: DataFrame, splits: Splits) -> DataFrame:
                | ((F.col("piece_end") == high) & (F.col("bucket") < last)))
     tagged = pieces.withColumn("__edge", at_edge)
     inner = tagged.where(~F.col("__edge")).select(
-        F.col("piece_start").alias("seg_start"), F.col("piece_end").alias("seg_end"),
-        "company_id", "company_priority")
+        *keys, F.col("piece_start").alias(start), F.col("piece_end").alias(end), *owner)
 
     edges = tagged.where(F.col("__edge"))
-    w = Window.orderBy("piece_start")
-    continues = ((A.succ(F.lag("piece_end").over(w)) == F.col("piece_start"))
-                 & F.lag("company_id").over(w).eqNullSafe(F.col("company_id"))
-                 & F.lag("company_priority").over(w).eqNullSafe(F.col("company_priority")))
+    w = Window.partitionBy(*keys).orderBy("piece_start")
+    continues = A.succ(F.lag("piece_end").over(w)) == F.col("piece_start")
+    for c in owner:
+        continues = continues & F.lag(c).over(w).eqNullSafe(F.col(c))
     runs = edges.withColumn("__cont", continues)
     runs = runs.withColumn("__new", F.when(F.coalesce(F.col("__cont"), F.lit(False)), 0).otherwise(1))
     runs = runs.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    stitched = runs.groupBy("__run").agg(
-        F.min("piece_start").alias("seg_start"), F.max("piece_end").alias("seg_end"),
-        F.first("company_id").alias("company_id"), F.first("company_priority").alias("company_priority"),
+    stitched = runs.groupBy(*keys, "__run").agg(
+        F.min("piece_start").alias(start), F.max("piece_end").alias(end),
+        *[F.first(c).alias(c) for c in owner],
     ).drop("__run")
     return inner.unionByName(stitched)
 
 
-def build_segments(ranges: DataFrame, splits: Splits) -> DataFrame:
-    """The segment map of usable ranges: ``seg_start, seg_end, company_id, company_priority``."""
-    return stitch_segments(bucketed_segments(ranges, splits), splits)
+def build_segments(ranges: DataFrame, splits: Splits, keys: list[str] = ()) -> DataFrame:
+    """The segment map of usable ranges: ``keys, seg_start, seg_end, company_id, company_priority``."""
+    return stitch(bucketed_segments(ranges, splits, keys), splits, OWNER, keys)
 
 
-def cut_segments(segments: DataFrame, splits: Splits) -> DataFrame:
-    """Cut a segment map at split points into per-bucket pieces."""
-    return split_ranges(segments, splits, start="seg_start", end="seg_end").select(
-        "bucket", "piece_start", "piece_end", "company_id", "company_priority")
+def cut_segments(segments: DataFrame, splits: Splits, start: str = "seg_start",
+                 end: str = "seg_end", keep: list[str] | None = None) -> DataFrame:
+    """Cut intervals at split points into per-bucket pieces (``piece_start``, ``piece_end``)."""
+    out = split_ranges(segments, splits, start=start, end=end)
+    if keep is None:
+        keep = OWNER
+    return out.select("bucket", "piece_start", "piece_end", *keep)
 
 
 def lookup(df: DataFrame, addr: str, pieces: DataFrame, splits: Splits,
-           company_id: str = "company_id", priority: str | None = None) -> DataFrame:
-    """As-of lookup of each row's normal-form address in per-bucket segments.
+           company_id: str = "company_id", priority: str | None = None,
+           carry: dict[str, str] | None = None) -> DataFrame:
+    """As-of lookup of each row's normal-form address in per-bucket pieces.
 
     Adds ``company_id`` (and the owner's priority when ``priority`` names an
     output column): the owner of the piece containing the address, or null.
-    All columns of ``df`` pass through unchanged and every row is kept once.
-    Rows are sorted with the pieces of their bucket, so the cost is a sort, not
-    a comparison of every row with every piece.  Send distinct addresses here,
-    not raw events: a hot address then costs one row.
+    ``carry`` maps further piece columns to output names.  All columns of ``df``
+    pass through and every row is kept once.  Rows are sorted with the pieces
+    of their bucket, so the cost is a sort, not a comparison of every row with
+    every piece.  Send distinct addresses, not raw events: a hot address then
+    costs one row.
     """
+    carry = dict(carry or {})
     cols = df.columns
-    rows = df.select(
-        F.col(addr).alias("__k"), F.lit(1).alias("__kind"),
-        F.struct(*[F.col(c) for c in cols]).alias("__row"),
-        F.lit(None).cast("struct<pe:string,id:bigint,p:bigint>").alias("__seg"))
+    seg_fields = [F.col("piece_end").alias("pe"), F.col("company_id").cast("bigint").alias("id"),
+                  F.col("company_priority").cast("bigint").alias("p")]
+    seg_fields += [F.col(src).alias(f"c{i}") for i, src in enumerate(carry)]
+    segs = pieces.select("bucket", F.col("piece_start").alias("__k"), F.lit(0).alias("__kind"),
+                         F.struct(*seg_fields).alias("__seg"))
+    seg_type = segs.schema["__seg"].dataType
+    rows = df.select(F.col(addr).alias("__k"), F.lit(1).alias("__kind"),
+                     F.struct(*[F.col(c) for c in cols]).alias("__row"),
+                     F.lit(None).cast(seg_type).alias("__seg"))
     rows = rows.withColumn("bucket", splits.bucket_of(F.col("__k")))
-    segs = pieces.select(
-        "bucket", F.col("piece_start").alias("__k"), F.lit(0).alias("__kind"),
-        F.lit(None).cast(rows.schema["__row"].dataType).alias("__row"),
-        F.struct(F.col("piece_end").alias("pe"), F.col("company_id").cast("bigint").alias("id"),
-                 F.col("company_priority").cast("bigint").alias("p")).alias("__seg"))
+    segs = segs.select("bucket", "__k", "__kind",
+                       F.lit(None).cast(rows.schema["__row"].dataType).alias("__row"), "__seg")
     w = (Window.partitionBy("bucket").orderBy("__k", "__kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     both = rows.unionByName(segs).withColumn("__last", F.last("__seg", ignorenulls=True).over(w))
     hit = F.col("__k").isNotNull() & (F.col("__k") <= F.col("__last.pe"))
-    out = both.where(F.col("__kind") == 1).select(
+    extra = []
+    if priority:
+        extra.append(F.when(hit, F.col("__last.p")).alias(priority))
+    for i, name in enumerate(carry.values()):
+        extra.append(F.when(hit, F.col(f"__last.c{i}")).alias(name))
+    return both.where(F.col("__kind") == 1).select(
         *[F.col(f"__row.{c}").alias(c) for c in cols],
-        F.when(hit, F.col("__last.id")).alias(company_id),
-        *([F.when(hit, F.col("__last.p")).alias(priority)] if priority else []),
-    )
-    return out
+        F.when(hit, F.col("__last.id")).alias(company_id), *extra)
+
+
+def previous_and_next(df: DataFrame, key: str, cols: list[str], splits: Splits) -> DataFrame:
+    """Add ``prev_<c>`` and ``next_<c>`` for ``key`` and ``cols`` in global order of ``key``.
+
+    A window over the whole table would run in a single task.  Here neighbours
+    come from a window per bucket of ``key``; only the first and last row of a
+    bucket look into the nearest non-empty bucket before or after, through a
+    side table of one row per bucket (bounded by the split points).
+    """
+    b = "__nb"
+    names = [key, *cols]
+    d = df.withColumn(b, splits.bucket_of(F.col(key)))
+    w = Window.partitionBy(b).orderBy(key)
+    for c in names:
+        d = d.withColumn(f"__lag_{c}", F.lag(c).over(w)).withColumn(f"__lead_{c}", F.lead(c).over(w))
+    vals = F.struct(*[F.col(c) for c in names])
+    ends = d.groupBy(b).agg(F.min_by(vals, F.col(key)).alias("__first"),
+                            F.max_by(vals, F.col(key)).alias("__last"))
+    wb = Window.orderBy(b)
+    ends = ends.select(b, F.lag("__last").over(wb).alias("__before"),
+                       F.lead("__first").over(wb).alias("__after"))
+    d = d.join(F.broadcast(ends), b, "left")
+    first = F.col(f"__lag_{key}").isNull()
+    final = F.col(f"__lead_{key}").isNull()
+    out = d
+    for c in names:
+        out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"__before.{c}")).otherwise(F.col(f"__lag_{c}")))
+        out = out.withColumn(f"next_{c}", F.when(final, F.col(f"__after.{c}")).otherwise(F.col(f"__lead_{c}")))
+    return out.select(*df.columns, *[f"prev_{c}" for c in names], *[f"next_{c}" for c in names])

@@ -89,17 +89,18 @@ def range_reason(start_status: Column, end_status: Column, start: Column, end: C
 
 
 def usable_ranges(ranges: DataFrame, cols: RangeCols = DEFAULT_RANGE_COLS,
-                  distinct: bool = True) -> DataFrame:
+                  distinct: bool = True, keep: list[str] = ()) -> DataFrame:
     """Usable ranges as ``(company_id, company_priority, ip_range_start, ip_range_end)``.
 
     A range is usable when both bounds are valid and start <= end in normal
-    form.  Columns come back under the standard names, bounds normalized; with
-    ``distinct`` repeated rows collapse into one.
+    form.  Columns come back under the standard names, bounds normalized, after
+    the ``keep`` columns; with ``distinct`` repeated rows collapse into one.
     """
     out = normalize_ranges(ranges, cols)
     out = out.where((F.col("start_status") == A.OK) & (F.col("end_status") == A.OK)
                     & (F.col(cols.start) <= F.col(cols.end)))
     out = out.select(
+        *keep,
         F.col(cols.company_id).alias("company_id"),
         F.col(cols.priority).cast("bigint").alias("company_priority"),
         F.col(cols.start).alias("ip_range_start"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from addrlabel.functions.buckets import Splits, splits_from_table
 from addrlabel.operators.labeling import segment_pieces
-from addrlabel.operators.segments import stitch_segments
+from addrlabel.operators.segments import stitch
 from addrlabel.operators.validation import usable_ranges
 from addrlabel.sources.tables import read_table
 
@@ -53,4 +53,4 @@ class Inputs:
         return segment_pieces(self.ranges if ranges is None else ranges, self.splits)
 
     def segments(self, ranges: DataFrame | None = None) -> DataFrame:
-        return stitch_segments(self.pieces(ranges), self.splits)
+        return stitch(self.pieces(ranges), self.splits, ["company_id", "company_priority"])

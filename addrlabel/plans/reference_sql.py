@@ -1,0 +1,7 @@
+"""Reference SQL for DuckDB that states independently what some jobs return."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
