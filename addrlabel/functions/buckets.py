@@ -5,14 +5,16 @@ The bucket of an address is the number of split points at or below it, so with
 is spread over tasks; no result of a lookup or a segment map depends on them.
 
 A split list is small and bounded (it is checked against
-``MAX_SPLIT_POINTS``), so it is held on the driver and compiled into a balanced
-``CASE`` tree: finding a bucket costs about ``log2(P)`` string comparisons per
-row, inside generated code, with no join.
+``MAX_SPLIT_POINTS``), so it is held on the driver as one constant array, and
+finding a bucket is a binary search over it: about ``log2(P)`` string
+comparisons per row inside generated code, with no join.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,6 @@ from addrlabel.functions import address as A
 
 # Upper bound on split points held on the driver and inlined into plans.
 MAX_SPLIT_POINTS = 8192
-_FANOUT = 24
 
 
 def _int_to_norm(value: int) -> str:
@@ -51,44 +52,68 @@ class Splits:
         """Last address of each bucket."""
         return [_int_to_norm(_norm_to_int(p) - 1) for p in self.points] + [A.HIGHEST]
 
-    def bucket_of(self, c: Column) -> Column:
-        """Bucket of a normal-form address column (null stays null).
+    def with_bucket(self, df: DataFrame, addr: str, out: str = "bucket") -> DataFrame:
+        """Add column ``out``: the bucket of normal-form address column ``addr``.
 
-        A shallow search tree of flat ``CASE`` expressions with at most
-        ``_FANOUT`` branches each: about ``2 * sqrt(P)`` comparisons per row for
-        a few hundred points, in code Spark can split into small methods.
-        ``c`` should be a plain column reference.
+        Two steps, both cheap: a flat ``CASE`` of about ``sqrt(P)`` branches
+        finds the group of ``sqrt(P)`` consecutive buckets the address falls in;
+        a broadcast hash join on the group against the bucket bounds then finds
+        the bucket.  The broadcast table has one row per bucket, so its size is
+        bounded by ``MAX_SPLIT_POINTS``.  Null addresses get a null bucket.
         """
-        pts = self.points
-
-        def tree(lo: int, hi: int) -> Column:
-            # The bucket lies in [lo, hi]; it is >= k exactly when c >= pts[k - 1].
-            n = hi - lo + 1
-            if n == 1:
-                return F.lit(lo)
-            if n <= _FANOUT:
-                expr = F.when(c < F.lit(pts[lo]), F.lit(lo))
-                for k in range(lo + 1, hi):
-                    expr = expr.when(c < F.lit(pts[k]), F.lit(k))
-                return expr.otherwise(F.lit(hi))
-            step = -(-n // _FANOUT)
-            starts = list(range(lo, hi + 1, step))
-            expr = None
-            for j, first in enumerate(starts[:-1]):
-                last = starts[j + 1] - 1
-                cond = c < F.lit(pts[last])
-                sub = tree(first, last)
-                expr = F.when(cond, sub) if expr is None else expr.when(cond, sub)
-            sub = tree(starts[-1], hi)
-            return sub if expr is None else expr.otherwise(sub)
-
-        return F.when(c.isNotNull(), tree(0, len(pts)).cast("int"))
+        group = f"__{out}_group"
+        d = df.withColumn(group, self._group_of(F.col(addr)))
+        bounds = F.broadcast(self._bounds_table(df.sparkSession)).select(
+            F.col("g").alias(f"__{out}_g"), F.col("lo").alias(f"__{out}_lo"),
+            F.col("hi").alias(f"__{out}_hi"), F.col("b").alias(out))
+        cond = ((F.col(group) == F.col(f"__{out}_g")) & (F.col(f"__{out}_lo") <= F.col(addr))
+                & (F.col(addr) <= F.col(f"__{out}_hi")))
+        return d.join(bounds, cond, "left").drop(group, f"__{out}_g", f"__{out}_lo", f"__{out}_hi")
+
+    @cached_property
+    def _group_size(self) -> int:
+        return max(1, math.isqrt(self.buckets - 1) + 1)
+
+    def _group_of(self, c: Column) -> Column:
+        k = self._group_size
+        groups = -(-self.buckets // k)
+        if groups == 1:
+            return F.lit(0)
+        # Group g holds buckets g*k .. g*k + k - 1; it ends before point (g+1)*k - 1.
+        expr = None
+        for g in range(groups - 1):
+            cond = c < F.lit(self.points[(g + 1) * k - 1])
+            expr = F.when(cond, F.lit(g)) if expr is None else expr.when(cond, F.lit(g))
+        return expr.otherwise(F.lit(groups - 1))
+
+    def _bounds_table(self, spark) -> DataFrame:
+        key = id(spark)
+        cache = self.__dict__.setdefault("_tables", {})
+        if key not in cache:
+            k = self._group_size
+            rows = [(b // k, lo, hi, b) for b, (lo, hi) in enumerate(zip(self.lows(), self.highs()))]
+            cache[key] = spark.createDataFrame(rows, "g int, lo string, hi string, b int")
+        return cache[key]
+
+    @cached_property
+    def _points_array(self) -> Column:
+        return F.array(*[F.lit(p) for p in self.points])
+
+    @cached_property
+    def _lows_array(self) -> Column:
+        return F.array(*[F.lit(x) for x in self.lows()])
+
+    @cached_property
+    def _highs_array(self) -> Column:
+        return F.array(*[F.lit(x) for x in self.highs()])
 
     def low_of(self, bucket: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(x) for x in self.lows()]), bucket + 1)
+        """First address of a bucket."""
+        return F.element_at(self._lows_array, bucket + 1)
 
     def high_of(self, bucket: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(x) for x in self.highs()]), bucket + 1)
+        """Last address of a bucket."""
+        return F.element_at(self._highs_array, bucket + 1)
 
 
 def splits_from_list(points) -> Splits:

@@ -31,15 +31,16 @@ def split_ranges(ranges: DataFrame, splits: Splits, start: str = "ip_range_start
     bucket.  Pieces of one range are disjoint, lie in consecutive buckets and
     together equal the range.
     """
-    b = F.explode(F.sequence(splits.bucket_of(F.col(start)), splits.bucket_of(F.col(end))))
-    out = ranges.select("*", b.alias("bucket"))
+    out = splits.with_bucket(ranges, start, "__bs")
+    out = splits.with_bucket(out, end, "__be")
+    out = out.select(*ranges.columns, F.explode(F.sequence("__bs", "__be")).alias("bucket"))
     out = out.withColumn(piece_start, F.greatest(F.col(start), splits.low_of(F.col("bucket"))))
     out = out.withColumn(piece_end, F.least(F.col(end), splits.high_of(F.col("bucket"))))
     return out
 
 
 def with_bucket(df: DataFrame, addr: str, splits: Splits, bucket: str = "bucket") -> DataFrame:
-    return df.withColumn(bucket, splits.bucket_of(F.col(addr)))
+    return splits.with_bucket(df, addr, bucket)
 
 
 def range_join(addrs: DataFrame, ranges: DataFrame, splits: Splits, addr: str = "source_ip",

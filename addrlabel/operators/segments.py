@@ -167,7 +167,7 @@ def lookup(df: DataFrame, addr: str, pieces: DataFrame, splits: Splits,
     rows = df.select(F.col(addr).alias("__k"), F.lit(1).alias("__kind"),
                      F.struct(*[F.col(c) for c in cols]).alias("__row"),
                      F.lit(None).cast(seg_type).alias("__seg"))
-    rows = rows.withColumn("bucket", splits.bucket_of(F.col("__k")))
+    rows = splits.with_bucket(rows, "__k", "bucket")
     segs = segs.select("bucket", "__k", "__kind",
                        F.lit(None).cast(rows.schema["__row"].dataType).alias("__row"), "__seg")
     w = (Window.partitionBy("bucket").orderBy("__k", "__kind")
@@ -194,7 +194,7 @@ def previous_and_next(df: DataFrame, key: str, cols: list[str], splits: Splits)
     """
     b = "__nb"
     names = [key, *cols]
-    d = df.withColumn(b, splits.bucket_of(F.col(key)))
+    d = splits.with_bucket(df, key, b)
     w = Window.partitionBy(b).orderBy(key)
     for c in names:
         d = d.withColumn(f"__lag_{c}", F.lag(c).over(w)).withColumn(f"__lead_{c}", F.lead(c).over(w))

@@ -10,7 +10,10 @@ from addrlabel.functions.buckets import Splits, splits_from_table
 from addrlabel.operators.labeling import segment_pieces
 from addrlabel.operators.segments import stitch
 from addrlabel.operators.validation import usable_ranges
-from addrlabel.sources.tables import read_table
+from addrlabel.sources.tables import read_table, table_path
+
+# Split points per session and table: a small, fixed table read once.
+_SPLITS: dict = {}
 
 
 @dataclass
@@ -42,7 +45,10 @@ class Inputs:
     @property
     def splits(self) -> Splits:
         if "splits" not in self._cache:
-            self._cache["splits"] = splits_from_table(self.table("split_points"))
+            key = (id(self.spark), table_path(self.data_dir, "split_points"))
+            if key not in _SPLITS:
+                _SPLITS[key] = splits_from_table(self.table("split_points"))
+            self._cache["splits"] = _SPLITS[key]
         return self._cache["splits"]
 
     def usable(self) -> DataFrame:

@@ -187,7 +187,7 @@ def map_diff(old: DataFrame, new: DataFrame, splits: Splits) -> DataFrame:
     lab = S.lookup(bounds, "x", old_p, splits, company_id="old_company_id")
     lab = S.lookup(lab, "x", new_p, splits, company_id="new_company_id")
     changed = ~F.col("old_company_id").eqNullSafe(F.col("new_company_id"))
-    lab = lab.withColumn("bucket", splits.bucket_of(F.col("x"))).withColumn(
+    lab = splits.with_bucket(lab, "x", "bucket").withColumn(
         "rank", F.when(changed, F.struct("old_company_id", "new_company_id")))
     pieces = S.boundaries_to_pieces(lab.select("bucket", "x", "rank"), splits)
     pieces = pieces.select("bucket", "piece_start", "piece_end",
@@ -224,27 +224,22 @@ def range_containment_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     i = Inputs(spark, data_dir)
     rng = i.usable()
-    # Candidate containers of a range all contain its start address, so the
-    # bucketed range join on the start finds them without comparing all pairs.
-    probe = rng.select(F.col("company_id").alias("id"), F.col("company_priority").alias("p"),
-                       F.col("ip_range_start").alias("s"), F.col("ip_range_end").alias("e"))
-    pairs = rj(probe, rng, i.splits, addr="s")
-    other = ~((F.col("id") == F.col("company_id")) & F.col("p").eqNullSafe(F.col("company_priority"))
-              & (F.col("s") == F.col("ip_range_start")) & (F.col("e") == F.col("ip_range_end")))
-    contain = pairs.where(other & (F.col("e") <= F.col("ip_range_end")))
-    key = ["id", "p", "s", "e"]
-    contained_in = contain.groupBy(*key).agg(F.count(F.lit(1)).alias("contained_in"))
-    contains = contain.groupBy("company_id", "company_priority", "ip_range_start", "ip_range_end").agg(
-        F.count(F.lit(1)).alias("contains"))
-    contains = contains.select(F.col("company_id").alias("id"), F.col("company_priority").alias("p"),
-                               F.col("ip_range_start").alias("s"), F.col("ip_range_end").alias("e"),
-                               "contains")
-    out = (probe.join(contained_in, [probe[k].eqNullSafe(contained_in[k]) for k in key], "left")
-           .select(*[probe[k] for k in key], "contained_in"))
-    out = (out.join(contains, [out[k].eqNullSafe(contains[k]) for k in key], "left")
-           .select(*[out[k] for k in key], "contained_in", "contains"))
-    return out.select(F.col("id").alias("company_id"), F.col("p").alias("company_priority"),
-                      F.col("s").alias("ip_range_start"), F.col("e").alias("ip_range_end"),
+    key = ["company_id", "company_priority", "ip_range_start", "ip_range_end"]
+    inner = rng.select(*[F.col(c).alias(f"i_{c}") for c in key])
+    # Every container of a range contains its start address, so the bucketed
+    # range join on the start finds all candidates without comparing all pairs.
+    pairs = rj(inner, rng, i.splits, addr="i_ip_range_start")
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(f"i_{c}").eqNullSafe(F.col(c))
+    contain = pairs.where(~same & (F.col("i_ip_range_end") <= F.col("ip_range_end")))
+    contained_in = contain.groupBy(*[f"i_{c}" for c in key]).agg(F.count(F.lit(1)).alias("contained_in"))
+    contained_in = contained_in.select(*[F.col(f"i_{c}").alias(f"a_{c}") for c in key], "contained_in")
+    contains = contain.groupBy(*key).agg(F.count(F.lit(1)).alias("contains"))
+    contains = contains.select(*[F.col(c).alias(f"b_{c}") for c in key], "contains")
+    out = rng.join(contained_in, [F.col(c).eqNullSafe(F.col(f"a_{c}")) for c in key], "left")
+    out = out.join(contains, [F.col(c).eqNullSafe(F.col(f"b_{c}")) for c in key], "left")
+    return out.select(*key,
                       F.coalesce("contained_in", F.lit(0)).cast("bigint").alias("contained_in"),
                       F.coalesce("contains", F.lit(0)).cast("bigint").alias("contains"))
 
@@ -262,9 +257,11 @@ def overlapping_range_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     ap = _split_ranges(a, i.splits, start="a_start", end="a_end", piece_start="__aps", piece_end="__ape")
     bp = _split_ranges(b, i.splits, start="b_start", end="b_end", piece_start="__bps", piece_end="__bpe")
     bp = bp.withColumnRenamed("bucket", "__bb")
-    later = F.greatest("a_start", "b_start")
+    # The range with the later start has its first piece in that bucket.
+    in_first = F.when(F.col("a_start") >= F.col("b_start"), F.col("__aps") == F.col("a_start")) \
+        .otherwise(F.col("__bps") == F.col("b_start"))
     cond = ((F.col("bucket") == F.col("__bb")) & (F.col("a_start") <= F.col("b_end"))
-            & (F.col("b_start") <= F.col("a_end")) & (i.splits.bucket_of(later) == F.col("bucket")))
+            & (F.col("b_start") <= F.col("a_end")) & in_first)
     a_key = F.struct("a_company_id", "a_start", "a_end", F.col("a_company_priority").isNull(), "a_company_priority")
     b_key = F.struct("b_company_id", "b_start", "b_end", F.col("b_company_priority").isNull(), "b_company_priority")
     pairs = ap.join(bp, cond).where(a_key < b_key)
