@@ -72,3 +72,8 @@ def segments(ranges):
     if cur is not None and cur[1] is not None:
         out.append((from_int(cur[0]), from_int(2 ** 128 - 1), cur[1][0], cur[1][1]))
     return out
+
+
+def nsorted(rows):
+    """Sort tuples that may hold None (None before any value)."""
+    return sorted(rows, key=lambda r: tuple((x is not None, 0 if x is None else x) for x in r))
