@@ -80,8 +80,8 @@ def expand_valid(c: Column) -> Column:
     zeros = F.substr(F.repeat(F.lit("0:"), missing), F.lit(1), missing * 2 - 1)
     # A dotted IPv4 tail becomes two hex groups.
     octets = F.split(F.regexp_extract(c, r"([0-9.]+)\]?\z", 1), r"\.")
-    g7 = octets.getItem(0).cast("int") * 256 + octets.getItem(1).cast("int")
-    g8 = octets.getItem(2).cast("int") * 256 + octets.getItem(3).cast("int")
+    g7 = octets.getItem(0).try_cast("int") * 256 + octets.getItem(1).try_cast("int")
+    g8 = octets.getItem(2).try_cast("int") * 256 + octets.getItem(3).try_cast("int")
     t = F.when(dotted, F.concat(F.regexp_replace(c, r"[0-9.]+(\]?)\z", ""),
                                 F.hex(g7), F.lit(":"), F.hex(g8))).otherwise(c)
     t = F.regexp_replace(t, "::", F.concat(F.lit(":"), zeros, F.lit(":")))

@@ -10,7 +10,7 @@ from addrlabel.functions.buckets import Splits, splits_from_table
 from addrlabel.operators.labeling import segment_pieces
 from addrlabel.operators.segments import stitch
 from addrlabel.operators.validation import usable_ranges
-from addrlabel.sources.tables import read_table, table_path
+from addrlabel.sources.tables import read_table, spread, table_path
 
 # Split points per session and table: a small, fixed table read once.
 _SPLITS: dict = {}
@@ -32,7 +32,9 @@ class Inputs:
 
     @property
     def events(self) -> DataFrame:
-        return self.table("ip_events")
+        if "events" not in self._cache:
+            self._cache["events"] = spread(self.table("ip_events"))
+        return self._cache["events"]
 
     @property
     def ranges(self) -> DataFrame:
