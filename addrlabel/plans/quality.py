@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from addrlabel.functions import address as A
 from addrlabel.operators import validation as V
+from addrlabel.plans import sqlparts as S
 from addrlabel.plans.context import Inputs
 
 
@@ -88,3 +89,27 @@ def duplicate_company_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("distinct_ranges"),
         F.countDistinct("company_priority").alias("priorities"),
     ).where(F.col("rows") > 1))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+VALIDATE_IPS_SQL = S.with_ctes(S.EVENTS_CTE, body="SELECT * FROM ev")
+NORMALIZE_IPS_SQL = S.with_ctes(
+    S.EVENTS_CTE, body="SELECT * EXCLUDE (ip_status, ip_norm) "
+                       "REPLACE (coalesce(ip_norm, source_ip) AS source_ip) FROM ev")
+DROP_INVALID_IPS_SQL = S.with_ctes(
+    S.EVENTS_CTE, body="SELECT * EXCLUDE (ip_status, ip_norm) REPLACE (ip_norm AS source_ip) "
+                       "FROM ev WHERE ip_status = 'ok'")
+INVALID_IP_EVENTS_SQL = S.with_ctes(
+    S.EVENTS_CTE, body="SELECT event_id, source_ip, ip_status, received_at FROM ev WHERE ip_status <> 'ok'")
+IP_STATUS_SUMMARY_SQL = S.with_ctes(
+    S.EVENTS_CTE, body="SELECT ip_status, count(*) AS rows, count(DISTINCT event_id) AS events "
+                       "FROM ev GROUP BY ip_status")
+DEDUPE_EVENTS_SQL = (f"SELECT {S.EVENT_COLS} FROM ip_events "
+                     "QUALIFY row_number() OVER (PARTITION BY event_id) = 1")
+INVALID_RANGES_SQL = S.with_ctes(
+    "rg_n AS (SELECT * FROM (" + S.addressed(f"({S.addressed('ip_ranges', 'ip_range_start', 's')})",
+                                             "ip_range_end", "e") + "))",
+    body="SELECT company_id, company_priority, ip_range_start, ip_range_end, "
+         "CASE WHEN s_status <> 'ok' THEN 'start_' || s_status WHEN e_status <> 'ok' THEN 'end_' || e_status "
+         "ELSE 'inverted' END AS reason FROM rg_n "
+         "WHERE s_status <> 'ok' OR e_status <> 'ok' OR s_norm > e_norm")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from addrlabel.functions import address as A
 from addrlabel.operators import labeling as L
+from addrlabel.plans import sqlparts as S
 from addrlabel.plans.context import Inputs
 
 REPORT_COLUMNS = ["event_id", "event_time", "received_at", "source_ip", "visitor_id", "site_id", "event_type"]
@@ -162,3 +163,47 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy:
     q = F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy)
     return lab.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "company_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_LABELLED_UNIQUE = (S.EVENTS_CTE, S.USABLE_CTE, S.WINNERS_CTE, S.LABELLED_CTE,
+                    "lu AS (SELECT * FROM labelled WHERE company_id IS NOT NULL "
+                    "QUALIFY row_number() OVER (PARTITION BY event_id) = 1)")
+COMPANY_EVENT_COUNTS_SQL = S.with_ctes(
+    *_LABELLED_UNIQUE,
+    body="SELECT company_id, count(*) AS events, count(DISTINCT ip_norm) AS addresses, "
+         "count(DISTINCT visitor_id) AS visitors, min(event_time) AS first_event_time, "
+         "max(event_time) AS last_event_time FROM lu GROUP BY company_id")
+COMPANY_EVENT_TYPES_SQL = S.with_ctes(
+    *_LABELLED_UNIQUE,
+    body="SELECT company_id, event_type, count(*) AS events, count(DISTINCT visitor_id) AS visitors "
+         "FROM lu GROUP BY company_id, event_type")
+SITE_COMPANY_COUNTS_SQL = S.with_ctes(
+    *_LABELLED_UNIQUE,
+    body="SELECT site_id, company_id, count(*) AS events, count(DISTINCT visitor_id) AS visitors, "
+         "max(event_time) AS last_event_time FROM lu GROUP BY site_id, company_id")
+TOP_COMPANIES_SQL = S.with_ctes(
+    *_LABELLED_UNIQUE,
+    body="SELECT CAST(row_number() OVER (ORDER BY events DESC, company_id) AS INTEGER) AS rank, company_id, events "
+         "FROM (SELECT company_id, count(*) AS events FROM lu GROUP BY company_id) "
+         "ORDER BY events DESC, company_id LIMIT 100")
+VISITOR_COMPANY_SQL = S.with_ctes(
+    *_LABELLED_UNIQUE,
+    body="SELECT visitor_id, arg_min(company_id, -events * 1e12 + company_id) AS company_id, "
+         "max(events) AS events, count(*) AS companies FROM (SELECT visitor_id, company_id, count(*) AS events "
+         "FROM lu WHERE visitor_id IS NOT NULL GROUP BY visitor_id, company_id) GROUP BY visitor_id")
+_PER_ADDRESS = (S.EVENTS_CTE, S.USABLE_CTE, S.WINNERS_CTE,
+                "pa AS (SELECT ip_norm AS source_ip, count(DISTINCT event_id) AS events, "
+                "count(DISTINCT visitor_id) AS visitors, min(event_time) AS first_seen, "
+                "max(event_time) AS last_seen FROM ev WHERE ip_status = 'ok' GROUP BY ip_norm)",
+                "pw AS (SELECT pa.*, w.company_id FROM pa LEFT JOIN winners w USING (source_ip))")
+UNMATCHED_IP_REPORT_SQL = S.with_ctes(
+    *_PER_ADDRESS, body="SELECT source_ip, events, visitors, first_seen, last_seen FROM pw "
+                        "WHERE company_id IS NULL")
+UNMATCHED_PREFIX_SUMMARY_SQL = S.with_ctes(
+    *_PER_ADDRESS, body="SELECT substr(source_ip, 1, 14) AS prefix, count(*) AS addresses, "
+                        "sum(events) AS events FROM pw WHERE company_id IS NULL GROUP BY 1")
+TOP_SOURCE_IPS_SQL = S.with_ctes(
+    *_PER_ADDRESS,
+    body="SELECT CAST(row_number() OVER (ORDER BY events DESC, source_ip) AS INTEGER) AS rank, source_ip, events, "
+         "company_id FROM pw ORDER BY events DESC, source_ip LIMIT 100")
