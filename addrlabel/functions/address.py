@@ -71,7 +71,7 @@ def expand_valid(c: Column) -> Column:
     input column, so the expression stays small however often the optimizer
     copies it into filters.  The result is undefined for invalid text.
     """
-    colons = F.length(c) - F.length(F.regexp_replace(c, ":", ""))
+    colons = F.length(c) - F.length(F.replace(c, F.lit(":"), F.lit("")))
     leading = c.rlike(r"\A\[?::").cast("int")
     trailing = c.rlike(r"::\]?\z").cast("int")
     dotted = F.instr(c, ".") > 0
@@ -84,10 +84,11 @@ def expand_valid(c: Column) -> Column:
     g8 = octets.getItem(2).try_cast("int") * 256 + octets.getItem(3).try_cast("int")
     t = F.when(dotted, F.concat(F.regexp_replace(c, r"[0-9.]+(\]?)\z", ""),
                                 F.hex(g7), F.lit(":"), F.hex(g8))).otherwise(c)
-    t = F.regexp_replace(t, "::", F.concat(F.lit(":"), zeros, F.lit(":")))
-    t = F.regexp_replace(F.regexp_replace(t, r"[\[\]]", ""), r"\A:|:\z", "")
+    t = F.replace(t, F.lit("::"), F.concat(F.lit(":"), zeros, F.lit(":")))
+    t = F.replace(F.replace(t, F.lit("["), F.lit("")), F.lit("]"), F.lit(""))
+    t = F.regexp_replace(t, r"\A:|:\z", "")
     # Pad each group: prefix three zeros, then keep the last four digits.
-    t = F.regexp_replace(F.concat(F.lit(":"), t), ":", ":000")
+    t = F.replace(F.concat(F.lit(":"), t), F.lit(":"), F.lit(":000"))
     t = F.regexp_replace(t, r":0*([0-9a-fA-F]{4})(?=:|\z)", "$1:")
     return F.lower(F.regexp_replace(t, r":\z", ""))
 

@@ -18,14 +18,19 @@ from addrlabel.functions.buckets import Splits
 from addrlabel.operators import segments as S
 from addrlabel.operators.rangejoin import best_by_priority, range_join
 from addrlabel.operators.validation import require_valid, usable_ranges
+from addrlabel.session import materialize
 from addrlabel.sources.tables import DEFAULT_RANGE_COLS, RangeCols
 
 HOW = ("inner", "left")
 
 
 def segment_pieces(ranges: DataFrame, splits: Splits, cols: RangeCols = DEFAULT_RANGE_COLS) -> DataFrame:
-    """Per-bucket segment map of a raw range table."""
-    return S.bucketed_segments(usable_ranges(ranges, cols), splits)
+    """Per-bucket segment map of a raw range table, checkpointed.
+
+    The map is small next to the events and read by every lookup, so it is
+    computed once and read back instead of being recomputed inside each plan.
+    """
+    return materialize(S.bucketed_segments(usable_ranges(ranges, cols), splits))
 
 
 def label_addresses(addrs: DataFrame, addr: str, pieces: DataFrame, splits: Splits,

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from addrlabel.functions import address as A
 from addrlabel.functions.buckets import Splits
 from addrlabel.operators.rangejoin import owner_rank, split_ranges
+from addrlabel.session import materialize
 
 SEGMENT_COLUMNS = ["seg_start", "seg_end", "company_id", "company_priority"]
 OWNER = ["company_id", "company_priority"]
@@ -130,8 +131,13 @@ def stitch(pieces: DataFrame, splits: Splits, owner: list[str], keys: list[str]
 
 
 def build_segments(ranges: DataFrame, splits: Splits, keys: list[str] = ()) -> DataFrame:
-    """The segment map of usable ranges: ``keys, seg_start, seg_end, company_id, company_priority``."""
-    return stitch(bucketed_segments(ranges, splits, keys), splits, OWNER, keys)
+    """The segment map of usable ranges: ``keys, seg_start, seg_end, company_id, company_priority``.
+
+    The per-bucket segments feed both the inner and the edge path of the
+    stitch, so they are checkpointed once instead of computed twice.
+    """
+    pieces = materialize(bucketed_segments(ranges, splits, keys))
+    return stitch(pieces, splits, OWNER, keys)
 
 
 def cut_segments(segments: DataFrame, splits: Splits, start: str = "seg_start",

@@ -38,11 +38,15 @@ class Inputs:
 
     @property
     def ranges(self) -> DataFrame:
-        return self.table("ip_ranges")
+        if "ranges" not in self._cache:
+            self._cache["ranges"] = spread(self.table("ip_ranges"))
+        return self._cache["ranges"]
 
     @property
     def changes(self) -> DataFrame:
-        return self.table("range_changes")
+        if "changes" not in self._cache:
+            self._cache["changes"] = spread(self.table("range_changes"))
+        return self._cache["changes"]
 
     @property
     def splits(self) -> Splits:
@@ -57,8 +61,18 @@ class Inputs:
         return usable_ranges(self.ranges)
 
     def pieces(self, ranges: DataFrame | None = None) -> DataFrame:
-        """Per-bucket segment map of ``ranges`` (default: the range table)."""
-        return segment_pieces(self.ranges if ranges is None else ranges, self.splits)
+        """Per-bucket segment map of ``ranges`` (default: the range table).
+
+        Checkpointed: lookups, stitching and reports all read it, and this
+        keeps their plans small.
+        """
+        key = ("pieces", id(ranges))
+        if ranges is None and key in self._cache:
+            return self._cache[key]
+        out = segment_pieces(self.ranges if ranges is None else ranges, self.splits)
+        if ranges is None:
+            self._cache[key] = out
+        return out
 
     def segments(self, ranges: DataFrame | None = None) -> DataFrame:
         return stitch(self.pieces(ranges), self.splits, ["company_id", "company_priority"])

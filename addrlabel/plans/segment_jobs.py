@@ -13,7 +13,7 @@ from addrlabel.operators import segments as S
 from addrlabel.operators.rangejoin import split_ranges as _split_ranges
 from addrlabel.operators.validation import usable_ranges
 from addrlabel.plans.context import Inputs
-from addrlabel.session import new_table_path
+from addrlabel.session import materialize, new_table_path
 from addrlabel.sources import sinks
 
 OWNER = S.OWNER
@@ -159,9 +159,11 @@ def replay_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment map after each change batch (version 0 before any), in one plan."""
     i = Inputs(spark, data_dir)
     last = i.changes.agg(F.max("batch_no")).first()[0] or 0
-    versions = C.versioned_ranges(i.ranges, i.changes, int(last))
-    usable = usable_ranges(versions.withColumnRenamed("batch_no", "__v").select(
-        "company_id", "company_priority", "ip_range_start", "ip_range_end", "__v"), keep=["__v"])
+    spans = C.range_spans(i.ranges, i.changes, int(last))
+    # Validate each range state once, then expand it over its versions.
+    usable = usable_ranges(spans, keep=["first_version", "last_version"], distinct=False)
+    usable = usable.select(F.explode(F.sequence("first_version", "last_version")).alias("__v"),
+                           "company_id", "company_priority", "ip_range_start", "ip_range_end").distinct()
     segs = S.build_segments(usable, i.splits, keys=["__v"])
     return segs.select(F.col("__v").cast("int").alias("batch_no"), *S.SEGMENT_COLUMNS)
 
@@ -175,7 +177,12 @@ def segment_map_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_diff(old: DataFrame, new: DataFrame, splits: Splits) -> DataFrame:
-    """Intervals where the owning company of two segment maps differs (null counts)."""
+    """Intervals where the owning company of two segment maps differs (null counts).
+
+    Both maps are read several times, so they are checkpointed first.
+    """
+    old = materialize(old)
+    new = materialize(new)
     bounds = (old.select(F.explode(F.array("seg_start", A.succ(F.col("seg_end")))).alias("x"))
               .unionByName(new.select(F.explode(F.array("seg_start", A.succ(F.col("seg_end")))).alias("x")))
               .where(F.col("x").isNotNull()).distinct())

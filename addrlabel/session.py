@@ -57,3 +57,13 @@ def work_root(spark: SparkSession) -> str:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the work root for one written table."""
     return os.path.join(work_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Cut the lineage of ``df``: a reliable checkpoint in the work root.
+
+    Used where a result feeds several later steps, so it is computed once and
+    read back from the shared folder (which also survives lost executors).
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
