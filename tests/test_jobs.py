@@ -170,3 +170,75 @@ def test_labelled_events_upsert_is_idempotent(spark, case):
     again = writes.merge_labels(merged, merged.select("event_id", "company_id"))
     assert _comparable(again.select(*merged.columns)).exceptAll(_comparable(merged)).count() == 0
     del i
+
+
+def test_range_pairs_and_containment(spark, case):
+    folder, t = case
+    rng = t.usable
+
+    def key(r):
+        return (r[0], r[2], r[3], r[1] is None, r[1] or 0)
+
+    exp = set()
+    for x in rng:
+        for y in rng:
+            if x != y and key(x) < key(y) and x[2] <= y[3] and y[2] <= x[3]:
+                exp.add((*x, *y, max(x[2], y[2]), min(x[3], y[3])))
+    got = {tuple(r) for r in segment_jobs.overlapping_range_pairs(spark, folder).collect()}
+    assert got == exp
+    depth = {tuple(r[:4]): (r.contained_in, r.contains)
+             for r in segment_jobs.range_containment_depth(spark, folder).collect()}
+    for x in rng:
+        inside = sum(1 for y in rng if y != x and y[2] <= x[2] and x[3] <= y[3])
+        holds = sum(1 for y in rng if y != x and x[2] <= y[2] and y[3] <= x[3])
+        assert depth[x] == (inside, holds)
+
+
+def test_blocks_gaps_coverage_and_shadowed(spark, case):
+    folder, t = case
+    rng = t.usable
+    # Covered blocks: merge overlapping or touching intervals.
+    spans = sorted((brute.to_int(s), brute.to_int(e)) for _, _, s, e in rng)
+    blocks = []
+    for s, e in spans:
+        if blocks and s <= blocks[-1][1] + 1:
+            blocks[-1][1] = max(blocks[-1][1], e)
+        else:
+            blocks.append([s, e])
+    exp = {}
+    for s, e in blocks:
+        inside = [r for r in rng if s <= brute.to_int(r[2]) and brute.to_int(r[3]) <= e]
+        exp[brute.from_int(s)] = (brute.from_int(e), len(inside), len({r[0] for r in inside}))
+    got = {r.block_start: (r.block_end, r.ranges, r.companies)
+           for r in segment_jobs.covered_blocks(spark, folder).collect()}
+    assert got == exp
+
+    segs = sorted(brute.segments(rng), key=lambda s: s[0])
+    gaps = {brute.from_int(brute.to_int(a[1]) + 1): (brute.from_int(brute.to_int(b[0]) - 1), a[2], b[2])
+            for a, b in zip(segs, segs[1:]) if brute.to_int(a[1]) + 1 < brute.to_int(b[0])}
+    got = {r.gap_start: (r.gap_end, r.prev_company_id, r.next_company_id)
+           for r in segment_jobs.segment_gaps(spark, folder).collect()}
+    assert got == gaps
+
+    cov = collections.defaultdict(lambda: [0, 0.0, None, None])
+    for s, e, c, _ in segs:
+        v = cov[c]
+        v[0] += 1
+        v[1] += float(brute.to_int(e) - brute.to_int(s) + 1)
+        v[2] = s if v[2] is None else min(v[2], s)
+        v[3] = e if v[3] is None else max(v[3], e)
+    for r in segment_jobs.company_address_coverage(spark, folder).collect():
+        n, size, first, last = cov.pop(r.company_id)
+        assert (r.segments, r.first_address, r.last_address) == (n, first, last)
+        assert abs(r.addresses - size) <= 1e-9 * size
+    assert not cov
+
+    owners = {}
+    for s, e, c, p in segs:
+        owners.setdefault((c, p), []).append((s, e))
+    shadowed = {}
+    for c, p, s, e in rng:
+        if not any(a <= e and s <= b for a, b in owners.get((c, p), [])):
+            shadowed[(c, p, s, e)] = brute.winner(s, rng)[0]
+    got = {tuple(r[:4]): r.best_company_id for r in segment_jobs.shadowed_ranges(spark, folder).collect()}
+    assert got == shadowed
