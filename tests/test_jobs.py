@@ -242,3 +242,31 @@ def test_blocks_gaps_coverage_and_shadowed(spark, case):
             shadowed[(c, p, s, e)] = brute.winner(s, rng)[0]
     got = {tuple(r[:4]): r.best_company_id for r in segment_jobs.shadowed_ranges(spark, folder).collect()}
     assert got == shadowed
+
+
+def test_invalid_range_changes(spark, case):
+    folder, t = case
+    ch = t.changes.drop_duplicates("change_id").sort_values(["batch_no", "changed_at", "change_id"])
+    known = set(t.ranges.company_id)
+    added = set()
+    exp = {}
+    for r in ch.itertuples():
+        reason = None
+        if r.change_type not in ("add", "update", "delete"):
+            reason = "unknown_type"
+        elif r.change_type in ("update", "delete") and r.company_id not in known and r.company_id not in added:
+            reason = "unknown_company"
+        elif r.change_type in ("add", "update"):
+            (s1, n1), (s2, n2) = brute.status_norm(r.ip_range_start), brute.status_norm(r.ip_range_end)
+            if s1 != "ok":
+                reason = "start_" + s1
+            elif s2 != "ok":
+                reason = "end_" + s2
+            elif n1 > n2:
+                reason = "inverted"
+        if r.change_type == "add":
+            added.add(r.company_id)
+        if reason:
+            exp[r.change_id] = reason
+    got = {r.change_id: r.reason for r in segment_jobs.invalid_range_changes(spark, folder).collect()}
+    assert got == exp
