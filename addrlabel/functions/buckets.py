@@ -135,3 +135,29 @@ def splits_from_table(df: DataFrame, col: str = "split_point") -> Splits:
     if len(head) > MAX_SPLIT_POINTS:
         raise ValueError(f"more than {MAX_SPLIT_POINTS} split points")
     return splits_from_list(r[0] for r in head)
+
+
+def refine_splits(base: Splits, addrs: DataFrame, col: str, per_bucket: int = 64,
+                  max_added: int = 4096, seed: int = 17) -> Splits:
+    """``base`` plus split points sampled from ``col`` so buckets stay small.
+
+    Split points never change a result, only how work spreads over tasks.  A
+    fixed split list does not follow where the data clusters, and one bucket
+    can end up holding most rows.  This adds about one point per ``per_bucket``
+    rows (at most ``max_added``) at quantiles of a bounded random sample of the
+    column: the row count is taken first and the sample is capped before it is
+    collected.
+    """
+    n = addrs.count()
+    wanted = min(max_added, n // per_bucket)
+    if wanted <= 0:
+        return base
+    size = wanted * 8
+    sample = (addrs.select(col).where(F.col(col).isNotNull())
+              .sample(False, min(1.0, size / n), seed).limit(2 * size).collect())
+    values = sorted(r[0] for r in sample)
+    step = max(1, len(values) // wanted)
+    points = set(base.points) | set(values[step::step])
+    if len(points) > MAX_SPLIT_POINTS:
+        points = set(sorted(points)[:: -(-len(points) // MAX_SPLIT_POINTS)])
+    return splits_from_list(points)

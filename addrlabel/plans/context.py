@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from addrlabel.functions.buckets import Splits, splits_from_table
+from addrlabel.functions.buckets import Splits, refine_splits, splits_from_table
 from addrlabel.operators.labeling import segment_pieces
 from addrlabel.operators.segments import stitch
 from addrlabel.operators.validation import usable_ranges
@@ -49,11 +49,26 @@ class Inputs:
         return self._cache["changes"]
 
     @property
-    def splits(self) -> Splits:
-        if "splits" not in self._cache:
+    def table_splits(self) -> Splits:
+        """The split points of the ``split_points`` table, as stored."""
+        if "table_splits" not in self._cache:
             key = (id(self.spark), table_path(self.data_dir, "split_points"))
             if key not in _SPLITS:
                 _SPLITS[key] = splits_from_table(self.table("split_points"))
+            self._cache["table_splits"] = _SPLITS[key]
+        return self._cache["table_splits"]
+
+    @property
+    def splits(self) -> Splits:
+        """Split points for internal bucketing: the table's points plus points
+        sampled from the usable range starts, so that no bucket holds most of
+        the ranges.  Results do not depend on them."""
+        if "splits" not in self._cache:
+            key = (id(self.spark), table_path(self.data_dir, "split_points"),
+                   table_path(self.data_dir, "ip_ranges"))
+            if key not in _SPLITS:
+                starts = usable_ranges(self.ranges, distinct=False).select("ip_range_start")
+                _SPLITS[key] = refine_splits(self.table_splits, starts, "ip_range_start")
             self._cache["splits"] = _SPLITS[key]
         return self._cache["splits"]
 

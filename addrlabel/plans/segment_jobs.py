@@ -28,7 +28,8 @@ def build_segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the segment map cut at the split points, partitioned by bucket."""
     i = Inputs(spark, data_dir)
-    pieces = i.pieces()
+    # The buckets of this table are those of the split point table.
+    pieces = S.cut_segments(i.segments(), i.table_splits)
     path = new_table_path(spark, "bucketed_segment_map")
     return sinks.write_partitioned(pieces.select("bucket", "piece_start", "piece_end", *OWNER), path, "bucket") \
         .select(F.col("bucket").cast("int"), "piece_start", "piece_end", *OWNER)
@@ -38,7 +39,7 @@ def split_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable range row cut into one piece per bucket it touches (repeats kept)."""
     i = Inputs(spark, data_dir)
     usable = usable_ranges(i.ranges, distinct=False)
-    return _split_ranges(usable, i.splits).select(
+    return _split_ranges(usable, i.table_splits).select(
         "company_id", "company_priority", "piece_start", "piece_end", F.col("bucket").cast("int"))
 
 
