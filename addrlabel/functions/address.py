@@ -189,8 +189,12 @@ def _half_as_decimal(c: Column, first: int) -> Column:
 
 def span_size(start: Column, end: Column) -> Column:
     """Number of addresses in ``[start, end]`` as a double (128-bit safe)."""
-    hi = (_half_as_decimal(end, 1) - _half_as_decimal(start, 1)).cast("double")
-    lo = (_half_as_decimal(end, 17) - _half_as_decimal(start, 17)).cast("double")
+    hi = _half_as_decimal(end, 1) - _half_as_decimal(start, 1)
+    lo = _half_as_decimal(end, 17) - _half_as_decimal(start, 17)
+    # Where the low half shrinks, borrow from the high half while both are exact.
+    borrow = lo < 0
+    hi = F.when(borrow, hi - 1).otherwise(hi).cast("double")
+    lo = F.when(borrow, lo + F.lit(str(2**64)).cast("decimal(20,0)")).otherwise(lo).cast("double")
     return hi * F.lit(float(2**64)) + lo + F.lit(1.0)
 
 

@@ -18,25 +18,25 @@ from addrlabel.functions.buckets import Splits
 from addrlabel.operators import segments as S
 from addrlabel.operators.rangejoin import best_by_priority, range_join
 from addrlabel.operators.validation import require_valid, usable_ranges
-from addrlabel.session import materialize
+from addrlabel.session import stored
 from addrlabel.sources.tables import DEFAULT_RANGE_COLS, RangeCols
 
 HOW = ("inner", "left")
 
 
 def segment_pieces(ranges: DataFrame, splits: Splits, cols: RangeCols = DEFAULT_RANGE_COLS) -> DataFrame:
-    """Per-bucket segment map of a raw range table, checkpointed.
+    """Per-bucket segment map of a raw range table, written once.
 
     The map is small next to the events and read by every lookup, so it is
     computed once and read back instead of being recomputed inside each plan.
     """
-    return materialize(S.bucketed_segments(usable_ranges(ranges, cols), splits))
+    return stored(S.bucketed_segments(usable_ranges(ranges, cols), splits), "segment_pieces")
 
 
 def label_addresses(addrs: DataFrame, addr: str, pieces: DataFrame, splits: Splits,
-                    priority: str | None = None) -> DataFrame:
+                    priority: str | None = None, label: str = "company_id") -> DataFrame:
     """Owner of each row's normal-form address (null when none); rows pass through."""
-    return S.lookup(addrs, addr, pieces, splits, priority=priority)
+    return S.lookup(addrs, addr, pieces, splits, company_id=label, priority=priority)
 
 
 def _check_label_column(events: DataFrame, name: str) -> None:
@@ -73,8 +73,7 @@ def label_ips(events: DataFrame, ranges: DataFrame, splits: Splits, ip_col: str
     reps = reps.select(*[F.col(f"__ev.{c}").alias(c) if c != ip_col else F.col("__norm").alias(c)
                          for c in payload])
     if method == "segments":
-        out = label_addresses(reps, ip_col, segment_pieces(ranges, splits, cols), splits)
-        out = out.withColumnRenamed("company_id", label) if label != "company_id" else out
+        out = label_addresses(reps, ip_col, segment_pieces(ranges, splits, cols), splits, label=label)
     elif method == "join":
         usable = usable_ranges(ranges, cols)
         pairs = range_join(reps.select(ip_col), usable, splits, addr=ip_col)
@@ -92,30 +91,28 @@ def label_events(events: DataFrame, ranges: DataFrame | None, splits: Splits,
                  pieces: DataFrame | None = None, status_col: str = "ip_status") -> DataFrame:
     """Label every event row, repeats included.
 
-    Adds ``status_col`` and ``company_id``; ``ip_col`` becomes the normal form
-    when valid and is otherwise kept as stored.  Pass ``pieces`` (a per-bucket
-    segment map, e.g. read back from storage) to skip resolving ``ranges``.
+    Adds ``status_col`` and the company under the name that ``cols`` gives it;
+    ``ip_col`` becomes the normal form when valid and is otherwise kept as
+    stored.  Pass ``pieces`` (a per-bucket segment map, e.g. read back from
+    storage) to skip resolving ``ranges``.
+
+    Each distinct address text is parsed and looked up once.  The result is a
+    table of known size, which is joined to the events by that text.
     """
-    _check_label_column(events, "company_id")
+    label = cols.company_id
+    _check_label_column(events, label)
     if pieces is None:
         pieces = segment_pieces(ranges, splits, cols)
-    ev = A.with_address(events, ip_col, status_col, "__norm")
-    addrs = ev.where(F.col("__norm").isNotNull()).select(F.col("__norm").alias("__addr")).distinct()
-    labels = label_addresses(addrs, "__addr", pieces, splits)
-    # Rows without a valid address get a key no label has, so they spread over
+    texts = events.select(F.col(ip_col).alias("__text")).where(F.col("__text").isNotNull()).distinct()
+    parsed = A.with_address(texts, "__text", "__status", "__norm")
+    labels = stored(label_addresses(parsed, "__norm", pieces, splits, label="__company"), "address_labels")
+    # Rows without an address get a key no label has, so they spread over
     # partitions instead of piling up under a null key.
     hashable = [F.col(f.name) for f in events.schema.fields
                 if not isinstance(f.dataType, T.MapType)]
-    key = F.coalesce(F.col("__norm"), F.concat(F.lit("~"), F.xxhash64(*hashable).cast("string")))
-    joined = ev.withColumn("__key", key).join(
-        labels.withColumnRenamed("__addr", "__key"), "__key", "left")
+    key = F.coalesce(F.col(ip_col), F.concat(F.lit("\0"), F.xxhash64(*hashable).cast("string")))
+    joined = events.withColumn("__key", key).join(labels.withColumnRenamed("__text", "__key"), "__key", "left")
     return joined.select(
         *[F.coalesce(F.col("__norm"), F.col(c)).alias(c) if c == ip_col else F.col(c)
           for c in events.columns],
-        status_col, "company_id")
-
-
-def labelled_events(events: DataFrame, pieces: DataFrame, splits: Splits,
-                    ip_col: str = "source_ip") -> DataFrame:
-    """``label_events`` against a prepared per-bucket segment map."""
-    return label_events(events, None, splits, ip_col=ip_col, pieces=pieces)
+        F.coalesce("__status", F.lit(A.MISSING)).alias(status_col), F.col("__company").alias(label))

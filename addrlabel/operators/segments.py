@@ -152,42 +152,25 @@ def cut_segments(segments: DataFrame, splits: Splits, start: str = "seg_start",
 def lookup(df: DataFrame, addr: str, pieces: DataFrame, splits: Splits,
            company_id: str = "company_id", priority: str | None = None,
            carry: dict[str, str] | None = None) -> DataFrame:
-    """As-of lookup of each row's normal-form address in per-bucket pieces.
+    """The piece that holds each row's normal-form address.
 
     Adds ``company_id`` (and the owner's priority when ``priority`` names an
-    output column): the owner of the piece containing the address, or null.
-    ``carry`` maps further piece columns to output names.  All columns of ``df``
-    pass through and every row is kept once.  Rows are sorted with the pieces
-    of their bucket, so the cost is a sort, not a comparison of every row with
-    every piece.  Send distinct addresses, not raw events: a hot address then
-    costs one row.
+    output column), or null where no piece holds the address.  ``carry`` maps
+    further piece columns to output names.  All columns of ``df`` pass through
+    and every row is kept once, since pieces do not overlap.  This is a join on
+    the bucket, so the rows of a hot bucket can be split over tasks.  Send
+    distinct addresses, not raw events: a hot address then costs one row.
     """
-    carry = dict(carry or {})
-    cols = df.columns
-    seg_fields = [F.col("piece_end").alias("pe"), F.col("company_id").cast("bigint").alias("id"),
-                  F.col("company_priority").cast("bigint").alias("p")]
-    seg_fields += [F.col(src).alias(f"c{i}") for i, src in enumerate(carry)]
-    segs = pieces.select("bucket", F.col("piece_start").alias("__k"), F.lit(0).alias("__kind"),
-                         F.struct(*seg_fields).alias("__seg"))
-    seg_type = segs.schema["__seg"].dataType
-    rows = df.select(F.col(addr).alias("__k"), F.lit(1).alias("__kind"),
-                     F.struct(*[F.col(c) for c in cols]).alias("__row"),
-                     F.lit(None).cast(seg_type).alias("__seg"))
-    rows = splits.with_bucket(rows, "__k", "bucket")
-    segs = segs.select("bucket", "__k", "__kind",
-                       F.lit(None).cast(rows.schema["__row"].dataType).alias("__row"), "__seg")
-    w = (Window.partitionBy("bucket").orderBy("__k", "__kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = rows.unionByName(segs).withColumn("__last", F.last("__seg", ignorenulls=True).over(w))
-    hit = F.col("__k").isNotNull() & (F.col("__k") <= F.col("__last.pe"))
-    extra = []
-    if priority:
-        extra.append(F.when(hit, F.col("__last.p")).alias(priority))
-    for i, name in enumerate(carry.values()):
-        extra.append(F.when(hit, F.col(f"__last.c{i}")).alias(name))
-    return both.where(F.col("__kind") == 1).select(
-        *[F.col(f"__row.{c}").alias(c) for c in cols],
-        F.when(hit, F.col("__last.id")).alias(company_id), *extra)
+    names = {"company_id": company_id, **({"company_priority": priority} if priority else {}), **(carry or {})}
+    wanted = pieces.select(F.col("bucket").alias("__pb"), F.col("piece_start").alias("__ps"),
+                           F.col("piece_end").alias("__pe"),
+                           *[F.col(c).alias(f"__p{k}") for k, c in enumerate(names)])
+    rows = splits.with_bucket(df, addr, "__bucket")
+    inside = ((F.col("__bucket") == F.col("__pb")) & (F.col("__ps") <= F.col(addr)) & (F.col(addr) <= F.col("__pe")))
+    found = [F.col(f"__p{k}") for k in range(len(names))]
+    found = [c.cast("bigint") if source in OWNER else c for c, source in zip(found, names)]
+    return rows.join(wanted, inside, "left").select(
+        *[F.col(c) for c in df.columns], *[c.alias(name) for c, name in zip(found, names.values())])
 
 
 def previous_and_next(df: DataFrame, key: str, cols: list[str], splits: Splits) -> DataFrame:

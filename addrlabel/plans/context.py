@@ -10,10 +10,7 @@ from addrlabel.functions.buckets import Splits, refine_splits, splits_from_table
 from addrlabel.operators.labeling import segment_pieces
 from addrlabel.operators.segments import stitch
 from addrlabel.operators.validation import usable_ranges
-from addrlabel.sources.tables import read_table, spread, table_path
-
-# Split points per session and table: a small, fixed table read once.
-_SPLITS: dict = {}
+from addrlabel.sources.tables import read_table
 
 
 @dataclass
@@ -32,30 +29,21 @@ class Inputs:
 
     @property
     def events(self) -> DataFrame:
-        if "events" not in self._cache:
-            self._cache["events"] = spread(self.table("ip_events"))
-        return self._cache["events"]
+        return self.table("ip_events")
 
     @property
     def ranges(self) -> DataFrame:
-        if "ranges" not in self._cache:
-            self._cache["ranges"] = spread(self.table("ip_ranges"))
-        return self._cache["ranges"]
+        return self.table("ip_ranges")
 
     @property
     def changes(self) -> DataFrame:
-        if "changes" not in self._cache:
-            self._cache["changes"] = spread(self.table("range_changes"))
-        return self._cache["changes"]
+        return self.table("range_changes")
 
     @property
     def table_splits(self) -> Splits:
         """The split points of the ``split_points`` table, as stored."""
         if "table_splits" not in self._cache:
-            key = (id(self.spark), table_path(self.data_dir, "split_points"))
-            if key not in _SPLITS:
-                _SPLITS[key] = splits_from_table(self.table("split_points"))
-            self._cache["table_splits"] = _SPLITS[key]
+            self._cache["table_splits"] = splits_from_table(self.table("split_points"))
         return self._cache["table_splits"]
 
     @property
@@ -64,12 +52,8 @@ class Inputs:
         sampled from the usable range starts, so that no bucket holds most of
         the ranges.  Results do not depend on them."""
         if "splits" not in self._cache:
-            key = (id(self.spark), table_path(self.data_dir, "split_points"),
-                   table_path(self.data_dir, "ip_ranges"))
-            if key not in _SPLITS:
-                starts = usable_ranges(self.ranges, distinct=False).select("ip_range_start")
-                _SPLITS[key] = refine_splits(self.table_splits, starts, "ip_range_start")
-            self._cache["splits"] = _SPLITS[key]
+            starts = usable_ranges(self.ranges, distinct=False).select("ip_range_start")
+            self._cache["splits"] = refine_splits(self.table_splits, starts, "ip_range_start")
         return self._cache["splits"]
 
     def usable(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from addrlabel.functions import address as A
+from addrlabel.functions.times import utc_date
 from addrlabel.operators import labeling as L
 from addrlabel.plans import sqlparts as S
 from addrlabel.plans.context import Inputs
@@ -41,7 +42,7 @@ def company_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company and UTC day of event_time: distinct events, addresses and visitors."""
-    lab = _labelled(spark, data_dir).withColumn("event_date", F.to_date("event_time"))
+    lab = _labelled(spark, data_dir).withColumn("event_date", utc_date("event_time"))
     return lab.groupBy("company_id", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("source_ip").alias("addresses"),
@@ -93,7 +94,7 @@ def visitor_company(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_first_seen_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day, the companies whose first labelled event falls on it."""
     first = _labelled(spark, data_dir).groupBy("company_id").agg(F.min("event_time").alias("t"))
-    return first.groupBy(F.to_date("t").alias("event_date")).agg(F.count(F.lit(1)).alias("new_companies"))
+    return first.groupBy(utc_date("t").alias("event_date")).agg(F.count(F.lit(1)).alias("new_companies"))
 
 
 def _per_address(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,15 +130,15 @@ def top_source_ips(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "source_ip", "events", "company_id")
 
 
-def approx_company_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct addresses and visitors per company (HyperLogLog++).
+def approx_company_reach(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+    """Estimated distinct addresses and visitors per company (HyperLogLog sketches).
 
-    With a relative standard deviation of 1%, a 5% error is five standard
-    deviations.  Each sketch is a few kilobytes per company, merged map-side.
+    A sketch of 2^14 registers counts small sets exactly and is off by less than
+    1% (one standard deviation) for large ones.  Sketches are merged map-side.
     """
     return _labelled(spark, data_dir).groupBy("company_id").agg(
-        F.approx_count_distinct("source_ip", rsd).alias("approx_addresses"),
-        F.approx_count_distinct("visitor_id", rsd).alias("approx_visitors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("source_ip", precision)).alias("approx_addresses"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", precision)), F.lit(0)).alias("approx_visitors"))
 
 
 def approx_top_unmatched_prefixes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -158,11 +159,10 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy:
     ``percentile_approx`` returns a real delay whose rank is within ``n /
     accuracy`` of the exact rank, far inside a 1% rank error.
     """
-    lab = _labelled(spark, data_dir).withColumn(
-        "delay", F.unix_micros("received_at").cast("double") / 1e6 - F.unix_micros("event_time").cast("double") / 1e6)
+    lab = _labelled(spark, data_dir).withColumn("delay", F.unix_micros("received_at") - F.unix_micros("event_time"))
     q = F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy)
     return lab.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "company_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
+        "company_id", "n", *[(F.col("q")[k] / 1e6).alias(p) for k, p in enumerate(("p50", "p95", "p99"))])
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

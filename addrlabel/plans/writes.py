@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrlabel.functions import address as A
+from addrlabel.functions.times import utc_date
 from addrlabel.operators import labeling as L
 from addrlabel.operators.changes import apply_changes
 from addrlabel.plans.context import Inputs
@@ -47,7 +48,7 @@ def write_labeled(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     writes and leaves other dates alone.
     """
     i = Inputs(spark, data_dir)
-    lab = L.label_events(i.events, i.ranges, i.splits).withColumn("event_date", F.to_date("event_time"))
+    lab = L.label_events(i.events, i.ranges, i.splits).withColumn("event_date", utc_date("event_time"))
     return sinks.write_partitioned(lab, path, "event_date")
 
 

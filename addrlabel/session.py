@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only once its real size is known to be
@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Running totals and seen ids are kept for ever; RocksDB keeps them off the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -40,17 +43,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is ``spark.checkpoint.dir``, a folder every executor can
-    reach.  Only when the session names none (a local run) does this create a
-    fresh local folder and register it as the session's checkpoint folder.
+    This is ``spark.checkpoint.dir``, or the checkpoint folder the session was
+    given otherwise.  Only a local session without either gets a fresh local
+    folder; on a cluster its executors could not share one, so the job fails.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="addrlabel-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
@@ -69,3 +71,14 @@ def materialize(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table to the work root and read back.
+
+    Like a checkpoint, but smaller, and Spark knows the size of what it reads, so
+    it can broadcast a small table before it shuffles a large one.
+    """
+    path = new_table_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

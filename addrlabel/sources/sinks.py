@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SEGMENT_MAP_FILES = 64
-
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back."""
@@ -18,23 +16,23 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_segment_map(spark: SparkSession, segments: DataFrame, path: str,
-                      files: int = SEGMENT_MAP_FILES) -> DataFrame:
+def write_segment_map(spark: SparkSession, segments: DataFrame, path: str) -> DataFrame:
     """Write a segment map ordered by ``seg_start`` and read it back.
 
     Range partitioning gives files that each cover one contiguous stretch of
     the address space, sorted inside, so a reader filtering on an address range
     skips whole files and row groups by their min/max statistics.
     """
-    ordered = segments.repartitionByRange(files, "seg_start").sortWithinPartitions("seg_start")
+    ordered = segments.repartitionByRange("seg_start").sortWithinPartitions("seg_start")
     ordered.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("seg_start", "seg_end", "company_id", "company_priority")
 
 
 def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
     """Write ``df`` partitioned by ``partition_cols``; a rerun replaces only the
-    partitions it writes (dynamic partition overwrite)."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    partitions it writes (dynamic partition overwrite).  Small partitions are
+    written by one task each, large ones by several."""
+    (df.hint("rebalance", *[F.col(c) for c in partition_cols]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
     cols = [c for c in df.columns]

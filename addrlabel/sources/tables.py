@@ -90,20 +90,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = Fal
     return spark.read.parquet(path).select(*[f.name for f in declared.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table stored in fewer input splits than the session has cores.
-
-    Per-row work before the first shuffle (address parsing) runs one task per
-    input split; a table stored as one small row group would run on one core.
-    Large inputs have more splits than cores and are returned untouched, so
-    this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass(frozen=True)
 class RangeCols:
     """Names of the four range columns in a caller's range table."""
