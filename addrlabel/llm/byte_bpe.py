@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import uuid
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -32,7 +33,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # White space as the pattern means it; Python's own \s also holds four control characters.
 _SPACE = ("\\t-\\r \\x85\\xa0\N{OGHAM SPACE MARK}\N{EN QUAD}-\N{HAIR SPACE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
           "\N{NARROW NO-BREAK SPACE}\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}")
-CACHED_PIECES = 150_000
+CACHED_PIECES = 200_000
+CACHED_PAIRS = 300_000
+NO_TOKEN = 1 << 40
 LONGEST_CACHED = 64
 
 
@@ -92,39 +95,52 @@ class PerfectHash:
         return self.ids[slot] if self.keys[slot] == key else None
 
 
-def merge_bytes(token: bytes, ranks: dict[bytes, int]) -> list[int]:
+class Pairs(dict):
+    """Rank of the token that two neighbouring tokens form, by ``left id << 32 | right id``.
+
+    Filled as pairs come up; ``NO_TOKEN`` marks pairs that form none.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+
+    def __missing__(self, pair: int) -> int:
+        joined = self.tokens[pair >> 32] + self.tokens[pair & 0xFFFFFFFF]
+        rank = self.ranks.get(joined, NO_TOKEN)
+        if len(self) < CACHED_PAIRS:
+            self[pair] = rank
+        return rank
+
+
+def merge_bytes(token: bytes, byte_ids: list[int], pairs: Pairs) -> list[int]:
     """Merge neighbouring parts, lowest rank first and leftmost on ties, until none can merge.
 
-    ``after[i]`` is where the part starting at ``i`` ends, ``before[i]`` where its
-    left neighbour starts.  A heap entry packs rank, start and end of a possible
-    merge into one integer; it is stale once one of its two parts has changed.
+    The parts form a linked list over the bytes: ``ids[i]`` is the part that starts at
+    ``i`` (-1 once it is merged into another), ``after`` and ``before`` lead to its
+    neighbours.  A heap entry packs rank and start of a possible merge; it is stale if
+    the parts there no longer form that token.
     """
     n = len(token)
-    rank_of, push, pop = ranks.get, heapq.heappush, heapq.heappop
-    after, before = list(range(1, n + 2)), list(range(-1, n))
-    bits = (n + 1).bit_length()
-    mask = (1 << bits) - 1
-    heap = [(rank << bits | i) << bits | i + 2
-            for i in range(n - 1) if (rank := rank_of(token[i:i + 2])) is not None]
+    ids = [byte_ids[b] for b in token]
+    rank_of, push, pop = pairs.__getitem__, heapq.heappush, heapq.heappop
+    heap = [rank << 32 | i for i, (a, b) in enumerate(zip(ids, ids[1:])) if (rank := rank_of(a << 32 | b)) != NO_TOKEN]
     heapq.heapify(heap)
+    after, before = list(range(1, n + 1)), list(range(-1, n))
     while heap:
         entry = pop(heap)
-        stop, left = entry & mask, entry >> bits & mask
-        middle = after[left]
-        if not left < middle < stop or after[middle] != stop:
+        rank, left = entry >> 32, entry & 0xFFFFFFFF
+        right = after[left]
+        if ids[left] < 0 or right >= n or rank_of(ids[left] << 32 | ids[right]) != rank:
             continue
-        after[left], after[middle] = stop, 0
-        before[stop] = left
-        if stop < n and (rank := rank_of(token[left:after[stop]])) is not None:
-            push(heap, (rank << bits | left) << bits | after[stop])
+        ids[left], ids[right] = rank, -1
+        right = after[left] = after[right]
+        before[right] = left
+        if right < n and (new := rank_of(rank << 32 | ids[right])) != NO_TOKEN:
+            push(heap, new << 32 | left)
         start = before[left]
-        if start >= 0 and (rank := rank_of(token[start:stop])) is not None:
-            push(heap, (rank << bits | start) << bits | stop)
-    out, i = [], 0
-    while i < n:
-        out.append(ranks[token[i:after[i]]])
-        i = after[i]
-    return out
+        if start >= 0 and (new := rank_of(ids[start] << 32 | rank)) != NO_TOKEN:
+            push(heap, new << 32 | start)
+    return [i for i in ids if i >= 0]
 
 
 class _Cache(dict):
@@ -153,7 +169,8 @@ class Encoder:
     """Encodes texts in one process; one per task, built from the broadcast ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, whole: PerfectHash | None = None):
-        self.ranks, self.whole = ranks, whole or PerfectHash(ranks)
+        self.whole, self.pairs = whole or PerfectHash(ranks), Pairs(ranks)
+        self.byte_ids = [ranks[bytes([b])] for b in range(256)]
         self.split = regex.compile(pattern.replace(r"[^\s", "[^" + _SPACE).replace(r"\S", f"[^{_SPACE}]")
                                    .replace(r"\s", f"[{_SPACE}]")).findall
         self.runs = regex.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
@@ -164,7 +181,7 @@ class Encoder:
     def pre_token(self, piece: str) -> bytes:
         token = piece.encode()
         known = self.whole.get(token)
-        return array("i", [known] if known is not None else merge_bytes(token, self.ranks)).tobytes()
+        return array("i", [known] if known is not None else merge_bytes(token, self.byte_ids, self.pairs)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as packed 32-bit integers.
@@ -182,33 +199,56 @@ class Encoder:
         return b"".join(map(self.chunks.__getitem__, chunks))
 
 
+class Decoder:
+    """Turns ids into bytes by copying from all tokens laid end to end."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.lengths = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        shift = self.starts[ids] - (np.cumsum(lengths) - lengths)
+        return self.bytes[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
+
+
+# Kept between the tasks of a worker process, so that its cache stays warm: the latest encoder and its vocabulary.
+_latest: dict[str, object] = {}
+
+
+def _encoder(key: str, ranks: dict[bytes, int], whole: PerfectHash, pattern: str) -> Encoder:
+    if _latest.get("key") != key:
+        _latest.update(key=key, encoder=Encoder(ranks, pattern, whole))
+    return _latest["encoder"]
+
+
 def _encode_udf(spark: SparkSession, ranks: dict[bytes, int], pattern: str):
-    shared = spark.sparkContext.broadcast((ranks, PerfectHash(ranks)))
+    shared, key = spark.sparkContext.broadcast((ranks, PerfectHash(ranks))), uuid.uuid4().hex
 
-    @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, whole = shared.value
-        encoder = Encoder(known, pattern, whole)
+        encoder = _encoder(key, *shared.value, pattern)
         for texts in batches:
             packed = [encoder.encode(t.as_py() or "") for t in texts]
             offsets = np.zeros(len(packed) + 1, np.int32)
             np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    return encode
+    return F.arrow_udf(encode, "array<int>")
 
 
 def _decode_udf(spark: SparkSession, ranks: dict[bytes, int]):
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    shared = spark.sparkContext.broadcast(Decoder(ranks))
 
-    @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
         for ids in batches:
-            yield pa.array([b"".join(map(token, row.values.to_pylist())) if row.is_valid else None for row in ids],
-                           pa.binary())
+            yield pa.array([shared.value.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else None
+                            for row in ids], pa.binary())
 
-    return decode
+    return F.arrow_udf(decode, "binary")
 
 
 def encode_column(spark: SparkSession, text: str | Column, ranks: dict[bytes, int],

@@ -43,12 +43,12 @@ from pyspark.sql import functions as F
 
 from addrlabel.llm.components import connected_components
 from addrlabel.llm.textio import U64, each_bytes, mix, read_table, window_hashes, word_hashes
-from addrlabel.session import materialize
+from addrlabel.session import materialize, stored
 
 SHINGLE = 5
 SMALL_SET = 32
 SEGMENTS = 0.45          # segments per shingle at a band's upper edge
-SPARE = 0.12             # spare segments per shingle
+SPARE = 0.05             # spare segments per shingle
 COMMON = 16              # a segment that more texts share can be left out where others suffice
 BLOCK_BYTES = 500_000    # texts in one block of a large group, about
 SEVERAL = 4              # segments shared with a typical text that make a first comparison worthwhile
@@ -173,9 +173,10 @@ def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between different components within each family of (family, doc_id, component)."""
     texts = members.join(docs, "doc_id").withColumn("bytes", F.octet_length("text"))
     blocks = texts.groupBy("family").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
-    packed = materialize(texts.join(blocks, "family")
+    packed = stored(texts.join(blocks, "family")
                          .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-                         .groupBy("family", "block").agg(F.collect_list(F.struct("doc_id", "component", "text")).alias("rows")))
+                         .groupBy("family", "block").agg(F.collect_list(F.struct("doc_id", "component", "text")).alias("rows")),
+                    "text_blocks")
     return (packed.alias("l").join(packed.alias("r"), "family").where("l.block <= r.block")
             .repartition(F.col("family"), F.col("l.block"), F.col("r.block"))
             .select(F.inline(F.arrow_udf(_join_blocks, "array<struct<a: long, b: long>>")("l.rows", "r.rows"))))
@@ -201,13 +202,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 .select("doc_id", F.arrow_udf(_sketches, "spare int, segments array<long>")("text").alias("s"))
                 .select("doc_id", "s.spare", F.explode("s.segments").alias("segment")))
     alike = Window.partitionBy("segment")
-    shared = materialize(segments.withColumn("n", F.count("*").over(alike)).where("n > 1"))
+    shared = stored(segments.withColumn("n", F.count("*").over(alike)).where("n > 1"), "shared_segments")
     texts = (shared.groupBy("doc_id", "spare").agg(F.count(F.when(F.col("n") > COMMON, 1)).alias("common"))
              .select("doc_id", "common", (F.col("common") > F.col("spare")).alias("needs_all"),
                      F.when(F.col("common") > F.col("spare"), F.col("spare") + 1)
                      .otherwise(F.col("spare") + 1 - F.col("common")).alias("least")))
-    kept = materialize(shared.select("segment", "doc_id", (F.col("n") > COMMON).alias("is_common"))
-                       .join(copies, "doc_id", "left_anti").join(texts, "doc_id"))
+    kept = stored(shared.select("segment", "doc_id", (F.col("n") > COMMON).alias("is_common"))
+                       .join(copies, "doc_id", "left_anti").join(texts, "doc_id"), "segments")
     typical = kept.groupBy("segment").agg(F.max(F.struct("common", (-F.col("doc_id")).alias("id"))).alias("top"))
     near = materialize(
         kept.join(typical.select("segment", (-F.col("top.id")).alias("b")), "segment").where("doc_id != b")
@@ -226,7 +227,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     mixed = (placed.groupBy("segment").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                            F.max("needs_all").alias("wanted"))
              .where("x < y").select("segment", "wanted"))
-    placed = materialize(placed.join(mixed, "segment").where("wanted or not is_common").drop("wanted"))
+    placed = stored(placed.join(mixed, "segment").where("wanted or not is_common").drop("wanted"), "open_segments")
     left, right = placed.where("needs_all or not is_common").alias("l"), placed.alias("r")
     once = (F.col("l.doc_id") > F.col("r.doc_id")) | F.col("l.is_common") & ~F.col("r.needs_all")
     rest = (left.join(right, "segment").where(

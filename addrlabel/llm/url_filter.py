@@ -5,8 +5,8 @@ algorithm finds the likeliest split under word frequencies.  A multinomial naive
 Bayes model then weighs the words of host and path.
 
 Word frequencies come from the words that hosts and paths themselves keep apart
-with dots, dashes or digits, and from the list of unwanted topics below.  The
-model learns from all URLs: those with an unwanted topic's word in the host count
+with dots, dashes or digits, and from the lists below; names joined from listed
+words are left out, so that they get split.  The model learns from all URLs: those with an unwanted topic's word in the host count
 as examples to block, the others as examples to allow.  It thereby also learns
 words that often stand beside the listed ones.
 
@@ -112,13 +112,27 @@ class WordModel:
         return self.prior + sum(self.weights.get(w, 0.0) for w in words)
 
 
+def is_joined(word: str) -> bool:
+    """Whether a host's word is a name joined from listed words, and so no word of its own."""
+    listed = {*UNWANTED, *COMPANIONS}
+    if word in listed:
+        return False
+    if any(len(w) >= 5 and (word.startswith(w) or word.endswith(w)) for w in UNWANTED):
+        return True
+    ends = {0}
+    for end in range(1, len(word) + 1):
+        if any(start in ends and word[start:end] in listed for start in range(end)):
+            ends.add(end)
+    return len(word) in ends
+
+
 def learn(urls: DataFrame) -> WordModel:
     """A model from (host, path): word counts are summed up in Spark, and only they reach the driver."""
     spark = urls.sparkSession
     parts = F.array_remove(F.split(F.lower(F.concat_ws("/", "host", "path")), r"[^\p{L}]+"), "")
     common = (urls.select(F.explode(parts).alias("word")).where(F.length("word") <= LONGEST_WORD)
               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_WORDS))
-    counts = {r["word"]: r["count"] for r in common.collect()}
+    counts = {r["word"]: r["count"] for r in common.collect() if not is_joined(r["word"])}
     for word in (*UNWANTED, *COMPANIONS):
         counts[word] = counts.get(word, 0) + 10
     model = WordModel(counts)
