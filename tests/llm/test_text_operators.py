@@ -119,6 +119,16 @@ def test_rules_equal_plain_patterns():
         assert personal_data.rule_spans(text) == _plain_spans(text)
 
 
+def test_personal_data_of_a_table(spark, tmp_path):
+    texts = {1: "ann@mail.example.com and +1 (319) 555-5132", 2: None, 3: "", 4: "host 10.1.2.3, card 4111 1111 1111 1111"}
+    _docs(spark, [(k, t, "a") for k, t in texts.items()]).write.parquet(str(tmp_path / "documents.parquet"))
+    for row in personal_data.document_personal_data(spark, str(tmp_path)).collect():
+        spans = _plain_spans(texts[row["doc_id"]] or "")
+        written = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        assert row["base_sha256"] == hashlib.sha256(written.encode()).hexdigest() and row["spans"] == written
+        assert [row[f"n_{k}"] for k in personal_data.KINDS] == [sum(s[0] == k for s in spans) for k in personal_data.KINDS]
+
+
 def test_tagger_gradients_are_right():
     draw = np.random.default_rng(0)
     tagger = sequence_tagger.Tagger(5, 4, precision=np.float64)
