@@ -20,13 +20,14 @@ A text that has too few others is still compared with all that share any of its
 segments, so no link is lost.  Linked texts also agree in as many segments as
 were kept beyond those needed; other pairs are not compared.
 
-**Large groups.**  Texts that share several segments are first compared only with
-the most typical text that has them: the one whose segments are the most common,
-as in the original of many edited copies.  Texts linked that way need no
-comparison with each other; what remains are pairs from different components.
-Where many texts have the same typical text, these pairs are not listed: blocks
-of texts are compared with blocks, each pair of blocks in a task of its own, and
-only links that join components are returned.  All comparisons use the whole texts.
+**Large groups.**  Each segment has a typical text: of those that share it, the one
+whose segments are the most common, as in the original of many edited copies.
+Texts are first compared with the typical texts they share several segments with.
+Texts linked that way need no comparison with each other; what remains are pairs
+from different components.  Pairs that share a rare segment are listed.  Those that
+share a common segment are not: the texts with the same typical text are compared
+block by block, each pair of blocks in a task of its own, and only links that join
+components are returned.  All comparisons use the whole texts.
 
 Rows with the same id count as one node.  Null and blank texts link with
 nothing.  Words are split at ASCII blanks; A-Z count as a-z.
@@ -52,6 +53,7 @@ SPARE = 0.05             # spare segments per shingle
 COMMON = 16              # a segment that more texts share can be left out where others suffice
 BLOCK_BYTES = 500_000    # texts in one block of a large group, about
 SEVERAL = 4              # segments shared with a typical text that make a first comparison worthwhile
+SKETCH = "n_shingles long, key long, key2 long, spare long, segments array<long>"
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -98,25 +100,20 @@ def sketch(shingles: np.ndarray) -> tuple[np.ndarray, int]:
     return np.unique(np.concatenate(out)).view(np.int64), min(spare)
 
 
-def _sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
-        rows = []
+        rows, parts = [], [np.empty(0, np.int64)]
         for text in each_bytes(texts):
             found = shingle_set(text)
+            values, spare = sketch(found)
             rows.append((len(found), int(np.bitwise_xor.reduce(mix(found)).view(np.int64)) if len(found) else None,
-                         int(found.sum().view(np.int64)) if len(found) else None))
-        yield pa.StructArray.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)],
-                                         ["n_shingles", "key", "key2"])
-
-
-def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        parts, spare = zip(*[sketch(shingle_set(text)) for text in each_bytes(texts)]) if len(texts) else ((), ())
-        offsets = np.zeros(len(parts) + 1, np.int32)
-        np.cumsum([len(p) for p in parts], out=offsets[1:])
-        flat = np.concatenate([np.empty(0, np.int64), *parts])
+                         int(found.sum().view(np.int64)) if len(found) else None, spare))
+            parts.append(values)
+        offsets = np.cumsum([len(p) for p in parts]).astype(np.int32)
         yield pa.StructArray.from_arrays(
-            [pa.array(spare, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["spare", "segments"])
+            [pa.array([r[k] for r in rows], pa.int64()) for k in range(4)]
+            + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))],
+            ["n_shingles", "key", "key2", "spare", "segments"])
 
 
 def _compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -170,15 +167,22 @@ def _join_blocks(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between different components within each family of (family, doc_id, component)."""
+    """Links between different components within each family of (family, doc_id, component, needs_all).
+
+    Only pairs with at least one text that needs all its segments are compared; other
+    texts meet elsewhere.
+    """
     texts = members.join(docs, "doc_id").withColumn("bytes", F.octet_length("text"))
-    blocks = texts.groupBy("family").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
-    packed = stored(texts.join(blocks, "family")
+    blocks = members.join(docs.select("doc_id", F.octet_length("text").alias("bytes")), "doc_id").groupBy(
+        "family", "needs_all").agg(F.ceil((F.sum("bytes") + 1) / BLOCK_BYTES).alias("blocks"))
+    packed = stored(texts.join(blocks, ["family", "needs_all"])
                          .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-                         .groupBy("family", "block").agg(F.collect_list(F.struct("doc_id", "component", "text")).alias("rows")),
+                         .groupBy("family", "needs_all", "block")
+                         .agg(F.collect_list(F.struct("doc_id", "component", "text")).alias("rows")),
                     "text_blocks")
-    return (packed.alias("l").join(packed.alias("r"), "family").where("l.block <= r.block")
-            .repartition(F.col("family"), F.col("l.block"), F.col("r.block"))
+    return (packed.where("needs_all").alias("l").join(packed.alias("r"), "family")
+            .where("not r.needs_all or l.block <= r.block")
+            .repartition(F.col("family"), F.col("l.block"), F.col("r.block"), F.col("r.needs_all"))
             .select(F.inline(F.arrow_udf(_join_blocks, "array<struct<a: long, b: long>>")("l.rows", "r.rows"))))
 
 
@@ -192,54 +196,52 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs`` (doc_id, text)."""
     docs = docs.select("doc_id", "text")
-    sizes = materialize(docs.select("doc_id", F.arrow_udf(_sizes, "n_shingles long, key long, key2 long")("text")
-                                    .alias("s")).select("doc_id", "s.*"))
-    # Equal sets need no comparison: they hang on the smallest id that has the set.
-    equal = sizes.where("n_shingles > 0 and doc_id is not null")
-    first = equal.groupBy("key", "key2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = materialize(equal.join(first, ["key", "key2"]).where("doc_id != first").select("doc_id", "first").distinct())
-    segments = (docs.where(F.col("doc_id").isNotNull())
-                .select("doc_id", F.arrow_udf(_sketches, "spare int, segments array<long>")("text").alias("s"))
-                .select("doc_id", "s.spare", F.explode("s.segments").alias("segment")))
-    alike = Window.partitionBy("segment")
-    shared = stored(segments.withColumn("n", F.count("*").over(alike)).where("n > 1"), "shared_segments")
-    texts = (shared.groupBy("doc_id", "spare").agg(F.count(F.when(F.col("n") > COMMON, 1)).alias("common"))
-             .select("doc_id", "common", (F.col("common") > F.col("spare")).alias("needs_all"),
-                     F.when(F.col("common") > F.col("spare"), F.col("spare") + 1)
-                     .otherwise(F.col("spare") + 1 - F.col("common")).alias("least")))
-    kept = stored(shared.select("segment", "doc_id", (F.col("n") > COMMON).alias("is_common"))
-                       .join(copies, "doc_id", "left_anti").join(texts, "doc_id"), "segments")
-    typical = kept.groupBy("segment").agg(F.max(F.struct("common", (-F.col("doc_id")).alias("id"))).alias("top"))
-    near = materialize(
-        kept.join(typical.select("segment", (-F.col("top.id")).alias("b")), "segment").where("doc_id != b")
-        .groupBy(F.col("doc_id").alias("a"), "b").count().where(F.col("count") >= SEVERAL))
-    links = materialize(verified(near.select("a", "b"), docs))
-    # A family has the same typical text; that text belongs to it, too.
-    nearest = near.groupBy("a").agg(F.max(F.struct("count", (-F.col("b")).alias("id"))).alias("top"))
-    nearest = nearest.select(F.col("a").alias("doc_id"), (-F.col("top.id")).alias("family"))
-    large = nearest.groupBy("family").count().where(F.col("count") > COMMON).select("family")
-    families = materialize(nearest.join(large, "family").select("doc_id", "family")
-                           .unionByName(large.select(F.col("family").alias("doc_id"), "family"))
-                           .groupBy("doc_id").agg(F.min("family").alias("family")))
+    sketched = stored(docs.select("doc_id", F.arrow_udf(_sketches, SKETCH)("text").alias("s"))
+                      .select("doc_id", "s.*", F.monotonically_increasing_id().alias("row")), "sketches")
+    sets = sketched.where("n_shingles > 0 and doc_id is not null")
+    # Equal sets need no comparison: they hang on the first row that has the set.
+    first = (sets.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1"))
+    copies = stored(sets.select("key", "key2", "doc_id", "row").join(first, ["key", "key2"])
+                    .where("row != first.row").select("row", "doc_id", F.col("first.doc_id").alias("first")), "copies")
+    segments = (sets.select("row", "doc_id", "spare", "segments").join(copies.select("row"), "row", "left_anti")
+                .select("doc_id", "spare", F.explode("segments").alias("segment")))
+    counts = segments.groupBy("segment").agg(F.count("*").alias("n")).where("n > 1")
+    common = F.size(F.filter("segments", lambda s: s["is_common"]))
+    kept = stored(segments.join(counts, "segment")
+                  .groupBy("doc_id", "spare")
+                  .agg(F.collect_list(F.struct("segment", (F.col("n") > COMMON).alias("is_common"))).alias("segments"))
+                  .withColumn("common", common).withColumn("needs_all", F.col("common") > F.col("spare"))
+                  .withColumn("least", F.col("spare") + 1 - F.when(F.col("needs_all"), 0).otherwise(F.col("common")))
+                  .select("doc_id", "common", "needs_all", "least", F.inline("segments")), "segments")
+    typical = stored(kept.groupBy("segment").agg(F.max(F.struct("common", (-F.col("doc_id")).alias("id"))).alias("top"))
+                     .select("segment", (-F.col("top.id")).alias("typical")), "typical_texts")
+    near = (kept.select("segment", "doc_id").join(typical, "segment").where("doc_id != typical")
+            .groupBy(F.col("doc_id").alias("a"), F.col("typical").alias("b")).count()
+            .where(F.col("count") >= SEVERAL).select("a", "b"))
+    links = materialize(verified(materialize(near), docs))
     # Texts that share a segment but are in different components so far.
     placed = (kept.join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .join(families, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+              .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (placed.groupBy("segment").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                            F.max("needs_all").alias("wanted"))
              .where("x < y").select("segment", "wanted"))
     placed = stored(placed.join(mixed, "segment").where("wanted or not is_common").drop("wanted"), "open_segments")
-    left, right = placed.where("needs_all or not is_common").alias("l"), placed.alias("r")
-    once = (F.col("l.doc_id") > F.col("r.doc_id")) | F.col("l.is_common") & ~F.col("r.needs_all")
-    rest = (left.join(right, "segment").where(
-                (F.col("l.component") != F.col("r.component"))
-                & F.coalesce(F.col("l.family") != F.col("r.family"), F.lit(True)) & once)
-            .groupBy(F.greatest("l.doc_id", "r.doc_id").alias("a"), F.least("l.doc_id", "r.doc_id").alias("b"))
-            .agg(F.count("*").alias("n"), F.min(F.least("l.least", "r.least")).alias("least"))
-            .where("n >= least").select("a", "b"))
-    members = placed.where("family is not null").select("family", "doc_id", "component").distinct()
-    links = (links.unionByName(links_in_blocks(members, docs)).unionByName(verified(materialize(rest), docs))
-             .unionByName(copies.toDF("a", "b")))
-    return (sizes.join(connected_components(links).toDF("doc_id", "component"), "doc_id", "left")
+    # Few texts share a rare segment, so their pairs are listed.
+    rare = placed.where("not is_common")
+    pairs = (rare.alias("l").join(rare.alias("r"), "segment")
+             .where("l.doc_id > r.doc_id and l.component != r.component")
+             .groupBy(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
+             .agg(F.count("*").alias("n"), F.min(F.least("l.least", "r.least")).alias("least"))
+             .where("n >= least").select("a", "b"))
+    # Texts that share a common segment also share its typical text, and are compared in blocks.
+    members = (placed.where("is_common").join(typical, "segment")
+               .groupBy(F.col("typical").alias("family"), "doc_id", "component").agg(F.max("needs_all").alias("needs_all")))
+    links = (links.unionByName(links_in_blocks(materialize(members), docs))
+             .unionByName(verified(materialize(pairs), docs))
+             .unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
+    return (sketched.select("doc_id", "n_shingles")
+            .join(connected_components(links).toDF("doc_id", "component"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 

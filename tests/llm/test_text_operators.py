@@ -71,6 +71,8 @@ def test_similar_documents_equal_brute_force(spark):
             texts += [_edited(base, k, draw) for k in (0, 0, 1, 1, 2, 3, size // 30, size // 25, size // 15)]
     passage = " ".join(draw.choice(WORDS) for _ in range(60))
     texts += [" ".join(draw.choice(WORDS) for _ in range(50)) + " " + passage for _ in range(40)]
+    # Texts that are little more than the passage have no rare segments to spare.
+    texts += [" ".join(draw.choice(WORDS) for _ in range(k)) + " " + passage for k in range(2, 14) for _ in range(5)]
     sets = [set(ngram_join.shingle_set((t or "").encode()).tolist()) for t in texts]
     parent = list(range(len(texts)))
 
