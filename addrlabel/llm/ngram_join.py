@@ -172,10 +172,10 @@ def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     Only pairs with at least one text that needs all its segments are compared; other
     texts meet elsewhere.
     """
-    texts = members.join(docs, "doc_id").withColumn("bytes", F.octet_length("text"))
-    blocks = members.join(docs.select("doc_id", F.octet_length("text").alias("bytes")), "doc_id").groupBy(
-        "family", "needs_all").agg(F.ceil((F.sum("bytes") + 1) / BLOCK_BYTES).alias("blocks"))
-    packed = stored(texts.join(blocks, ["family", "needs_all"])
+    lengths = docs.select("doc_id", F.octet_length("text").alias("bytes"))
+    blocks = (members.join(lengths, "doc_id").groupBy("family", "needs_all")
+              .agg(F.ceil((F.sum("bytes") + 1) / BLOCK_BYTES).alias("blocks")))
+    packed = stored(members.join(blocks, ["family", "needs_all"]).join(docs, "doc_id")
                          .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
                          .groupBy("family", "needs_all", "block")
                          .agg(F.collect_list(F.struct("doc_id", "component", "text")).alias("rows")),
@@ -187,9 +187,14 @@ def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of ids whose texts link."""
-    texts = docs.select("doc_id", "text")
-    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    """The pairs (a, b) of ids whose texts link.
+
+    The pairs are stored first: with their size known, Spark can broadcast a short list
+    and shuffle only the texts it names.
+    """
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    left, right = docs.select("doc_id", "text").toDF("a", "text_a"), docs.select("doc_id", "text").toDF("b", "text_b")
+    return (pairs.join(left, "a").join(right.join(pairs, "b", "left_semi"), "b")
             .where(F.arrow_udf(_compare, "boolean")("text_a", "text_b")).select("a", "b").distinct())
 
 
@@ -219,7 +224,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     near = (kept.select("segment", "doc_id").join(typical, "segment").where("doc_id != typical")
             .groupBy(F.col("doc_id").alias("a"), F.col("typical").alias("b")).count()
             .where(F.col("count") >= SEVERAL).select("a", "b"))
-    links = materialize(verified(materialize(near), docs))
+    links = materialize(verified(near, docs))
     # Texts that share a segment but are in different components so far.
     placed = (kept.join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
@@ -237,8 +242,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Texts that share a common segment also share its typical text, and are compared in blocks.
     members = (placed.where("is_common").join(typical, "segment")
                .groupBy(F.col("typical").alias("family"), "doc_id", "component").agg(F.max("needs_all").alias("needs_all")))
-    links = (links.unionByName(links_in_blocks(materialize(members), docs))
-             .unionByName(verified(materialize(pairs), docs))
+    links = (links.unionByName(links_in_blocks(stored(members, "families"), docs))
+             .unionByName(verified(pairs, docs))
              .unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return (sketched.select("doc_id", "n_shingles")
             .join(connected_components(links).toDF("doc_id", "component"), "doc_id", "left")
