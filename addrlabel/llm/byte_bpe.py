@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # White space as the pattern means it; Python's own \s also holds four control characters.
 _SPACE = ("\\t-\\r \\x85\\xa0\N{OGHAM SPACE MARK}\N{EN QUAD}-\N{HAIR SPACE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
           "\N{NARROW NO-BREAK SPACE}\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}")
-CACHED_PIECES = 200_000
+CACHED_PIECES = 400_000
 CACHED_PAIRS = 300_000
 NO_TOKEN = 1 << 40
 LONGEST_CACHED = 64
@@ -98,11 +98,13 @@ class PerfectHash:
 class Pairs(dict):
     """Rank of the token that two neighbouring tokens form, by ``left id << 32 | right id``.
 
-    Filled as pairs come up; ``NO_TOKEN`` marks pairs that form none.
+    Filled as pairs come up; ``NO_TOKEN`` marks pairs that form none.  ``of_bytes`` has
+    the ranks of all pairs of single bytes, by ``left << 8 | right``.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.of_bytes = [ranks.get(bytes(divmod(pair, 256)), NO_TOKEN) for pair in range(1 << 16)]
 
     def __missing__(self, pair: int) -> int:
         joined = self.tokens[pair >> 32] + self.tokens[pair & 0xFFFFFFFF]
@@ -117,29 +119,36 @@ def merge_bytes(token: bytes, byte_ids: list[int], pairs: Pairs) -> list[int]:
 
     The parts form a linked list over the bytes: ``ids[i]`` is the part that starts at
     ``i`` (-1 once it is merged into another), ``after`` and ``before`` lead to its
-    neighbours.  A heap entry packs rank and start of a possible merge; it is stale if
-    the parts there no longer form that token.
+    neighbours, and ``ranks[i]`` is the rank of its merge with the next part.  A heap
+    entry packs rank and start of a possible merge; it is stale if ``ranks`` has changed.
     """
     n = len(token)
+    bits = n.bit_length()
+    last = (1 << bits) - 1
     ids = [byte_ids[b] for b in token]
     rank_of, push, pop = pairs.__getitem__, heapq.heappush, heapq.heappop
-    heap = [rank << 32 | i for i, (a, b) in enumerate(zip(ids, ids[1:])) if (rank := rank_of(a << 32 | b)) != NO_TOKEN]
+    ranks = [pairs.of_bytes[a << 8 | b] for a, b in zip(token, token[1:])]
+    heap = [rank << bits | i for i, rank in enumerate(ranks) if rank != NO_TOKEN]
+    ranks.append(NO_TOKEN)
     heapq.heapify(heap)
     after, before = list(range(1, n + 1)), list(range(-1, n))
     while heap:
         entry = pop(heap)
-        rank, left = entry >> 32, entry & 0xFFFFFFFF
-        right = after[left]
-        if ids[left] < 0 or right >= n or rank_of(ids[left] << 32 | ids[right]) != rank:
+        rank, left = entry >> bits, entry & last
+        if ranks[left] != rank:
             continue
-        ids[left], ids[right] = rank, -1
+        right = after[left]
+        ids[left], ids[right], ranks[right] = rank, -1, NO_TOKEN
         right = after[left] = after[right]
         before[right] = left
-        if right < n and (new := rank_of(rank << 32 | ids[right])) != NO_TOKEN:
-            push(heap, new << 32 | left)
-        start = before[left]
-        if start >= 0 and (new := rank_of(ids[start] << 32 | rank)) != NO_TOKEN:
-            push(heap, new << 32 | start)
+        new = ranks[left] = rank_of(rank << 32 | ids[right]) if right < n else NO_TOKEN
+        if new != NO_TOKEN:
+            push(heap, new << bits | left)
+        if left:
+            start = before[left]
+            new = ranks[start] = rank_of(ids[start] << 32 | rank)
+            if new != NO_TOKEN:
+                push(heap, new << bits | start)
     return [i for i in ids if i >= 0]
 
 
@@ -175,14 +184,21 @@ class Encoder:
                                    .replace(r"\s", f"[{_SPACE}]")).findall
         self.runs = regex.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
         self.uneven = regex.compile(f"[{_SPACE}][{_SPACE}]|^[{_SPACE}]|[{_SPACE}]$").search
-        pieces = _Cache(self.pre_token).__getitem__
-        self.chunks = _Cache(lambda chunk: b"".join(map(pieces, self.split(chunk))))
+        self.chunks = _Cache(self.chunk)
 
     def pre_token(self, piece: str) -> bytes:
         token = piece.encode()
         known = self.whole.get(token)
         return array("i", [known] if known is not None else merge_bytes(token, self.byte_ids, self.pairs)).tobytes()
 
+    def chunk(self, chunk: str) -> bytes:
+        """The ids of one word with the blanks before it, or of one of its pre-tokens."""
+        # A plain word is a single pre-token; the split pattern need not look at it.
+        if chunk.isascii() and chunk.removeprefix(" ").isalpha():
+            return self.pre_token(chunk)
+        pieces = self.split(chunk)
+        return self.pre_token(chunk) if len(pieces) == 1 else b"".join(map(self.chunks.__getitem__, pieces))
+
     def encode(self, text: str) -> bytes:
         """The ids of a text, as packed 32-bit integers.
 
