@@ -196,8 +196,3 @@ def span_size(start: Column, end: Column) -> Column:
     hi = F.when(borrow, hi - 1).otherwise(hi).cast("double")
     lo = F.when(borrow, lo + F.lit(str(2**64)).cast("decimal(20,0)")).otherwise(lo).cast("double")
     return hi * F.lit(float(2**64)) + lo + F.lit(1.0)
-
-
-def from_parts(hex32: Column) -> Column:
-    """Normal form of 32 hex digits."""
-    return F.regexp_replace(F.lower(hex32), r"(.{4})(?!\z)", "$1:")
