@@ -6,12 +6,14 @@ LSTM with a CRF layer) adds spellings that the rules miss, such as
 learns from spans that the rules found in a bounded sample of the texts: each is
 learned as it stands and in rewritten forms.
 
-The tagger reads overlapping windows.  Its spans from all windows of a text are
-brought together: a span cut off by a window's edge loses to the whole one from
-the next window, longer spans win over shorter ones, and nothing may overlap
-what the rules found.  An added span must also hold up as its kind, e.g. a card
-number needs a valid checksum.  Every such span holds a digit, an ``@`` or a
-bracketed "at", so windows without one outside the rules' spans are not read.
+An added span must also hold up as its kind, e.g. a card number needs a valid
+checksum, and an address needs an "at" and a "dot" in one of many spellings.  The
+tagger therefore reads every stretch of a text that such a span could lie in, with
+its surroundings, and no others: nothing found elsewhere could hold up.  Stretches
+have any length.  An address with a bracketed "at" or a written "dot" is taken whole
+as it stands; others, such as ``look at example.com``, only if the tagger recognizes
+most of them.  Longer spans win over shorter ones, and nothing may overlap what the
+rules found.
 
 Null texts count as empty.  Positions are code points, ends exclusive.  Texts of
 any length are searched whole.
@@ -32,11 +34,12 @@ from addrlabel.llm.textio import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
-WINDOW, STRIDE = 80, 32
+WINDOW = 80
+AROUND = 24               # characters read on both sides of a stretch
 SAMPLE_TEXTS = 4_000      # texts searched for spans to learn from, at most
 SAMPLE_SPANS = 600        # spans learned from, at most
 TRAINING_STEPS = 160
-WINDOWS_AT_ONCE = 512
+READ_AT_ONCE = 40_000     # characters
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -44,7 +47,12 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANCHOR = re.compile(r"[0-9@]")
-_WRITTEN_AT = re.compile(r"[(\[]at[)\]]")
+# Addresses in disguise: an "at" as a word or sign, what may stand before it (read backwards) and after it.
+_AT = re.compile(r"[@aA](?:(?<=@)|(?<![^\W_].)[tT](?![^\W_]))")
+_BEFORE_AT = re.compile(r" ?[(\[{<]? ?[\w.%+-]+(?:(?: ?[)\]}>] ?tod ?[(\[{<] ?| tod )[\w.%+-]+)*", re.I)
+_AFTER_AT = re.compile(r" ?[)\]}>]? ?[\w-]+(?:(?:\.| ?[(\[{<] ?dot ?[)\]}>] ?| dot )[\w-]+)+", re.I)
+_UNMISTAKABLE = re.compile(r"[(\[{<] ?at ?[)\]}>]|(?<![^\W_])dot(?![^\W_])", re.I)
+_NUMBERS = re.compile(r"[0-9(][0-9 ()\[\]./_-]{6,}+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 # What an added span must look like as a whole.
@@ -55,6 +63,9 @@ _FORMS = {
     "phone": re.compile(r"\(?[0-9]{1,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,5}\)?){2,5}"),
 }
 
+# Other spellings of "@" and "." in addresses.
+_SPELLINGS = ((" (at) ", " (dot) "), ("[at]", "."), (" [at] ", "[dot]")))
+
 
 def valid_card(digits: str) -> bool:
     """13 to 19 digits whose Luhn checksum is right."""
@@ -89,8 +100,23 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def disguised_emails(text: str) -> Iterator[tuple[int, int]]:
+    """What could be an address with its signs written out, found from each "at" outwards."""
+    done = 0
+    for at in _AT.finditer(text):
+        if at.start() < done:
+            continue
+        after = _AFTER_AT.match(text, at.end())
+        before = _BEFORE_AT.match(text[done:at.start()][::-1]) if after else None
+        if before:
+            yield at.start() - before.end(), after.end()
+        done = after.end() if before else at.end()
+
+
 def holds_up(kind: str, text: str) -> bool:
     """Whether an added span is a possible value of its kind."""
+    if kind == "email" and next(disguised_emails(text), None) == (0, len(text)):
+        return True
     if not _FORMS[kind].fullmatch(text):
         return False
     digits = _NOT_DIGIT.sub("", text)
@@ -101,10 +127,10 @@ def holds_up(kind: str, text: str) -> bool:
 
 def rewritten(kind: str, value: str, draw: np.random.Generator) -> str:
     """Another spelling of a value that the rules would miss."""
-    pick = draw.integers(0, 3)
     if kind == "email":
-        at, dot = ((" (at) ", " (dot) "), ("[at]", "."), (" [at] ", "[dot]"))[pick]
+        at, dot = _SPELLINGS[draw.integers(0, len(_SPELLINGS))]
         return value.replace("@", at).replace(".", dot)
+    pick = draw.integers(0, 3)
     if kind == "ip":
         return value.replace(".", ("[.]", " . ", ". ")[pick])
     digits = _NOT_DIGIT.sub("", value)
@@ -143,14 +169,15 @@ def training_windows(texts: list[str], max_spans: int = SAMPLE_SPANS, seed: int
             learned += 1
             near = [s for s in spans if abs(s[1] - start) < 2 * WINDOW]
             add(text, near, start)
-            for _ in range(2):
+            for _ in range(4 if kind == "email" else 2):
                 other = rewritten(kind, text[start:end], draw)
                 left, right = text[max(0, start - WINDOW):start], text[end:end + WINDOW]
                 alone = _ANCHOR.sub("x", left) + other + _ANCHOR.sub("x", right)
                 add(alone, [(kind, len(left), len(left) + len(other))], len(left))
         covered = [s for s in spans]
         free = [m.start() for m in _ANCHOR.finditer(text) if not any(a <= m.start() < b for _, a, b in covered)]
-        for at in free[::16][:3]:
+        free = free[::16][:3] + [a for a, b in disguised_emails(text) if all(b <= s[1] or s[2] <= a for s in spans)][:3]
+        for at in free:
             add(text, spans, at)
         if text and learned < max_spans and len(inputs) % 4 == 0:
             add(text, spans, int(draw.integers(0, len(text))))
@@ -169,25 +196,32 @@ def learn(texts: list[str], steps: int = TRAINING_STEPS) -> Tagger | None:
     return tagger
 
 
-def open_windows(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
-    """Starts of the windows that could hold a span besides those given."""
-    if not text:
-        return []
-    anchors = [m.start() for m in _ANCHOR.finditer(text)]
-    if "(at)" in text or "[at]" in text:
-        anchors += [m.start() for m in _WRITTEN_AT.finditer(text)]
-    if not anchors:
-        return []
-    at = np.array(anchors)
-    for _, start, end in spans:
-        at = at[(at < start) | (at >= end)]
-    last = at // STRIDE
-    starts = np.unique(np.concatenate([last - k for k in range(-(-WINDOW // STRIDE))])) * STRIDE
-    return starts[starts >= 0].tolist()
+def open_stretches(text: str, spans: list[tuple[str, int, int]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Where a span besides those given could lie: possible addresses, and runs of digits and their separators."""
+    parts, done = [], 0
+    for start, end in sorted(s[1:] for s in spans):
+        if end > done:
+            parts += [text[done:start], "\0" * (end - max(start, done))]
+            done = end
+    rest = "".join([*parts, text[done:]])
+    numbers = [m.span() for m in _NUMBERS.finditer(rest)
+               if m[0].count(".") >= 3 or len(_NOT_DIGIT.sub("", m[0])) >= 9]
+    return list(disguised_emails(rest)), numbers
+
+
+def with_surroundings(stretches: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+    """The parts of a text to read for these stretches, without overlaps."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(stretches):
+        start, end = max(0, start - AROUND), min(length, end + AROUND)
+        if out and start <= out[-1][1]:
+            start, end = out[-1][0], max(end, out.pop()[1])
+        out.append((start, end))
+    return out
 
 
 def tagged_spans(tags: np.ndarray) -> Iterator[tuple[str, int, int]]:
-    """Spans in one window's tags."""
+    """Spans in the tags of one part of a text."""
     start, kind = -1, 0
     for i, tag in enumerate([*tags.tolist(), 0]):
         if start >= 0 and tag != 2 * kind + 2:
@@ -214,26 +248,31 @@ def reconcile(text: str, known: list[tuple[str, int, int]], found: set[tuple[str
 
 
 def find_all(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str, int, int, bool]]]:
-    """All spans of each text; windows of many texts are decoded together, a bounded number at a time."""
+    """All spans of each text; parts of many texts are tagged together, a bounded number at a time."""
     known = [rule_spans(text) for text in texts]
     found: dict[int, set] = {}
-    waiting: list[tuple[int, int]] = []
+    waiting: list[tuple[int, int, int, list[tuple[int, int]]]] = []
+    email = 2 * KINDS.index("email") + 1
 
     def decode() -> None:
-        x = np.full((WINDOW, len(waiting)), PADDING)
-        for k, (row, start) in enumerate(waiting):
-            part = character_classes(texts[row][start:start + WINDOW])
-            x[:len(part), k] = part
-        for (row, start), tags in zip(waiting, tagger.decode(x).T):
-            if tags.any():
-                found.setdefault(row, set()).update((k, a + start, b + start) for k, a, b in tagged_spans(tags))
+        read = tagger.tag([character_classes(texts[row][start:end]) for row, start, end, _ in waiting], WINDOW)
+        for (row, low, _, emails), tags in zip(waiting, read):
+            spans = found.setdefault(row, set())
+            spans.update((kind, a + low, b + low) for kind, a, b in tagged_spans(tags))
+            is_email = (tags == email) | (tags == email + 1)
+            spans.update(("email", a, b) for a, b in emails if 2 * is_email[a - low:b - low].sum() > b - a
+                         or _UNMISTAKABLE.search(texts[row], a, b))
         waiting.clear()
 
+    size = 0
     for row, text in enumerate(texts if tagger else []):
-        for start in open_windows(text, known[row]):
-            waiting.append((row, start))
-            if len(waiting) >= WINDOWS_AT_ONCE:
+        emails, numbers = open_stretches(text, known[row])
+        for start, end in with_surroundings(emails + numbers, len(text)):
+            waiting.append((row, start, end, [s for s in emails if start <= s[0] < end]))
+            size += end - start
+            if size >= READ_AT_ONCE:
                 decode()
+                size = 0
     if waiting:
         decode()
     return [reconcile(text, known[row], found.get(row, set())) for row, text in enumerate(texts)]

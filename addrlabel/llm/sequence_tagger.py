@@ -74,20 +74,52 @@ class Tagger:
         states = self._states(x)[0]
         return states[0] @ self.p["output"][0] + states[1, ::-1] @ self.p["output"][1] + self.p["bias"]
 
-    def decode(self, x: np.ndarray) -> np.ndarray:
-        """The best tag sequence of each window (Viterbi)."""
-        emitted, moves = self.emissions(x), self.p["moves"]
-        score, back = emitted[0], []
-        for t in range(1, len(x)):
+    def best_tags(self, emitted: np.ndarray) -> np.ndarray:
+        """The best tag sequence (length, sequences) for scores of shape (length, sequences, tags) (Viterbi)."""
+        moves, score, back = self.p["moves"], emitted[0], []
+        for t in range(1, len(emitted)):
             paths = score[:, :, None] + moves
-            back.append(paths.argmax(1))
+            back.append(paths.argmax(1).astype(np.uint8))
             score = paths.max(1) + emitted[t]
         tags = [score.argmax(1)]
-        rows = np.arange(x.shape[1])
+        rows = np.arange(emitted.shape[1])
         for step in reversed(back):
             tags.append(step[rows, tags[-1]])
         return np.stack(tags[::-1])
 
+    def tag(self, sequences: list[np.ndarray], window: int, at_once: int = 512) -> list[np.ndarray]:
+        """The best tags of sequences of any length.
+
+        Overlapping windows score the characters, each character in a window that shows
+        its surroundings on both sides.  The scores are joined before they are decoded,
+        so it makes no difference where a window ends.
+        """
+        scores = [np.zeros((len(s), len(self.p["bias"])), self.p["bias"].dtype) for s in sequences]
+        places = [(k, min(start, max(len(s) - window, 0))) for k, s in enumerate(sequences)
+                  for start in range(0, max(len(s) - window // 2, 1), window // 2)]
+        for low in range(0, len(places), at_once):
+            part = places[low:low + at_once]
+            x = np.full((window, len(part)), PADDING)
+            for i, (k, start) in enumerate(part):
+                shown = sequences[k][start:start + window]
+                x[:len(shown), i] = shown
+            emitted = self.emissions(x)
+            for i, (k, start) in enumerate(part):
+                skip = window // 4 if start else 0
+                scores[k][start + skip:start + window] = emitted[skip:len(scores[k]) - start, i]
+        tags: list[np.ndarray] = [np.empty(0, np.int64)] * len(sequences)
+        order = sorted((k for k in range(len(sequences)) if len(sequences[k])), key=lambda k: -len(sequences[k]))
+        while order:
+            longest = len(sequences[order[0]])
+            group, order = order[:max(1, at_once * window // longest)], order[max(1, at_once * window // longest):]
+            padded = np.full((longest, len(group), len(self.p["bias"])), -1e6, self.p["bias"].dtype)
+            padded[:, :, 0] = 0
+            for i, k in enumerate(group):
+                padded[:len(scores[k]), i] = scores[k]
+            for k, best in zip(group, self.best_tags(padded).T):
+                tags[k] = best[:len(scores[k])]
+        return tags
+
     def gradients(self, x: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log-likelihood of the tags and its gradients."""
         length, count = x.shape

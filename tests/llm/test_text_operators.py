@@ -145,7 +145,8 @@ def test_tagger_gradients_are_right():
         assert abs((losses[0] - losses[1]) / 2e-5 - grad[name][at]) < 1e-6
 
 
-def test_tagger_adds_spellings_that_the_rules_miss():
+@pytest.fixture(scope="module")
+def tagger():
     draw = random.Random(1)
 
     def filler():
@@ -153,12 +154,27 @@ def test_tagger_adds_spellings_that_the_rules_miss():
 
     texts = [f"{filler()} {value} {filler()}" for k in range(150) for value in (
         f"ann{k}.lee@mail{k % 9}.example.com", f"+1 ({200 + k}) 555-{1000 + 7 * k}", f"10.{k}.3.{k + 9}", f"version 2.{k}")]
-    tagger = personal_data.learn(texts)
+    return personal_data.learn(texts)
+
+
+def test_tagger_adds_spellings_that_the_rules_miss(tagger):
     spans = personal_data.find_all(["the call (319) 555-5132 on monday", "reply to me", ""], tagger)
     assert [s[:3] for s in spans[0]] == [("phone", 9, 23)] and spans[1:] == [[], []]
     assert personal_data.masked("to a@b.cd now", [("email", 3, 9, True)]) == "to <email> now"
 
 
+def test_disguised_addresses_are_found_whole_at_every_position(tagger):
+    long = "alexandra.montgomery (at) research (dot) university (dot) example"
+    longer = "ann.lee (at) " + " (dot) ".join(["department"] * 12) + " (dot) example"
+    for value in (long, longer):
+        for shift in range(64):
+            text = ("reply to me on monday " * 4)[:shift].rstrip() + " " + value + " on monday"
+            start = text.index(value)
+            found = personal_data.find_all([text], tagger)[0]
+            assert found == [("email", start, start + len(value), False)], (text, found)
+    assert personal_data.find_all(["we met at noon. the call is at home on monday"], tagger) == [[]]
+
+
 def test_disguised_insults_are_restored_and_scored(spark):
     draw = random.Random(3)
     rows = []
