@@ -64,7 +64,8 @@ _FORMS = {
 }
 
 # Other spellings of "@" and "." in addresses.
-_SPELLINGS = ((" (at) ", " (dot) "), ("[at]", "."), (" [at] ", "[dot]")))
+_SPELLINGS = ((" (at) ", " (dot) "), ("[at]", "."), (" [at] ", "[dot]"), (" (AT) ", " (DOT) "), (" at ", " dot "),
+              (" {at} ", " {dot} "), (" AT ", " DOT "), (" at ", "."))
 
 
 def valid_card(digits: str) -> bool:

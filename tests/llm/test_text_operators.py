@@ -166,7 +166,7 @@ def test_tagger_adds_spellings_that_the_rules_miss(tagger):
 def test_disguised_addresses_are_found_whole_at_every_position(tagger):
     long = "alexandra.montgomery (at) research (dot) university (dot) example"
     longer = "ann.lee (at) " + " (dot) ".join(["department"] * 12) + " (dot) example"
-    for value in (long, longer):
+    for value in (long, longer, "ann (AT) mail (DOT) example", "ann at mail dot example", "ann {at} mail {dot} example"):
         for shift in range(64):
             text = ("reply to me on monday " * 4)[:shift].rstrip() + " " + value + " on monday"
             start = text.index(value)
