@@ -42,10 +42,11 @@ STANDS_FOR = {
 LEARNING_ROWS = 12_000    # about as many labelled rows are used for learning, at most
 THRESHOLD = 0.3
 CACHED_WORDS = 150_000
-LONGEST_DISGUISE = 40     # longer tokens with signs in them are addresses or keys, not words
+LONGEST_CACHED = 40       # longer tokens hardly ever come again
 _PARTS = (5, 6)           # lengths of the word parts that can mark toxic text, ends included
 _EDGES = "\"'.,;:!?()[]{}<>«»“”‘’¿¡…*#$%&|-_~=/\\"
 _REPEATED = re.compile(r"(.)\1\1")
+_DOUBLED = re.compile(r"(.)\1")
 _TWICE = re.compile(r"(.)\1+")
 
 
@@ -62,35 +63,41 @@ class ToxicModel:
         """The likeliest plain spelling of a disguised token.
 
         A state is the last two letters; a character either emits a letter it can
-        stand for, repeats the last letter, or is dropped if it is no letter.
+        stand for, repeats the last letter, or is dropped if it is no letter.  A path
+        keeps its last letter and the path before it, so the work is linear in the length.
         """
-        paths = {"^^": (0.0, "")}
+        paths: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
         triples, unseen = self.triples, self.unseen
         for char in token:
             letters = char if char.isalpha() else STANDS_FOR.get(char, "")
             cost = 0.0 if char.isalpha() else -0.3
             dropped = -6.0 if char in STANDS_FOR else -1.0
-            step: dict[str, tuple[float, str]] = {}
-            for state, (score, text) in paths.items():
-                moves = [(score + cost + triples.get(state + c, unseen), state[1] + c, text + c) for c in letters]
+            step: dict[str, tuple[float, tuple | None]] = {}
+            for state, (score, path) in paths.items():
+                moves = [(score + cost + triples.get(state + c, unseen), state[1] + c, (path, c)) for c in letters]
                 if not char.isalpha():
-                    moves.append((score + dropped, state, text))
+                    moves.append((score + dropped, state, path))
                 if state[1] in letters:
-                    moves.append((score - 1.5, state, text))
-                for total, after, spelled in moves:
+                    moves.append((score - 1.5, state, path))
+                for total, after, longer in moves:
                     if after not in step or total > step[after][0]:
-                        step[after] = (total, spelled)
-            paths = dict(sorted(step.items(), key=lambda p: -p[1][0])[:24])
-        return max(((s + triples.get(state + "$", unseen), t) for state, (s, t) in paths.items()))[1]
+                        step[after] = (total, longer)
+            paths = step if len(step) <= 24 else dict(sorted(step.items(), key=lambda p: -p[1][0])[:24])
+        path = max(paths.items(), key=lambda p: p[1][0] + triples.get(p[0] + "$", unseen))[1][1]
+        spelled = []
+        while path:
+            path, letter = path
+            spelled.append(letter)
+        return "".join(reversed(spelled))
 
     def word_mark(self, token: str) -> float:
         """The strongest mark of a token, restored first if it looks disguised."""
         word = token.strip(_EDGES)
         marks = [self.plain_mark(word)]
-        if len(token) <= LONGEST_DISGUISE and any(c.isalpha() for c in token):
-            if not word.isalpha() or _REPEATED.search(word):
-                marks.append(self.plain_mark(self.restore(word)))
-                marks.append(self.plain_mark(_TWICE.sub(r"\1", self.restore(word))))
+        if any(c.isalpha() for c in token):
+            if not word.isalpha() or _REPEATED.search(word) or not marks[0] and _DOUBLED.search(word):
+                restored = self.restore(word)
+                marks += [self.plain_mark(restored), self.plain_mark(_TWICE.sub(r"\1", restored))]
             if token[0] in STANDS_FOR or token[-1] in STANDS_FOR and not _REPEATED.search(token):
                 marks.append(self.plain_mark(self.restore(token)))
         return max(marks)
@@ -122,7 +129,7 @@ class _Marks(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         mark = self.model.word_mark(token)
-        if len(token) <= LONGEST_DISGUISE:
+        if len(token) <= LONGEST_CACHED:
             self[token] = mark
         return mark
 

@@ -184,10 +184,11 @@ def test_disguised_insults_are_restored_and_scored(spark):
             words.insert(draw.randrange(30), draw.choice(("moron", "stupid")))
         rows.append((" ".join(words), int(k % 5 == 0)))
     model = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
-    texts = ["you m0r0n there", "you s t u p i d one", "you stuuuupid one", "you are kind", None, ""]
+    texts = ["you m0r0n there", "you s t u p i d one", "you stuuuupid one", "you morron", "you stuupid one",
+             " ".join("youaream0r0nandnobodyherewantstoreadwhatyouwrite"), "you are kind", None, ""]
     scores = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
               .select(toxicity.score_column(spark, "text", model)).collect()]
-    assert min(scores[:3]) > 0.5 and max(scores[3:]) < toxicity.THRESHOLD
+    assert min(scores[:6]) > 0.5 and max(scores[6:]) < toxicity.THRESHOLD
 
 
 def test_mix_reaches_its_targets(spark):
