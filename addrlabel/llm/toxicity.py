@@ -6,9 +6,9 @@ output of a noisy channel: every character may stand for a few letters or for
 nothing, and the Viterbi algorithm finds the spelling that a character language
 model finds most likely.  The restored words are then scored.
 
-Everything is learned from the labelled rows that the caller allows:
+The character model counts the letter triples of all texts, labelled or not.  The
+rest is learned from the labelled rows that the caller allows:
 
-* the character model counts letter triples of all words;
 * a word or part of a word marks toxic text if it occurs much more often there
   than chance explains.  Occurrences after the same word count once, so copies
   of one document weigh no more than the document itself;
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -52,7 +53,7 @@ _TWICE = re.compile(r"(.)\1+")
 
 @dataclass
 class ToxicModel:
-    """Letter triples, marks and regression weights; its size is bounded by the learning sample."""
+    """Letter triples, marks and regression weights; the triples grow with the alphabets of the texts, the marks with the sample."""
 
     triples: dict[str, float] = field(default_factory=dict)
     unseen: float = -8.0
@@ -175,8 +176,27 @@ def _fit_regression(rows: np.ndarray, labels: np.ndarray) -> tuple[float, float,
     return tuple(map(float, w))
 
 
-def learn(labelled: DataFrame) -> ToxicModel:
-    """A model from (text, toxic), which should hold a bounded number of rows."""
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words: Counter[str] = Counter()
+        for text in batch.column(0):
+            words.update((text.as_py() or "").lower().split())
+        triples: Counter[str] = Counter()
+        for word, n in words.items():
+            if plain := word.strip(_EDGES + "0123456789"):
+                padded = f"^^{plain}$"
+                for i in range(len(padded) - 2):
+                    triples[padded[i:i + 3]] += n
+        yield pa.RecordBatch.from_arrays([pa.array(triples.keys(), pa.string()), pa.array(triples.values(), pa.int64())],
+                                         ["triple", "n"])
+
+
+def learn(labelled: DataFrame, texts: DataFrame | None = None) -> ToxicModel:
+    """A model from (text, toxic), which should hold a bounded number of rows.
+
+    ``texts`` has the texts for the character model, any number of them; without it,
+    those of ``labelled`` are used.
+    """
     spark = labelled.sparkSession
     known = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
     sample = materialize(known.select("text", F.col("toxic").cast("int").alias("toxic")))
@@ -194,10 +214,10 @@ def learn(labelled: DataFrame) -> ToxicModel:
     share = totals[0] / totals[1]
     padded = F.concat(F.lit("^"), F.col("word"), F.lit("$"))
 
-    def parts(size: int, text: Column = padded) -> Column:
-        last = F.length(text) - size + 1
+    def parts(size: int) -> Column:
+        last = F.length(padded) - size + 1
         return F.when(last >= 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
-                                             lambda i: F.substring(text, i, F.lit(size)))).otherwise(F.array())
+                                             lambda i: F.substring(padded, i, F.lit(size)))).otherwise(F.array())
 
     marks = (words.where(F.length("word") >= 3)
              .select("toxic", "total", F.explode(F.array_distinct(F.concat(F.array(padded), *map(parts, _PARTS))))
@@ -208,10 +228,8 @@ def learn(labelled: DataFrame) -> ToxicModel:
     odds = math.log((1 - share) / share)
     strength = F.log((F.col("toxic") + 0.5) / (F.col("total") - F.col("toxic") + 0.5)) + odds
     chosen = marks.where((F.col("toxic") >= least) & (strength >= 3.5)).select("part", strength.alias("mark"))
-    lead = F.concat(F.lit("^^"), F.lower("word"), F.lit("$"))
-    triples = (words.select("total", F.explode(parts(3, lead)).alias("triple"))
-               .groupBy("triple").agg(F.sum("total").alias("n")))
-    triples = triples.withColumn("pair", F.substring("triple", 1, 2))
+    triples = ((sample if texts is None else texts).select("text").mapInArrow(_count_triples, "triple string, n long")
+               .groupBy("triple").agg(F.sum("n").alias("n")))
     counts = {r["triple"]: r["n"] for r in triples.where("n >= 2").collect()}
     pairs_seen: dict[str, int] = {}
     for triple, n in counts.items():
@@ -241,7 +259,8 @@ def learn_from_tables(spark: SparkSession, data_dir: str, max_rows: int = LEARNI
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~is_held_out()).distinct()
     share = min(1.0, max_rows / max(labels.count(), 1))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    return learn(read_table(spark, data_dir, "documents").select("doc_id", "text").join(drawn, "doc_id"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return learn(docs.join(drawn, "doc_id"), docs)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,6 +191,14 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert min(scores[:6]) > 0.5 and max(scores[6:]) < toxicity.THRESHOLD
 
 
+def test_letters_are_learned_from_texts_without_labels_too(spark, tmp_path):
+    docs = [(i, "you moron" if i % 2 else "you are kind", "a") for i in range(40)] + [(99, "zqxj zqxj", "a")]
+    _docs(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    assert "zqx" in toxicity.learn_from_tables(spark, str(tmp_path)).triples
+
+
 def test_mix_reaches_its_targets(spark):
     draw = random.Random(5)
     rows = [(i, " ".join(["word"] * draw.randrange(0, 60)), draw.choice(("a", "a", "a", "a", "b", None))) for i in range(900)]
