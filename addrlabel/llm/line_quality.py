@@ -1,8 +1,9 @@
 """Quality rules: per-document measures and the frequency of lines across a host's documents.
 
-Lines are normalised and hashed; a line that stands in more than
-``max_documents`` different documents of one host is boilerplate there and is
-taken out.  A document that keeps less than ``min_left`` of its words without
+Lines are normalised and hashed; a line that stands in more than a share
+``max_share`` of a host's different documents, and in more than ``max_documents``
+of them, is boilerplate there and is taken out.  Small and large hosts are thus
+judged alike.  A document that keeps less than ``min_left`` of its words without
 those lines is depleted and rejected.  Documents with the same lines count once,
 so copying a good page does not turn its lines into boilerplate.
 
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from addrlabel.llm.textio import each_bytes, mix, read_table, window_hashes, word_hashes
 from addrlabel.session import materialize
 
-MAX_DOCUMENTS = 100
+MAX_SHARE = 0.05
+MAX_DOCUMENTS = 5         # so many documents may share a line on any host, however small
 MIN_LEFT = 0.5
 SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -80,15 +82,19 @@ def measure_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS,
-                    min_left: float = MIN_LEFT) -> DataFrame:
+                    min_left: float = MIN_LEFT, max_share: float = MAX_SHARE) -> DataFrame:
     """Measures and verdict of each row of ``docs`` (doc_id, text and the host column)."""
     measured = materialize(docs.select("doc_id", F.col(host).alias("host"), F.arrow_udf(measure_batches, MEASURES)("text").alias("m"))
                            .select("doc_id", "host", "m.*", F.monotonically_increasing_id().alias("row")))
     lines = measured.select("row", "host", "lines_key", F.inline("lines"))
     # Rows with the same set of lines count as one document of the host.
-    frequent = (lines.groupBy("host", "hash", "lines_key").agg(F.lit(1).alias("one"))
+    hosts = (measured.where(F.size("lines") > 0).select("host", "lines_key").distinct()
+             .groupBy("host").agg(F.count("*").alias("all_documents")))
+    repeated = (lines.groupBy("host", "hash", "lines_key").agg(F.lit(1).alias("one"))
                 .groupBy("host", "hash").agg(F.count("*").alias("documents"))
                 .where(F.col("documents") > max_documents))
+    frequent = (repeated.alias("r").join(hosts.alias("h"), F.col("r.host").eqNullSafe(F.col("h.host")))
+                .where(F.col("documents") > max_share * F.col("all_documents")).select("r.host", "hash"))
     removed = (lines.alias("l").join(frequent.alias("f"), F.col("l.host").eqNullSafe(F.col("f.host"))
                                      & (F.col("l.hash") == F.col("f.hash")))
                .groupBy("row").agg(F.sum("words").alias("removed"), F.count("*").alias("removed_lines")))

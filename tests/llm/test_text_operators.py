@@ -234,6 +234,16 @@ def test_frequent_lines_deplete_documents(spark):
     assert all(got[i]["kept"] == (not got[i]["base_failed"]) for i in range(12))
 
 
+def test_lines_are_judged_by_their_share_of_a_host(spark):
+    def name(i):
+        return "".join("abcdefghij"[int(c)] for c in str(i))
+
+    docs = [(i, f"own {name(i)}" + "\nhome shop cart" * (i % 4 == 0), "small") for i in range(40)]
+    docs += [(i, f"own {name(i)}" + "\nsee you soon" * (i % 25 == 0), "large") for i in range(1000, 4000)]
+    got = line_quality.judge_documents(_docs(spark, docs)).where("removed_lines > 0").collect()
+    assert {r["doc_id"] for r in got} == set(range(0, 40, 4))
+
+
 def test_repeated_words_equal_plain_count():
     draw = random.Random(8)
     for _ in range(300):
