@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrlabel.llm import byte_bpe, mixing, ngram_join, personal_data, toxicity
-from addrlabel.llm.textio import read_table
+from addrlabel.llm.textio import free_name, read_table
 from addrlabel.session import new_table_path
 
 
@@ -26,13 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id from each group of near copies; documents without an id all stay."""
-    groups = ngram_join.similar_documents(docs)
-    surplus = groups.where("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
-    repeated = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    """The document of smallest id from each group of near copies; documents without an id all stay.
+
+    Rows are told apart by id and text, so different texts under one id are separate documents.
+    """
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = ngram_join.similar_documents(keyed.select(F.col(key).alias("doc_id"), "text")).toDF(key, "size", "component")
+    first = (groups.join(keyed.select(key, "doc_id"), key).groupBy("component")
+             .agg(F.min(F.struct("doc_id", key)).alias("first")).select(F.col(f"first.{key}").alias(key)))
+    surplus = groups.join(first, key, "left_anti").where(F.col(key).isNotNull()).select(key).distinct()
+    kept = keyed.join(surplus, key, "left_anti")
+    repeated = kept.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+    return kept.join(repeated, key, "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from addrlabel.llm import (byte_bpe, line_quality, mixing, ngram_join, personal_data, sequence_tagger, toxicity)
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -96,6 +97,13 @@ def test_a_large_group_of_edited_copies_is_found_whole(spark):
     assert {r["component_id"] for r in ngram_join.similar_documents(_docs(spark, docs)).collect()} == {0}
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    docs = [(1, "the first text", "a"), (1, "quite another one", "a"), (1, "the first text", "a"), (0, "the first text", "a"),
+            (None, "the first text", "a"), (2, None, "a")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, _docs(spark, docs), "").collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {docs[k][:2] for k in (1, 3, 4, 5)} and len(kept) == 4
+
+
 def test_empty_tables_give_empty_results(spark):
     none = _docs(spark, [])
     assert ngram_join.similar_documents(none).count() == 0
