@@ -10,6 +10,9 @@ words are left out, so that they get split.  The model learns from all URLs: tho
 as examples to block, the others as examples to allow.  It thereby also learns
 words that often stand beside the listed ones.
 
+Word counts and weights are tables of any size.  They are joined to the words of the
+distinct hosts and paths, and to the parts that a name could be cut into.
+
 A null URL, or one without ``://``, has an empty host and path and is allowed.
 """
 
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from addrlabel.llm.textio import read_table
+from addrlabel.session import stored
 
 # (rule, verdict): a host with its subdomains, then the start of a path.
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
@@ -39,7 +43,6 @@ warez crack keygen torrent phishing scam malware loan loans payday replica""".sp
 # Ordinary words that unwanted hosts join with the above; they only help to split names.
 COMPANIONS = "cheap free win best online buy shop my the click link hot live top get now play money cash deal x".split()
 
-MAX_WORDS = 50_000        # vocabulary of the word model: the most frequent words
 LONGEST_WORD = 24
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -65,51 +68,23 @@ def matching_rule(host: str, path: str, rules: tuple = RULES) -> Column:
     return found
 
 
-class WordModel:
-    """Unigram frequencies for splitting names, and naive Bayes weights for their words."""
-
-    def __init__(self, counts: dict[str, int]):
-        self.total = sum(counts.values()) + 1
-        self.costs = {w: math.log(self.total / n) for w, n in counts.items()}
-        self.weights: dict[str, float] = {}
-        self.prior = self.unseen = 0.0
-
-    def split(self, name: str) -> list[str]:
-        """The likeliest words of a name without separators (Viterbi)."""
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            options = []
-            for start in range(max(0, end - LONGEST_WORD), end):
-                cost = self.costs.get(name[start:end])
-                if cost is None:  # an unknown word is the less likely the longer it is
-                    cost = math.log(self.total) + 2.3 * (end - start)
-                options.append((best[start][0] + cost, start))
-            best.append(min(options))
-        words, end = [], len(name)
-        while end:
-            start = best[end][1]
-            words.append(name[start:end])
-            end = start
-        return words[::-1]
-
-    def host_words(self, host: str) -> list[str]:
-        return [w for part in _LETTERS.findall(host) for w in self.split(part)]
-
-    def words(self, host: str, path: str) -> list[str]:
-        return self.host_words(host) + ["/" + w for w in _LETTERS.findall(path.lower())]
-
-    def fit(self, rows: list[tuple[str, bool, int]], urls: tuple[int, int]) -> None:
-        """Weights from (word, is unwanted, count); ``urls`` counts allowed and unwanted examples."""
-        seen: dict[str, list[float]] = {w: [0.0, 1.0] for w in UNWANTED}
-        for word, unwanted, n in rows:
-            seen.setdefault(word, [0.0, 0.0])[unwanted] += n
-        sums = [sum(c[k] for c in seen.values()) + 0.5 * len(seen) for k in (0, 1)]
-        self.weights = {w: math.log((c[1] + 0.5) / sums[1] * sums[0] / (c[0] + 0.5)) for w, c in seen.items()}
-        self.prior = math.log((urls[1] + 1) / (urls[0] + 1))
-
-    def log_odds(self, words: list[str]) -> float:
-        """Log odds that a URL with these words is to be blocked; unknown words say nothing."""
-        return self.prior + sum(self.weights.get(w, 0.0) for w in words)
+def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The likeliest words of a name without separators (Viterbi), by the counts of its parts."""
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        options = []
+        for start in range(max(0, end - LONGEST_WORD), end):
+            n = counts.get(name[start:end])
+            # An unknown word is the less likely the longer it is.
+            cost = math.log(total / n) if n else math.log(total) + 2.3 * (end - start)
+            options.append((best[start][0] + cost, start))
+        best.append(min(options))
+    words, end = [], len(name)
+    while end:
+        start = best[end][1]
+        words.append(name[start:end])
+        end = start
+    return words[::-1]
 
 
 def is_joined(word: str) -> bool:
@@ -126,51 +101,99 @@ def is_joined(word: str) -> bool:
     return len(word) in ends
 
 
-def learn(urls: DataFrame) -> WordModel:
-    """A model from (host, path): word counts are summed up in Spark, and only they reach the driver."""
-    spark = urls.sparkSession
+def _lists(function, text: str) -> Column:
+    """An array of strings for each text."""
+    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([function(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(each, "array<string>")(text)
+
+
+def name_parts(name: str) -> list[str]:
+    """All different parts of a name that could be words."""
+    return list({name[i:k] for i in range(len(name)) for k in range(i + 1, min(i + LONGEST_WORD, len(name)) + 1)})
+
+
+def count_words(urls: DataFrame) -> DataFrame:
+    """(word, n) for all words that hosts and paths keep apart, and the listed ones."""
     parts = F.array_remove(F.split(F.lower(F.concat_ws("/", "host", "path")), r"[^\p{L}]+"), "")
-    common = (urls.select(F.explode(parts).alias("word")).where(F.length("word") <= LONGEST_WORD)
-              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_WORDS))
-    counts = {r["word"]: r["count"] for r in common.collect() if not is_joined(r["word"])}
-    for word in (*UNWANTED, *COMPANIONS):
-        counts[word] = counts.get(word, 0) + 10
-    model = WordModel(counts)
-    shared, unwanted = spark.sparkContext.broadcast(model), frozenset(UNWANTED)
-
-    def label(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        rows = []
-        for host, path in zip(hosts.to_pylist(), paths.to_pylist()):
-            words = shared.value.words(host, path)
-            rows.append({"unwanted": any(w in unwanted for w in words), "words": words})
-        return pa.array(rows, pa.struct([("unwanted", pa.bool_()), ("words", pa.list_(pa.string()))]))
-
-    examples = urls.select(F.arrow_udf(label, "unwanted boolean, words array<string>")("host", "path").alias("e"))
-    sides = {r["unwanted"]: r["count"] for r in examples.groupBy("e.unwanted").count().collect()}
-    words = (examples.select("e.unwanted", F.explode("e.words").alias("word")).groupBy("word", "unwanted").count()
-             .orderBy(F.desc("count"), "word").limit(MAX_WORDS).select("word", "unwanted", "count"))
-    model.fit([tuple(r) for r in words.collect()], (sides.get(False, 0), sides.get(True, 0)))
-    return model
+    seen = (urls.select(F.explode(parts).alias("word")).where(F.length("word") <= LONGEST_WORD)
+            .groupBy("word").agg(F.count("*").alias("n")))
+
+    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words in batches:
+            yield pa.array([is_joined(w) for w in words.to_pylist()], pa.bool_())
+
+    listed = urls.sparkSession.createDataFrame([(w, 10) for w in (*UNWANTED, *COMPANIONS)], "word string, n long")
+    return (seen.where(~F.arrow_udf(joined, "boolean")("word")).unionByName(listed)
+            .groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``hosts`` with the ``words`` of each distinct host."""
+    total = (counts.agg(F.sum("n")).first()[0] or 0) + 1
+    placed = hosts.select("host", F.posexplode(_lists(_LETTERS.findall, "host")).alias("at", "name"))
+    names = placed.select("name").distinct()
+    known = (names.select("name", F.explode(_lists(name_parts, "name")).alias("word")).join(counts, "word")
+             .groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("known")))
+
+    def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, parts in batches:
+            yield pa.array([split_name(t, {p["word"]: p["n"] for p in k or ()}, total)
+                            for t, k in zip(texts.to_pylist(), parts.to_pylist())], pa.list_(pa.string()))
+
+    cut = stored(names.join(known, "name", "left")
+                 .select("name", F.arrow_udf(split, "array<string>")("name", "known").alias("part")), "names")
+    words = (placed.join(cut, "name").groupBy("host")
+             .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "part"))), lambda s: s["part"]))
+                  .alias("words")))
+    return hosts.join(words, "host", "left").withColumn("words", F.coalesce("words", F.array().cast("array<string>")))
+
+
+def word_weights(sides: DataFrame) -> DataFrame:
+    """Naive Bayes weights (word, weight) from tables of ``words`` with counts of ``allowed`` and ``unwanted`` URLs."""
+    listed = sides.sparkSession.createDataFrame([(w, 0, 1) for w in UNWANTED], "word string, allowed long, unwanted long")
+    seen = stored(sides.select(F.explode("words").alias("word"), "allowed", "unwanted").unionByName(listed)
+                  .groupBy("word").agg(F.sum("allowed").alias("allowed"), F.sum("unwanted").alias("unwanted")), "word_sides")
+    words, allowed, unwanted = seen.agg(F.count("*"), F.sum("allowed"), F.sum("unwanted")).first()
+    ratio = (allowed + 0.5 * words) / (unwanted + 0.5 * words)
+    weight = F.log((F.col("unwanted") + 0.5) / (F.col("allowed") + 0.5) * ratio)
+    # Decimals add up to the same sum in any order.
+    return seen.select("word", weight.cast("decimal(18,12)").alias("weight"))
+
+
+def weighed(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    """(key, words, odds): the words of each distinct host or path and the sum of their weights."""
+    odds = (texts.select(key, F.explode("words").alias("word")).join(weights, "word")
+            .groupBy(key).agg(F.sum("weight").alias("odds")))
+    return texts.select(key, "words").join(odds, key, "left").withColumn("odds", F.coalesce("odds", F.lit(0)).cast("double"))
 
 
 def judge_urls(pages: DataFrame) -> DataFrame:
     """``page_id``, host, path, the rule that fits and the verdict for (page_id, url)."""
-    urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    shared = pages.sparkSession.sparkContext.broadcast(learn(urls))
-
-    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        model = shared.value
-        for hosts, paths in batches:
-            words = [model.words(h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
-            yield pa.StructArray.from_arrays(
-                [pa.array(words, pa.list_(pa.string())), pa.array([model.log_odds(w) for w in words], pa.float64())],
-                ["words", "log_odds"])
-
-    judged = urls.select("*", matching_rule("host", "path").alias("fixed"),
-                         F.arrow_udf(judge, "words array<string>, log_odds double")("host", "path").alias("learned"))
-    verdict = F.when(F.col("learned.log_odds") > 0, "block").otherwise("allow")
+    urls = stored(pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path")), "urls")
+    counts = stored(count_words(urls), "word_counts")
+    is_unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED)))
+    hosts = stored(split_hosts(urls.groupBy("host").agg(F.count("*").alias("n")), counts)
+                   .select("host", "words", F.when(is_unwanted, 0).otherwise(F.col("n")).alias("allowed"),
+                           F.when(is_unwanted, F.col("n")).otherwise(0).alias("unwanted")), "hosts")
+    by_path = (urls.join(hosts.select("host", (F.col("unwanted") > 0).cast("long").alias("bad")), "host")
+               .groupBy("path").agg(F.sum(1 - F.col("bad")).alias("allowed"), F.sum("bad").alias("unwanted")))
+    paths = stored(by_path.select("path", _lists(lambda p: ["/" + w for w in _LETTERS.findall(p.lower())], "path")
+                                  .alias("words"), "allowed", "unwanted"), "paths")
+    weights = stored(word_weights(hosts.drop("host").unionByName(paths.drop("path"))), "word_weights")
+    allowed, unwanted = hosts.agg(F.sum("allowed"), F.sum("unwanted")).first()
+    prior = math.log(((unwanted or 0) + 1) / ((allowed or 0) + 1))
+    of_host = stored(weighed(hosts, "host", weights), "host_odds").toDF("host", "host_words", "host_odds")
+    of_path = stored(weighed(paths, "path", weights), "path_odds").toDF("path", "path_words", "path_odds")
+    judged = (urls.join(of_host, "host").join(of_path, "path")
+              .withColumn("fixed", matching_rule("host", "path"))
+              .withColumn("log_odds", F.lit(prior) + F.col("host_odds") + F.col("path_odds")))
+    verdict = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("fixed.rule").alias("rule"),
-                         F.coalesce("fixed.verdict", verdict).alias("verdict"), "learned.words", "learned.log_odds")
+                         F.coalesce("fixed.verdict", verdict).alias("verdict"),
+                         F.concat("host_words", "path_words").alias("words"), "log_odds")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,16 @@ def test_names_are_split_and_judged(spark):
     assert all(got[i]["verdict"] == "allow" for i in range(200))
 
 
+def test_rare_words_split_names_in_a_large_vocabulary(spark):
+    def name(i):
+        return "".join("abcdefghij"[int(c)] for c in f"{i:05}")
+
+    urls = [(i, "http://x.example.net/" + "/".join(name(100 * i + k) for k in range(100))) for i in range(600)]
+    urls += [(900, "http://red.example.net"), (901, "http://zebra.example.net"), (902, "http://redzebracasino.example.net")]
+    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string")).where("page_id = 902").first()
+    assert got["words"][:3] == ["red", "zebra", "casino"]
+
+
 def test_chats_are_read_back_exactly(spark):
     texts = ["\\### Assistant: </turn> ok", "\\", "", None, "<|image:1|> \\\\###", "### User: x </turn>\n"]
     for role in ("assistant", "a: b\\", None):
