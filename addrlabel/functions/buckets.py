@@ -95,10 +95,6 @@ class Splits:
             cache[key] = spark.createDataFrame(rows, "g int, lo string, hi string, b int")
         return cache[key]
 
-    @cached_property
-    def _points_array(self) -> Column:
-        return F.array(*[F.lit(p) for p in self.points])
-
     @cached_property
     def _lows_array(self) -> Column:
         return F.array(*[F.lit(x) for x in self.lows()])
@@ -138,24 +134,26 @@ def splits_from_table(df: DataFrame, col: str = "split_point") -> Splits:
 
 
 def refine_splits(base: Splits, addrs: DataFrame, col: str, per_bucket: int = 64,
-                  max_added: int = 4096, seed: int = 17) -> Splits:
-    """``base`` plus split points sampled from ``col`` so buckets stay small.
+                  max_added: int = 4096, seed: int = 17, raw: bool = False) -> Splits:
+    """``base`` plus split points sampled from ``col``, so that the buckets follow the data.
 
     Split points never change a result, only how work spreads over tasks.  A
     fixed split list does not follow where the data clusters, and one bucket
     can end up holding most rows.  This adds about one point per ``per_bucket``
-    rows (at most ``max_added``) at quantiles of a bounded random sample of the
-    column: the row count is taken first and the sample is capped before it is
-    collected.
+    rows at quantiles of a bounded random sample of the column.  There are at most
+    ``max_added``, which is enough tasks for any cluster; beyond that, buckets
+    grow with the data and are sorted, never compared pair by pair.  ``raw`` text is parsed after it
+    is sampled.
     """
     n = addrs.count()
     wanted = min(max_added, n // per_bucket)
     if wanted <= 0:
         return base
     size = wanted * 8
-    sample = (addrs.select(col).where(F.col(col).isNotNull())
-              .sample(False, min(1.0, size / n), seed).limit(2 * size).collect())
-    values = sorted(r[0] for r in sample)
+    sample = addrs.select(col).where(F.col(col).isNotNull()).sample(False, min(1.0, size / n), seed).limit(2 * size)
+    if raw:
+        sample = A.with_address(sample.distinct(), col, "__status", "__norm").select("__norm").where("__norm is not null")
+    values = sorted({r[0] for r in sample.collect()})
     step = max(1, len(values) // wanted)
     points = set(base.points) | set(values[step::step])
     if len(points) > MAX_SPLIT_POINTS:

@@ -9,14 +9,16 @@ splits the hot partition of the event side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from addrlabel.functions import address as A
 from addrlabel.functions.buckets import Splits
+from addrlabel.operators import history as H
 from addrlabel.operators import segments as S
 from addrlabel.operators.rangejoin import best_by_priority, range_join
+from addrlabel.operators.sweep import EVER
 from addrlabel.operators.validation import require_valid, usable_ranges
 from addrlabel.session import stored
 from addrlabel.sources.tables import DEFAULT_RANGE_COLS, RangeCols
@@ -73,7 +75,8 @@ def label_ips(events: DataFrame, ranges: DataFrame, splits: Splits, ip_col: str
     reps = reps.select(*[F.col(f"__ev.{c}").alias(c) if c != ip_col else F.col("__norm").alias(c)
                          for c in payload])
     if method == "segments":
-        out = label_addresses(reps, ip_col, segment_pieces(ranges, splits, cols), splits, label=label)
+        labels = label_addresses(reps.select(ip_col), ip_col, segment_pieces(ranges, splits, cols), splits, label=label)
+        out = reps.join(labels, ip_col, how)
     elif method == "join":
         usable = usable_ranges(ranges, cols)
         pairs = range_join(reps.select(ip_col), usable, splits, addr=ip_col)
@@ -103,9 +106,23 @@ def label_events(events: DataFrame, ranges: DataFrame | None, splits: Splits,
     _check_label_column(events, label)
     if pieces is None:
         pieces = segment_pieces(ranges, splits, cols)
-    texts = events.select(F.col(ip_col).alias("__text")).where(F.col("__text").isNotNull()).distinct()
-    parsed = A.with_address(texts, "__text", "__status", "__norm")
+    parsed = address_texts(events, ip_col)
     labels = stored(label_addresses(parsed, "__norm", pieces, splits, label="__company"), "address_labels")
+    return with_text_labels(events, ip_col, labels, F.col("__company"), label, status_col)
+
+
+def address_texts(events: DataFrame, ip_col: str) -> DataFrame:
+    """Each distinct address text once: ``__text``, its status and its normal form."""
+    texts = events.select(F.col(ip_col).alias("__text")).where(F.col("__text").isNotNull()).distinct()
+    return A.with_address(texts, "__text", "__status", "__norm")
+
+
+def with_text_labels(events: DataFrame, ip_col: str, labels: DataFrame, company: Column, label: str,
+                     status_col: str = "ip_status") -> DataFrame:
+    """Events with what ``labels`` knows about their address text.
+
+    ``labels`` has the columns of ``address_texts`` and whatever ``company`` reads.
+    """
     # Rows without an address get a key no label has, so they spread over
     # partitions instead of piling up under a null key.
     hashable = [F.col(f.name) for f in events.schema.fields
@@ -115,4 +132,21 @@ def label_events(events: DataFrame, ranges: DataFrame | None, splits: Splits,
     return joined.select(
         *[F.coalesce(F.col("__norm"), F.col(c)).alias(c) if c == ip_col else F.col(c)
           for c in events.columns],
-        F.coalesce("__status", F.lit(A.MISSING)).alias(status_col), F.col("__company").alias(label))
+        F.coalesce("__status", F.lit(A.MISSING)).alias(status_col), company.alias(label))
+
+
+def label_events_as_of(events: DataFrame, ranges: DataFrame, changes: DataFrame, splits: Splits,
+                       ip_col: str = "source_ip", time_col: str = "event_time",
+                       status_col: str = "ip_status") -> DataFrame:
+    """Label every event with the company that owned its address at the event's time.
+
+    Each distinct address gets its owners over time, and an event picks the one of its
+    moment.  An event without a time counts as earlier than every change.
+    """
+    _check_label_column(events, "company_id")
+    parsed = address_texts(events, ip_col)
+    valid = parsed.where(F.col("__norm").isNotNull()).select("__norm").distinct()
+    owners = H.owners_over_time(valid, "__norm", H.in_micros(H.range_periods(ranges, changes)), splits)
+    labels = stored(parsed.join(owners, "__norm", "left"), "address_owners")
+    moment = F.coalesce(F.unix_micros(time_col), F.lit(-EVER))
+    return with_text_labels(events, ip_col, labels, H.owner_at("owners", moment), "company_id", status_col)

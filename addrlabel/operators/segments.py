@@ -9,21 +9,18 @@ How it is built, without comparing every range with every other:
 1. Ranges are cut at split points into per-bucket pieces, and pieces with equal
    bounds are reduced to their best claim, so a wide range adds at most one
    piece to each bucket it spans.
-2. Within a bucket the owner can only change at a piece start or just after a
-   piece end.  Each such boundary is labelled with its best covering piece
-   through an equi-join on the bucket.
-3. A window per bucket, in address order, drops boundaries that do not change
-   the owner; each kept boundary starts a segment that ends just before the next
-   one.  These per-bucket segments are the map cut at the split points.
-4. Segments that touch a bucket edge are stitched to their neighbours in the
+2. Each bucket is swept in address order with a heap of the open claims
+   (``operators/sweep.py``).  A bucket may hold any number of pieces: the work is that
+   of sorting them.  The result is the map cut at the split points.
+3. Segments that touch a bucket edge are stitched to their neighbours in the
    next bucket.  Only these edge segments, at most two per bucket, take part.
 
 Every step also accepts ``keys``: extra grouping columns (for example a map
 version) under which independent maps are built side by side in one plan.
 
-Lookups do the reverse: addresses and per-bucket segments are sorted together
-per bucket, and each address takes the last segment starting at or before it
-(an as-of join), so no address is compared with more than one segment.
+Lookups sort addresses and per-bucket segments together, and each address takes the
+last segment starting at or before it (an as-of join), so no address is compared with
+more than one segment.
 """
 
 from __future__ import annotations
@@ -34,6 +31,7 @@ from pyspark.sql import functions as F
 from addrlabel.functions import address as A
 from addrlabel.functions.buckets import Splits
 from addrlabel.operators.rangejoin import owner_rank, split_ranges
+from addrlabel.operators.sweep import owned_pieces
 from addrlabel.session import materialize
 
 SEGMENT_COLUMNS = ["seg_start", "seg_end", "company_id", "company_priority"]
@@ -74,26 +72,10 @@ def bucketed_segments(ranges: DataFrame, splits: Splits, keys: list[str] = ()) -
     keys = list(keys)
     pieces = split_ranges(
         ranges.select(*keys, "company_id", "company_priority", "ip_range_start", "ip_range_end"), splits)
-    pieces = (pieces.groupBy(*keys, "bucket", "piece_start", "piece_end")
-              .agg(F.min(_owner_rank_cols()).alias("rank")))
-    high = splits.high_of(F.col("bucket"))
-    # Candidate boundaries: every piece start, and the address after every piece
-    # end that is not the bucket's last address.
-    after_end = F.when(F.col("piece_end") < high, A.succ(F.col("piece_end")))
-    bounds = (pieces.select(*keys, "bucket", F.explode(F.array(F.col("piece_start"), after_end)).alias("x"))
-              .where(F.col("x").isNotNull()).distinct())
-
-    p = pieces.select(*[F.col(k).alias(f"__p_{k}") for k in keys], F.col("bucket").alias("pb"),
-                      F.col("piece_start").alias("ps"), F.col("piece_end").alias("pe"),
-                      F.col("rank").alias("prank"))
-    cond = (F.col("bucket") == F.col("pb")) & (F.col("ps") <= F.col("x")) & (F.col("x") <= F.col("pe"))
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"__p_{k}"))
-    labelled = (bounds.join(p, cond, "left").groupBy(*keys, "bucket", "x")
-                .agg(F.min("prank").alias("rank")))
-    return boundaries_to_pieces(labelled, splits, keys).select(
-        *keys, "bucket", "piece_start", "piece_end",
-        F.col("rank.id").alias("company_id"), F.col("rank.p").alias("company_priority"))
+    best = (pieces.groupBy(*keys, "bucket", "piece_start", "piece_end").agg(F.min(_owner_rank_cols()).alias("rank"))
+            .select(*keys, "bucket", "piece_start", "piece_end", F.col("rank.id").alias("company_id"),
+                    F.col("rank.p").alias("company_priority")))
+    return owned_pieces(best, [*keys, "bucket"])
 
 
 def stitch(pieces: DataFrame, splits: Splits, owner: list[str], keys: list[str] = (),
@@ -157,20 +139,25 @@ def lookup(df: DataFrame, addr: str, pieces: DataFrame, splits: Splits,
     Adds ``company_id`` (and the owner's priority when ``priority`` names an
     output column), or null where no piece holds the address.  ``carry`` maps
     further piece columns to output names.  All columns of ``df`` pass through
-    and every row is kept once, since pieces do not overlap.  This is a join on
-    the bucket, so the rows of a hot bucket can be split over tasks.  Send
-    distinct addresses, not raw events: a hot address then costs one row.
+    and every row is kept once, since pieces do not overlap.  Pieces and addresses of
+    a bucket are sorted together, and an address takes the last piece that starts at or
+    before it.  Send distinct addresses without their payload: a hot address then costs
+    one row, and little is sorted.
     """
     names = {"company_id": company_id, **({"company_priority": priority} if priority else {}), **(carry or {})}
-    wanted = pieces.select(F.col("bucket").alias("__pb"), F.col("piece_start").alias("__ps"),
-                           F.col("piece_end").alias("__pe"),
-                           *[F.col(c).alias(f"__p{k}") for k, c in enumerate(names)])
-    rows = splits.with_bucket(df, addr, "__bucket")
-    inside = ((F.col("__bucket") == F.col("__pb")) & (F.col("__ps") <= F.col(addr)) & (F.col(addr) <= F.col("__pe")))
-    found = [F.col(f"__p{k}") for k in range(len(names))]
+    starts = pieces.select(F.col("bucket").alias("__bucket"), F.col("piece_start").alias("__x"), F.lit(0).alias("__kind"),
+                           F.struct(F.col("piece_end").alias("end"), *[F.col(c) for c in names]).alias("__piece"))
+    # Rows without an address spread over partitions of their own.
+    nowhere = -1 - F.spark_partition_id()
+    rows = (splits.with_bucket(df, addr, "__bucket").withColumn("__bucket", F.coalesce("__bucket", nowhere))
+            .withColumn("__x", F.col(addr)).withColumn("__kind", F.lit(1)))
+    sweep = Window.partitionBy("__bucket").orderBy("__x", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    last = (rows.unionByName(starts, allowMissingColumns=True)
+            .withColumn("__last", F.last("__piece", ignorenulls=True).over(sweep)).where(F.col("__kind") == 1))
+    inside = F.col("__x") <= F.col("__last.end")
+    found = [F.when(inside, F.col(f"__last.{c}")) for c in names]
     found = [c.cast("bigint") if source in OWNER else c for c, source in zip(found, names)]
-    return rows.join(wanted, inside, "left").select(
-        *[F.col(c) for c in df.columns], *[c.alias(name) for c, name in zip(found, names.values())])
+    return last.select(*[F.col(c) for c in df.columns], *[c.alias(name) for c, name in zip(found, names.values())])
 
 
 def previous_and_next(df: DataFrame, key: str, cols: list[str], splits: Splits) -> DataFrame:

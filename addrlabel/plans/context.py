@@ -49,11 +49,13 @@ class Inputs:
     @property
     def splits(self) -> Splits:
         """Split points for internal bucketing: the table's points plus points
-        sampled from the usable range starts, so that no bucket holds most of
-        the ranges.  Results do not depend on them."""
+        sampled from the usable range starts and the event addresses, so that no
+        bucket holds most of either.  Results do not depend on them."""
         if "splits" not in self._cache:
             starts = usable_ranges(self.ranges, distinct=False).select("ip_range_start")
-            self._cache["splits"] = refine_splits(self.table_splits, starts, "ip_range_start")
+            by_ranges = refine_splits(self.table_splits, starts, "ip_range_start")
+            self._cache["splits"] = refine_splits(by_ranges, self.events, "source_ip", per_bucket=20_000,
+                                                  max_added=2048, raw=True)
         return self._cache["splits"]
 
     def usable(self) -> DataFrame:
