@@ -118,17 +118,18 @@ def address_texts(events: DataFrame, ip_col: str) -> DataFrame:
 
 
 def with_text_labels(events: DataFrame, ip_col: str, labels: DataFrame, company: Column, label: str,
-                     status_col: str = "ip_status") -> DataFrame:
+                     status_col: str = "ip_status", also: tuple[str, ...] = ()) -> DataFrame:
     """Events with what ``labels`` knows about their address text.
 
-    ``labels`` has the columns of ``address_texts`` and whatever ``company`` reads.
+    ``labels`` has the columns of ``address_texts`` and whatever ``company`` reads.  ``also`` names
+    further columns that both sides share.
     """
     # Rows without an address get a key no label has, so they spread over
     # partitions instead of piling up under a null key.
     hashable = [F.col(f.name) for f in events.schema.fields
                 if not isinstance(f.dataType, T.MapType)]
     key = F.coalesce(F.col(ip_col), F.concat(F.lit("\0"), F.xxhash64(*hashable).cast("string")))
-    joined = events.withColumn("__key", key).join(labels.withColumnRenamed("__text", "__key"), "__key", "left")
+    joined = events.withColumn("__key", key).join(labels.withColumnRenamed("__text", "__key"), ["__key", *also], "left")
     return joined.select(
         *[F.coalesce(F.col("__norm"), F.col(c)).alias(c) if c == ip_col else F.col(c)
           for c in events.columns],

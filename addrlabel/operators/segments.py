@@ -78,6 +78,13 @@ def bucketed_segments(ranges: DataFrame, splits: Splits, keys: list[str] = ()) -
     return owned_pieces(best, [*keys, "bucket"])
 
 
+def at_bucket_edge(splits: Splits) -> Column:
+    """Whether a piece touches the border to another bucket."""
+    bucket = F.col("bucket")
+    return (((F.col("piece_start") == splits.low_of(bucket)) & (bucket > 0))
+            | ((F.col("piece_end") == splits.high_of(bucket)) & (bucket < splits.buckets - 1)))
+
+
 def stitch(pieces: DataFrame, splits: Splits, owner: list[str], keys: list[str] = (),
            start: str = "seg_start", end: str = "seg_end") -> DataFrame:
     """Join per-bucket pieces of one owner that continue across bucket edges.
@@ -88,12 +95,7 @@ def stitch(pieces: DataFrame, splits: Splits, owner: list[str], keys: list[str]
     number is bounded by the split points, not by the data.
     """
     keys = list(keys)
-    low = splits.low_of(F.col("bucket"))
-    high = splits.high_of(F.col("bucket"))
-    last = splits.buckets - 1
-    at_edge = (((F.col("piece_start") == low) & (F.col("bucket") > 0))
-               | ((F.col("piece_end") == high) & (F.col("bucket") < last)))
-    tagged = pieces.withColumn("__edge", at_edge)
+    tagged = pieces.withColumn("__edge", at_bucket_edge(splits))
     inner = tagged.where(~F.col("__edge")).select(
         *keys, F.col("piece_start").alias(start), F.col("piece_end").alias(end), *owner)
 
@@ -133,7 +135,7 @@ def cut_segments(segments: DataFrame, splits: Splits, start: str = "seg_start",
 
 def lookup(df: DataFrame, addr: str, pieces: DataFrame, splits: Splits,
            company_id: str = "company_id", priority: str | None = None,
-           carry: dict[str, str] | None = None) -> DataFrame:
+           carry: dict[str, str] | None = None, keys: list[str] = ()) -> DataFrame:
     """The piece that holds each row's normal-form address.
 
     Adds ``company_id`` (and the owner's priority when ``priority`` names an
@@ -141,17 +143,18 @@ def lookup(df: DataFrame, addr: str, pieces: DataFrame, splits: Splits,
     further piece columns to output names.  All columns of ``df`` pass through
     and every row is kept once, since pieces do not overlap.  Pieces and addresses of
     a bucket are sorted together, and an address takes the last piece that starts at or
-    before it.  Send distinct addresses without their payload: a hot address then costs
+    before it.  ``keys`` names columns that both sides share, such as a map version.
+    Send distinct addresses without their payload: a hot address then costs
     one row, and little is sorted.
     """
     names = {"company_id": company_id, **({"company_priority": priority} if priority else {}), **(carry or {})}
-    starts = pieces.select(F.col("bucket").alias("__bucket"), F.col("piece_start").alias("__x"), F.lit(0).alias("__kind"),
+    starts = pieces.select(*keys, F.col("bucket").alias("__bucket"), F.col("piece_start").alias("__x"), F.lit(0).alias("__kind"),
                            F.struct(F.col("piece_end").alias("end"), *[F.col(c) for c in names]).alias("__piece"))
     # Rows without an address spread over partitions of their own.
     nowhere = -1 - F.spark_partition_id()
     rows = (splits.with_bucket(df, addr, "__bucket").withColumn("__bucket", F.coalesce("__bucket", nowhere))
             .withColumn("__x", F.col(addr)).withColumn("__kind", F.lit(1)))
-    sweep = Window.partitionBy("__bucket").orderBy("__x", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    sweep = Window.partitionBy(*keys, "__bucket").orderBy("__x", "__kind").rowsBetween(Window.unboundedPreceding, 0)
     last = (rows.unionByName(starts, allowMissingColumns=True)
             .withColumn("__last", F.last("__piece", ignorenulls=True).over(sweep)).where(F.col("__kind") == 1))
     inside = F.col("__x") <= F.col("__last.end")
@@ -188,3 +191,31 @@ def previous_and_next(df: DataFrame, key: str, cols: list[str], splits: Splits)
         out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"__before.{c}")).otherwise(F.col(f"__lag_{c}")))
         out = out.withColumn(f"next_{c}", F.when(final, F.col(f"__after.{c}")).otherwise(F.col(f"__lead_{c}")))
     return out.select(*df.columns, *[f"prev_{c}" for c in names], *[f"next_{c}" for c in names])
+
+
+def owner_differences(old: DataFrame, new: DataFrame, splits: Splits) -> DataFrame:
+    """Maximal intervals whose owning company differs between two per-bucket maps (null for no owner).
+
+    Returns ``diff_start``, ``diff_end``, ``old_company_id`` and ``new_company_id``.  Both maps are put in address order
+    together, bucket by bucket, and each boundary sees the latest owner of either.
+    """
+    sides = {"old": old, "new": new}
+    marks = None
+    for name, pieces in sides.items():
+        # A piece sets its owner where it starts and clears it after its end, unless the next one starts there.
+        ends = F.array(F.struct(F.col("piece_start").alias("x"), F.lit(True).alias("owned"), "company_id"),
+                       F.struct(A.succ(F.col("piece_end")).alias("x"), F.lit(False).alias("owned"),
+                                F.lit(None).cast(pieces.schema["company_id"].dataType).alias("company_id")))
+        side = (pieces.select("bucket", F.explode(ends).alias("e")).where(F.col("e.x") <= splits.high_of(F.col("bucket")))
+                .select("bucket", "e.x", F.struct("e.owned", "e.company_id").alias(name)))
+        marks = side if marks is None else marks.unionByName(side, allowMissingColumns=True)
+    bounds = marks.groupBy("bucket", "x").agg(*[F.max(name).alias(name) for name in sides])
+    until_now = Window.partitionBy("bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    owners = [F.last(name, ignorenulls=True).over(until_now)["company_id"].alias(f"{name}_company_id") for name in sides]
+    owned = bounds.select("bucket", "x", *owners)
+    differs = ~F.col("old_company_id").eqNullSafe(F.col("new_company_id"))
+    pieces = boundaries_to_pieces(owned.select("bucket", "x", F.when(
+        differs, F.struct("old_company_id", "new_company_id")).alias("rank")), splits)
+    out = materialize(pieces.select("bucket", "piece_start", "piece_end", "rank.*"))
+    return stitch(out, splits, ["old_company_id", "new_company_id"], start="diff_start", end="diff_end").select(
+        "diff_start", "diff_end", "old_company_id", "new_company_id")

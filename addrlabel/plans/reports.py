@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from addrlabel.functions import address as A
 from addrlabel.functions.times import utc_date
 from addrlabel.operators import labeling as L
+from addrlabel.operators.visits import visits, with_latest_before
 from addrlabel.plans import sqlparts as S
 from addrlabel.plans.context import Inputs
 
@@ -71,6 +72,39 @@ def site_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("event_time").alias("last_event_time"))
 
 
+def site_company_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each company to each site: runs of events at most 30 minutes apart."""
+    return visits(_labelled(spark, data_dir), ["site_id", "company_id"])
+
+
+def label_events_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events with the company of their address, or else the one their visitor was last seen from."""
+    seen = with_latest_before(labelled_unique(Inputs(spark, data_dir)), ["visitor_id"], F.col("company_id").isNotNull(),
+                              ["company_id"], "seen")
+    own, other = F.col("company_id").isNotNull(), F.col("seen").isNotNull()
+    return seen.select(
+        "event_id", "event_time", "visitor_id", F.coalesce("company_id", "seen.company_id").alias("company_id"),
+        F.when(own, F.lit("address")).when(other, F.lit("visitor")).alias("label_source"),
+        F.when(~own, F.col("seen.event_time")).alias("last_seen"))
+
+
+def signup_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company sign-up on a site with the campaign that last brought someone from that company there.
+
+    Where an event names several campaigns, the first that is not empty counts.
+    """
+    i = Inputs(spark, data_dir)
+    named = F.filter(F.map_entries("props"), lambda e: (e["key"] == "campaign") & (e["value"] != ""))
+    events = i.events.withColumn("campaign", F.get(named, F.lit(0))["value"]).select(
+        "event_id", "event_time", "source_ip", "site_id", "event_type", "campaign").dropDuplicates(["event_id"])
+    owned = L.label_events(events, None, i.splits, pieces=i.pieces()).where(F.col("company_id").isNotNull())
+    needed = owned.where((F.col("event_type") == "signup") | F.col("campaign").isNotNull())
+    touched = with_latest_before(needed, ["site_id", "company_id"], F.col("campaign").isNotNull(), ["campaign"], "touch")
+    return touched.where(F.col("event_type") == "signup").select(
+        "event_id", "event_time", "site_id", "company_id", F.col("touch.campaign").alias("campaign"),
+        F.col("touch.event_time").alias("touch_time"))
+
+
 def top_companies(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` companies with the most distinct labelled events, ranked."""
     counts = _labelled(spark, data_dir).groupBy("company_id").agg(F.count(F.lit(1)).alias("events"))

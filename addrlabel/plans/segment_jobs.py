@@ -9,11 +9,15 @@ from addrlabel.functions import address as A
 from addrlabel.functions.buckets import Splits
 from addrlabel.operators import changes as C
 from addrlabel.operators import labeling as L
+from addrlabel.operators import map_versions as V
 from addrlabel.operators import segments as S
+from addrlabel.operators.history import range_history
+from addrlabel.operators.prefixes import map_prefixes
 from addrlabel.operators.rangejoin import split_ranges as _split_ranges
+from addrlabel.operators.ranks import with_global_rank
 from addrlabel.operators.validation import usable_ranges
 from addrlabel.plans.context import Inputs
-from addrlabel.session import materialize, new_table_path
+from addrlabel.session import new_table_path
 from addrlabel.sources import sinks
 
 OWNER = S.OWNER
@@ -172,38 +176,68 @@ def replay_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_map_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal intervals whose owning company differs before and after the changes."""
     i = Inputs(spark, data_dir)
-    old = i.segments()
-    new = S.build_segments(usable_ranges(current_ranges(i)), i.splits)
-    return map_diff(old, new, i.splits)
+    return S.owner_differences(i.pieces(), i.pieces(current_ranges(i)), i.splits)
 
 
 def map_diff(old: DataFrame, new: DataFrame, splits: Splits) -> DataFrame:
-    """Intervals where the owning company of two segment maps differs (null counts).
+    """Intervals where the owning company of two segment maps differs (null counts)."""
+    return S.owner_differences(S.cut_segments(old, splits), S.cut_segments(new, splits), splits)
 
-    Both maps are read several times, so they are checkpointed first.
+
+def address_space_moved(differences: DataFrame) -> DataFrame:
+    """Per company, how many addresses it gained and lost, from the differences of two maps.
+
+    Sums only what moved, so a small gain beside a large holding is as exact as any other.
     """
-    old = materialize(old)
-    new = materialize(new)
-    bounds = (old.select(F.explode(F.array("seg_start", A.succ(F.col("seg_end")))).alias("x"))
-              .unionByName(new.select(F.explode(F.array("seg_start", A.succ(F.col("seg_end")))).alias("x")))
-              .where(F.col("x").isNotNull()).distinct())
-    # Bucket edges are boundaries too, so every bucket starts with a known pair.
-    edges = F.explode(F.array(*[F.lit(x) for x in splits.lows()])).alias("x")
-    bounds = bounds.unionByName(bounds.sparkSession.range(1).select(edges)).distinct()
-    old_p = S.cut_segments(old, splits)
-    new_p = S.cut_segments(new, splits)
-    lab = S.lookup(bounds, "x", old_p, splits, company_id="old_company_id")
-    lab = S.lookup(lab, "x", new_p, splits, company_id="new_company_id")
-    changed = ~F.col("old_company_id").eqNullSafe(F.col("new_company_id"))
-    lab = splits.with_bucket(lab, "x", "bucket").withColumn(
-        "rank", F.when(changed, F.struct("old_company_id", "new_company_id")))
-    pieces = S.boundaries_to_pieces(lab.select("bucket", "x", "rank"), splits)
-    pieces = pieces.select("bucket", "piece_start", "piece_end",
-                           F.col("rank.old_company_id").alias("old_company_id"),
-                           F.col("rank.new_company_id").alias("new_company_id"))
-    out = S.stitch(pieces, splits, ["old_company_id", "new_company_id"],
-                   start="diff_start", end="diff_end")
-    return out.select("diff_start", "diff_end", "old_company_id", "new_company_id")
+    size = A.span_size(F.col("diff_start"), F.col("diff_end"))
+    none = F.lit(0.0)
+    moves = F.array(F.struct(F.col("new_company_id").alias("company_id"), size.alias("gained"), none.alias("lost")),
+                    F.struct(F.col("old_company_id").alias("company_id"), none.alias("gained"), size.alias("lost")))
+    return (differences.select(F.inline(moves)).where(F.col("company_id").isNotNull()).groupBy("company_id")
+            .agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost")))
+
+
+def company_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address space that each company gains and loses with the range changes."""
+    return address_space_moved(segment_map_diff(spark, data_dir))
+
+
+def segment_map_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment map as the fewest address prefixes, written as a table and read back."""
+    i = Inputs(spark, data_dir)
+    return sinks.write_table(map_prefixes(i.pieces(), i.splits), new_table_path(spark, "segment_map_prefixes"))
+
+
+def balanced_split_points(addresses: DataFrame, bucket_size: int = 256) -> DataFrame:
+    """Split points that put ``bucket_size`` of the distinct ``addresses`` (one column) into each bucket."""
+    column = addresses.columns[0]
+    ranked = with_global_rank(addresses.distinct(), column)
+    return (ranked.where((F.col("rank") > 0) & (F.col("rank") % bucket_size == 0))
+            .select(F.col(column).alias("split_point"), (F.col("rank") / bucket_size).cast("int").alias("bucket")))
+
+
+def split_points_from_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split points balanced over range starts and event addresses, written as a table and read back."""
+    i = Inputs(spark, data_dir)
+    seen = L.address_texts(i.events, "source_ip").where(F.col("__norm").isNotNull()).select("__norm")
+    points = balanced_split_points(seen.union(usable_ranges(i.ranges, distinct=False).select("ip_range_start")))
+    return sinks.write_table(points, new_table_path(spark, "split_points"))
+
+
+def company_range_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which range each company held from when to when, written as a table and read back."""
+    i = Inputs(spark, data_dir)
+    return sinks.write_table(range_history(i.ranges, i.changes), new_table_path(spark, "company_range_history"))
+
+
+def segment_map_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the stored map batch by batch, and publish what each batch deletes and inserts."""
+    i = Inputs(spark, data_dir)
+    last = int(i.changes.agg(F.max("batch_no")).first()[0] or 0)
+    spans = usable_ranges(C.range_spans(i.ranges, i.changes, last), keep=V.SPAN)
+    store = new_table_path(spark, "segment_map_versions")
+    V.write_versions(spans, i.splits, last, store)
+    return sinks.write_table(V.patches(spark, store, i.splits), new_table_path(spark, "segment_map_patches"))
 
 
 def covered_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
