@@ -10,9 +10,9 @@ An added span must also hold up as its kind, e.g. a card number needs a valid
 checksum, and an address needs an "at" and a "dot" in one of many spellings.  The
 tagger therefore reads every stretch of a text that such a span could lie in, with
 its surroundings, and no others: nothing found elsewhere could hold up.  Stretches
-have any length.  An address with a bracketed "at" or a written "dot" is taken whole
-as it stands; others, such as ``look at example.com``, only if the tagger recognizes
-most of them.  Longer spans win over shorter ones, and nothing may overlap what the
+have any length.  A possible address is taken whole if the tagger recognizes most of
+it.  So that it leaves ``look at this dot pattern`` alone, it also learns from such phrases,
+made of the texts' own words, and from plain lists of numbers.  Longer spans win over shorter ones, and nothing may overlap what the
 rules found.
 
 Null texts count as empty.  Positions are code points, ends exclusive.  Texts of
@@ -37,8 +37,9 @@ SPAN_TYPE = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>
 WINDOW = 80
 AROUND = 24               # characters read on both sides of a stretch
 SAMPLE_TEXTS = 4_000      # texts searched for spans to learn from, at most
+PART_CHARACTERS = 4_000   # characters of a long text to learn from
 SAMPLE_SPANS = 600        # spans learned from, at most
-TRAINING_STEPS = 160
+TRAINING_STEPS = 480
 READ_AT_ONCE = 40_000     # characters
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
@@ -51,9 +52,9 @@ _ANCHOR = re.compile(r"[0-9@]")
 _AT = re.compile(r"[@aA](?:(?<=@)|(?<![^\W_].)[tT](?![^\W_]))")
 _BEFORE_AT = re.compile(r" ?[(\[{<]? ?[\w.%+-]+(?:(?: ?[)\]}>] ?tod ?[(\[{<] ?| tod )[\w.%+-]+)*", re.I)
 _AFTER_AT = re.compile(r" ?[)\]}>]? ?[\w-]+(?:(?:\.| ?[(\[{<] ?dot ?[)\]}>] ?| dot )[\w-]+)+", re.I)
-_UNMISTAKABLE = re.compile(r"[(\[{<] ?at ?[)\]}>]|(?<![^\W_])dot(?![^\W_])", re.I)
 _NUMBERS = re.compile(r"[0-9(][0-9 ()\[\]./_-]{6,}+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_WORDS = re.compile(r"\b[^\W\d_]+\b")
 
 # What an added span must look like as a whole.
 _FORMS = {
@@ -123,13 +124,27 @@ def holds_up(kind: str, text: str) -> bool:
     digits = _NOT_DIGIT.sub("", text)
     if kind == "ip":
         return all(int(n) <= 255 for n in re.findall("[0-9]+", text))
-    return valid_card(digits) if kind == "card" else kind == "email" or 9 <= len(digits) <= 15
+    if kind == "phone":
+        # Nine digits parted by blanks alone are as likely a list of numbers.
+        return 9 + (not re.search("[-()./]", text)) <= len(digits) <= 15
+    return kind == "email" or valid_card(digits)
 
 
-def rewritten(kind: str, value: str, draw: np.random.Generator) -> str:
-    """Another spelling of a value that the rules would miss."""
+def rewritten(kind: str, value: str, draw: np.random.Generator, words: list[str] = ()) -> str:
+    """Another spelling of a value that the rules would miss.
+
+    Where brackets give an address away, it may consist of any ``words``, so that more than
+    the usual names and domains are learned.
+    """
     if kind == "email":
         at, dot = _SPELLINGS[draw.integers(0, len(_SPELLINGS))]
+        if words and not at.strip().isalpha() and draw.integers(0, 2):
+            name, *labels = [words[k] for k in draw.integers(0, len(words), draw.integers(3, 8))]
+            value = f"{name}.{labels[0]}@{'.'.join(labels[1:])}" if draw.integers(0, 2) else f"{name}@{'.'.join(labels)}"
+        elif draw.integers(0, 2):
+            # Shorter relatives of the address: without digits, and maybe without its last label.
+            plain = re.sub(r"\.[0-9]+(?=@)|[0-9]+", "", value)
+            value = plain.rpartition(".")[0] if plain.partition("@")[2].count(".") > 1 and draw.integers(0, 2) else plain
         return value.replace("@", at).replace(".", dot)
     pick = draw.integers(0, 3)
     if kind == "ip":
@@ -142,6 +157,18 @@ def rewritten(kind: str, value: str, draw: np.random.Generator) -> str:
             if len(digits) >= 10 else f"{digits[:3]}-{digits[3:6]}-{digits[6:]}")
 
 
+def look_alike(words: list[str], draw: np.random.Generator) -> str:
+    """Ordinary text that resembles a rewritten value: words around "at" and "dot", or a list of numbers."""
+    pick, first = draw.integers(0, 5), int(draw.integers(1, 40))
+    some = [words[k] for k in draw.integers(0, len(words), 4)] if words else ["this"] * 4
+    if pick < 3:
+        return (f"{some[0]} at {some[1]} dot {some[2]}", f"{some[0]} at the dot {some[1]} {some[2]}",
+                f"{some[0]} at {some[1]} {some[2]} dot {some[3]}")[pick]
+    if pick == 3:
+        return ". ".join(str(first + k) for k in range(4))
+    return " ".join(str(100 * (first % 6 + k + 1)) for k in range(int(draw.integers(3, 6))))
+
+
 def training_windows(texts: list[str], max_spans: int = SAMPLE_SPANS, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Windows and tags: spans as they stand, rewritten ones, and text with other digits in it."""
     draw = np.random.default_rng(seed)
@@ -163,18 +190,20 @@ def training_windows(texts: list[str], max_spans: int = SAMPLE_SPANS, seed: int
 
     learned = 0
     for text in texts:
-        spans = rule_spans(text)
+        spans, words = rule_spans(text), _WORDS.findall(text)
         for kind, start, end in spans[:20]:
             if learned >= max_spans:
                 break
             learned += 1
             near = [s for s in spans if abs(s[1] - start) < 2 * WINDOW]
             add(text, near, start)
-            for _ in range(4 if kind == "email" else 2):
-                other = rewritten(kind, text[start:end], draw)
+            for _ in range(6 if kind == "email" else 2):
+                other = rewritten(kind, text[start:end], draw, words)
                 left, right = text[max(0, start - WINDOW):start], text[end:end + WINDOW]
                 alone = _ANCHOR.sub("x", left) + other + _ANCHOR.sub("x", right)
                 add(alone, [(kind, len(left), len(left) + len(other))], len(left))
+            for _ in range(2):
+                add(f"{_ANCHOR.sub('x', left)} {look_alike(words, draw)} {_ANCHOR.sub('x', right)}", [], len(left) + 1)
         covered = [s for s in spans]
         free = [m.start() for m in _ANCHOR.finditer(text) if not any(a <= m.start() < b for _, a, b in covered)]
         free = free[::16][:3] + [a for a, b in disguised_emails(text) if all(b <= s[1] or s[2] <= a for s in spans)][:3]
@@ -261,8 +290,7 @@ def find_all(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str, in
             spans = found.setdefault(row, set())
             spans.update((kind, a + low, b + low) for kind, a, b in tagged_spans(tags))
             is_email = (tags == email) | (tags == email + 1)
-            spans.update(("email", a, b) for a, b in emails if 2 * is_email[a - low:b - low].sum() > b - a
-                         or _UNMISTAKABLE.search(texts[row], a, b))
+            spans.update(("email", a, b) for a, b in emails if 2 * is_email[a - low:b - low].sum() > b - a)
         waiting.clear()
 
     size = 0
@@ -322,10 +350,15 @@ def masked_column(spark: SparkSession, text: str | Column, tagger: Tagger | None
 
 
 def learn_from_documents(docs: DataFrame, max_texts: int = SAMPLE_TEXTS) -> Tagger | None:
-    """A tagger from up to ``max_texts`` texts that hold an ``@`` or a digit, of ordinary length."""
-    texts = (docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000))
-             .select("text").limit(max_texts))
-    return learn([row["text"] for row in texts.toLocalIterator()])
+    """A tagger from up to ``max_texts`` texts that hold an ``@`` or a digit, drawn by a hash of the text.
+
+    A long text gives the part around its first ``@`` or digit.
+    """
+    start = F.greatest(F.regexp_instr("text", F.lit("[0-9@]")) - PART_CHARACTERS // 2, F.lit(1))
+    parts = (docs.where(F.col("text").rlike("[0-9@]"))
+             .select(F.xxhash64("text").alias("drawn"), F.substring("text", start, F.lit(PART_CHARACTERS)).alias("text"))
+             .orderBy("drawn", "text").limit(max_texts))
+    return learn([row["text"] for row in parts.toLocalIterator()])
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,6 +153,16 @@ def test_tagger_gradients_are_right():
         assert abs((losses[0] - losses[1]) / 2e-5 - grad[name][at]) < 1e-6
 
 
+def test_mix_repeats_rows_not_ids(spark):
+    rows = [(1, "a b c d e f g h", "x"), (1, "long " * 90, "x"), (2, "word " * 50, "x"), (3, "other " * 30, "y"), (3, None, "y")]
+    docs = _docs(spark, rows)
+    taken = {}
+    for r in mixing.mix_documents(docs).collect():
+        taken[r["doc_id"], r["size"]] = -(-r["taken"] // r["size"]) if r["taken"] else 0
+    copies = collections.Counter((r["doc_id"], len((r["text"] or "").split())) for r in mixing.apply_mix(docs).collect())
+    assert dict(copies) == {k: n for k, n in taken.items() if n}
+
+
 @pytest.fixture(scope="module")
 def tagger():
     draw = random.Random(1)
@@ -171,6 +181,12 @@ def test_tagger_adds_spellings_that_the_rules_miss(tagger):
     assert personal_data.masked("to a@b.cd now", [("email", 3, 9, True)]) == "to <email> now"
 
 
+@pytest.mark.parametrize("text", ["look at this dot pattern", "aim at the dot and", "steps 1. 2. 3. 4 on monday",
+                                  "we had 100 200 300 people"])
+def test_ordinary_phrases_are_no_personal_data(tagger, text):
+    assert personal_data.find_all([f"reply to me on monday {text} call me"], tagger) == [[]]
+
+
 def test_disguised_addresses_are_found_whole_at_every_position(tagger):
     long = "alexandra.montgomery (at) research (dot) university (dot) example"
     longer = "ann.lee (at) " + " (dot) ".join(["department"] * 12) + " (dot) example"
