@@ -11,10 +11,13 @@ Arrow knows (local or shared folders, HDFS, S3).  A writing task that is
 repeated writes a new file; only the files of successful tasks are listed.
 
 Null pages have an empty payload; null URLs and ids give records without them.
+The id of a record follows from its page_id, so that revisits can refer to it; repeated
+rows give records of the same id, and records without a page_id get a random one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
 import zlib
@@ -32,24 +35,31 @@ MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 8 << 20
 READ_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
+UNPACK_BYTES = 64 << 10
+TASK_BYTES = 128 << 20    # bytes that one reading task gets in a large collection
 LEAST_REVISIT = 1000      # smaller payloads are stored each time
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
+def record_id(page_id: int | None) -> str:
+    """The id of a page's record."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_OID, str(page_id))}>"
+
+
 def record_bytes(row: dict) -> bytes:
-    """One gzip member for (page_id, url, html, digest, payload_bytes, refers_to)."""
+    """One gzip member for (page_id, url, html, digest, payload_bytes, refers_to), dated by the time of writing."""
     revisit = row["refers_to"] is not None
     body = _HTTP if revisit else _HTTP + (row["html"] or "").encode("utf-8", "surrogatepass")
-    fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"),
-              ("WARC-Payload-Digest", f"sha1:{row['digest']}"), ("Content-Type", "application/http; msgtype=response"),
+    fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", record_id(row["page_id"])),
+              ("WARC-Date", f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"), ("WARC-Payload-Digest", f"sha1:{row['digest']}"), ("Content-Type", "application/http; msgtype=response"),
               ("X-Payload-Length", row["payload_bytes"]), ("Content-Length", len(body))]
     if row["page_id"] is not None:
         fields.append(("X-Page-ID", row["page_id"]))
     if row["url"] is not None:
         fields.append(("WARC-Target-URI", _CONTROL.sub(lambda m: f"%{ord(m[0]):02X}", row["url"])))
     if revisit:
-        fields += [("WARC-Refers-To", f"<urn:page:{row['refers_to']}>"),
+        fields += [("WARC-Refers-To", record_id(row["refers_to"])), ("X-Refers-To-Page-ID", row["refers_to"]),
                    ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n"
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
@@ -76,19 +86,25 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 class _Window:
-    """Reads a file forwards and keeps only the bytes not yet used."""
+    """Reads a file forwards and keeps only the bytes not yet used, from ``used`` on in ``data``."""
 
     def __init__(self, source, start: int):
-        self.source, self.at, self.held = source, start, b""
+        self.source, self.at, self.data, self.used = source, start, b"", 0
         source.seek(start)
 
+    def __len__(self) -> int:
+        return len(self.data) - self.used
+
     def more(self) -> bool:
         part = self.source.read(READ_BYTES)
-        self.held += part
+        self.data, self.used = self.data[self.used:] + part, 0
         return bool(part)
 
     def skip(self, n: int) -> None:
-        self.held, self.at = self.held[n:], self.at + n
+        self.used, self.at = self.used + n, self.at + n
+
+    def first(self, n: int) -> bytes:
+        return self.data[self.used:self.used + n]
 
 
 def starts_record(data: bytes) -> bool:
@@ -103,21 +119,22 @@ def read_range(source, start: int, end: int) -> Iterator[bytes]:
     """The unpacked records that start in [start, end) of an open archive."""
     window, inside = _Window(source, start), False
     while window.at < end:
-        while len(window.held) < 4096 and window.more():
+        while len(window) < 4096 and window.more():
             pass
-        if not window.held:
+        if not len(window):
             return
-        if not (window.held.startswith(MAGIC) and (inside or starts_record(window.held))):
+        if not (window.first(len(MAGIC)) == MAGIC and (inside or starts_record(window.first(4096)))):
             inside = False
-            found = window.held.find(MAGIC, 1)
-            window.skip(found if found > 0 else max(1, len(window.held) - len(MAGIC) + 1))
+            found = window.data.find(MAGIC, window.used + 1) - window.used
+            window.skip(found if found > 0 else max(1, len(window) - len(MAGIC) + 1))
             continue
         unpacker, parts, inside = zlib.decompressobj(31), [], True
         while not unpacker.eof:
-            if not window.held and not window.more():
+            if not len(window) and not window.more():
                 raise ValueError(f"archive ends inside the record at byte {window.at}")
-            parts.append(unpacker.decompress(window.held))
-            window.skip(len(window.held) - len(unpacker.unused_data))
+            packed = window.first(UNPACK_BYTES)
+            parts.append(unpacker.decompress(packed))
+            window.skip(len(packed) - len(unpacker.unused_data))
         yield b"".join(parts)
 
 
@@ -127,9 +144,8 @@ def parse_record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
     block = rest[:int(fields["Content-Length"])]
     revisit = fields["WARC-Type"] == "revisit"
-    refers = fields.get("WARC-Refers-To", "")
     return {"page_id": int(fields["X-Page-ID"]) if "X-Page-ID" in fields else None, "url": fields.get("WARC-Target-URI"),
-            "record_type": fields["WARC-Type"], "refers_to": int(refers[10:-1]) if refers.startswith("<urn:page:") else None,
+            "record_type": fields["WARC-Type"], "refers_to": int(fields["X-Refers-To-Page-ID"]) if revisit else None,
             "stated_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
             "stated_bytes": int(fields["X-Payload-Length"]), "payload": None if revisit else block.partition(b"\r\n\r\n")[2]}
 
@@ -142,9 +158,16 @@ _RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_typ
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The records of the archives in (path, bytes), read in ranges of ``range_bytes``."""
+    """The records of the archives in (path, bytes), read in ranges of ``range_bytes``.
+
+    The list of ranges is short whatever the archives hold, so the number of tasks follows from their bytes.
+    """
+    context = archives.sparkSession.sparkContext
+    total, ranges_in_all = archives.agg(F.sum("bytes"), F.sum(F.ceil(F.col("bytes") / range_bytes))).first()
+    tasks = max(1, min(ranges_in_all or 1, max((total or 0) // TASK_BYTES, 4 * context.defaultParallelism)))
     starts = F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(range_bytes)))
-    ranges = archives.where("bytes > 0").select("path", starts.alias("start")).repartition("path", "start")
+    ranges = archives.where("bytes > 0").select("path", starts.alias("start")).repartition(
+        tasks, "path", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

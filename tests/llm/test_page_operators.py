@@ -1,10 +1,13 @@
 """Operators on embeddings, pages and chats. All rows are made up for the tests."""
 
+import gzip
 import hashlib
 import io
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from addrlabel.llm import chat_format, embedding_groups, url_filter, warc
 
@@ -56,6 +59,22 @@ def test_archives_give_back_pages_and_revisits(spark, tmp_path):
     assert [got[k]["record_type"] for k in (2, 3, 4, None)] == ["response"] * 4 and got[None]["payload"] == b""
 
 
+def test_revisits_refer_to_the_id_of_a_dated_record():
+    page = {"url": "http://a.example/", "html": "x", "digest": "d", "payload_bytes": 1}
+    heads = [gzip.decompress(warc.record_bytes({**page, "page_id": k, "refers_to": of})).decode() for k, of in ((5, None), (4, 5))]
+    fields = [dict(line.split(": ", 1) for line in head.partition("\r\n\r\n")[0].split("\r\n")[1:]) for head in heads]
+    assert fields[1]["WARC-Refers-To"] == fields[0]["WARC-Record-ID"] != fields[1]["WARC-Record-ID"]
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", f["WARC-Date"]) for f in fields)
+
+
+def test_an_archive_is_read_by_several_tasks(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    pages = spark.createDataFrame([(k, None, draw.bytes(3000).hex()) for k in range(60)], "page_id long, url string, html string")
+    archives = warc.write_archives(warc.mark_revisits(pages).coalesce(1), str(tmp_path / "archives"))
+    read = warc.read_archives(archives, 10_000).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["page_id"] for r in read) == list(range(60)) and len({r["task"] for r in read}) > 3
+
+
 def test_names_are_split_and_judged(spark):
     urls = [(i, f"http://www.garden{'abcdefgh'[i % 8]}.example.net/en/{i}") for i in range(200)]
     odd = [(900, "http://freecasinowin.example.net/x"), (901, None), (902, "no scheme"), (903, "http://a.example.ORG/es/1"),
