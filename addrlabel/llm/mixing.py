@@ -98,7 +98,7 @@ def mix_sources(sized: DataFrame, targets: DataFrame, seed: int = 17) -> DataFra
                .withColumn("extra", F.greatest(F.lit(0), F.least("size", F.col("budget") - F.col("before")))))
     whole = placed.where(~cut).withColumn(
         "extra", F.when(F.col("start") + F.col("slice_size") <= F.col("budget"), F.col("size")).otherwise(0))
-    columns = ["row", "doc_id", "size", "source_size", "target",
+    columns = ["row", "text_key", "doc_id", "size", "source_size", "target",
                (F.col("epochs") * F.col("size") + F.col("extra")).cast("long").alias("taken")]
     return ordered.select(*columns).unionByName(whole.select(*columns))
 
@@ -126,16 +126,18 @@ def apply_mix(docs: DataFrame, seed: int = 17, max_epochs: float = MAX_EPOCHS) -
     """``docs`` with each row repeated as often as the mix takes it; rows it leaves out go.
 
     A document drawn in part is kept whole, so each source overshoots its target by at
-    most one document.  The columns stay those of ``docs``.
+    most one document.  Different texts under one id are separate documents; rows that are equal in id
+    and text are repeated alike.  The columns stay those of ``docs``.
     """
     taken = mix_documents(docs, seed, max_epochs)
-    key, copies = free_name(docs, "mixed_id"), free_name(docs, "copies")
-    plan = (taken.where("taken > 0").groupBy(F.col("doc_id").alias(key))
-            .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias(copies)))
-    return (docs.join(plan, docs["doc_id"].eqNullSafe(plan[key]))
-            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(key, copies))
+    key, text, copies = (free_name(docs, name) for name in ("mixed_id", "mixed_text", "copies"))
+    repeats = F.when(F.col("taken") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0)
+    plan = (taken.groupBy(F.col("doc_id").alias(key), F.col("text_key").alias(text))
+            .agg(F.ceil(F.sum(repeats) / F.count("*")).cast("int").alias(copies)).where(F.col(copies) > 0))
+    return (docs.join(plan, docs["doc_id"].eqNullSafe(plan[key]) & (F.xxhash64(docs["text"]) == plan[text]))
+            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(key, text, copies))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents: size, source size, target and words taken."""
-    return mix_documents(read_table(spark, data_dir, "documents")).drop("row")
+    return mix_documents(read_table(spark, data_dir, "documents")).drop("row", "text_key")
