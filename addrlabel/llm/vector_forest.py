@@ -153,11 +153,46 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
         yield own, ids[chosen], (rows[chosen] * query).sum(1)
 
 
-def _found(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    ids = np.concatenate([np.empty(0, np.int64), *[r[1] for r in rows]])
-    scores = np.concatenate([np.empty(0), *[r[2] for r in rows]])
-    queries = np.repeat(np.array([r[0] for r in rows], np.int64), [len(r[1]) for r in rows])
-    return pa.RecordBatch.from_arrays([pa.array(queries), pa.array(ids), pa.array(scores)], ["query_id", "vec_id", "score"])
+class Best:
+    """The ``k`` best rows of each query among those added, merged before they leave a task.
+
+    Holds at most about ``limit`` rows; ``full`` tells when what is left should be handed on.
+    """
+
+    def __init__(self, k: int, limit: int = 1_000_000):
+        self.k, self.limit = k, limit
+        self.clear()
+
+    def clear(self) -> None:
+        self.parts, self.size = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+
+    def add(self, found: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> None:
+        for query, ids, scores in found:
+            self.parts.append((np.full(len(ids), query), ids, scores))
+            self.size += len(ids)
+        if self.size > self.limit:
+            self.merge()
+
+    def merge(self) -> None:
+        queries, ids, scores = (np.concatenate(column) for column in zip(*self.parts))
+        order = np.lexsort((ids, -scores, queries))
+        queries, ids, scores = queries[order], ids[order], scores[order]
+        # The same row found in several trees stands side by side with itself.
+        new = np.ones(len(ids), bool)
+        new[1:] = (queries[1:] != queries[:-1]) | (ids[1:] != ids[:-1])
+        queries, ids, scores = queries[new], ids[new], scores[new]
+        keep = np.arange(len(ids)) - np.searchsorted(queries, queries) < self.k
+        self.parts, self.size = [(queries[keep], ids[keep], scores[keep])], int(keep.sum())
+
+    @property
+    def full(self) -> bool:
+        return 2 * self.size > self.limit
+
+    def batch(self) -> pa.RecordBatch:
+        self.merge()
+        columns = self.parts[0]
+        self.clear()
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
 
 def _k_best(found: DataFrame, k: int) -> DataFrame:
@@ -172,16 +207,12 @@ def exact_neighbours(rows: DataFrame, queries: list[tuple[int, list[float]]], k:
     probe_ids, probes = np.array([q[0] for q in queries], np.int64), np.array([q[1] for q in queries], float)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = {own: (np.empty(0, np.int64), np.empty(0)) for own in probe_ids.tolist()}
+        best = Best(k)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, vectors = batch.column(0).to_numpy(), matrix(batch.column(1)).astype(float)
-            for own, near, scores in best_of_block(probes, probe_ids, vectors, ids, k):
-                near, scores = np.append(best[own][0], near), np.append(best[own][1], scores)
-                keep = np.lexsort((near, -scores))[:k]
-                best[own] = near[keep], scores[keep]
-        yield _found([(own, *found) for own, found in best.items()])
+            if batch.num_rows:
+                ids, vectors = batch.column(0).to_numpy(), matrix(batch.column(1)).astype(float)
+                best.add(best_of_block(probes, probe_ids, vectors, ids, k))
+        yield best.batch()
 
     return _k_best(rows.select("vec_id", "embedding").mapInArrow(scan, FOUND), k)
 
@@ -247,12 +278,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEAREST, reca
                         F.col("all.embedding").alias(f"{name}_vectors")))
 
     def rank_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = Best(k)
         for batch in batches:
             for row in range(batch.num_rows):
                 cell = {name: batch.column(name)[row].values for name in batch.schema.names[2:]}
-                yield _found(list(best_of_block(
+                best.add(best_of_block(
                     matrix(cell["query_vectors"]).astype(float), cell["query_ids"].to_numpy(),
-                    matrix(cell["row_vectors"]).astype(float), cell["row_ids"].to_numpy(), k)))
+                    matrix(cell["row_vectors"]).astype(float), cell["row_ids"].to_numpy(), k))
+                if best.full:
+                    yield best.batch()
+        yield best.batch()
 
     met = (in_leaves(rows.where("is_query"), tour, VISITORS, "query")
            .join(in_leaves(indexed, home, 2 * leaf, "row"), ["tree", "leaf"]))

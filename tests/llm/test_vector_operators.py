@@ -108,3 +108,13 @@ def test_deeper_nodes_continue_where_the_sample_ends():
     order = list(forest.visits(points[:1])[0])
     assert {(t, leaf) for t, leaf in enumerate(leaves[0].tolist())} == set(order[:vector_forest.TREES])
     assert len(order) == len(set(order)) == vector_forest.TREES << forest.depth
+
+
+def test_best_rows_are_merged_within_bounds():
+    best = vector_forest.Best(2, limit=8)
+    found = [(7, [1, 2, 3], [0.5, 0.9, 0.9]), (8, [4], [0.1]), (7, [3, 5], [0.9, 0.2]), (7, [6, 9, 8], [1.0, 0.3, 0.4])]
+    for query, ids, scores in found:
+        best.add(iter([(query, np.array(ids), np.array(scores))]))
+    assert best.size <= 8
+    assert best.batch().to_pydict() == {"query_id": [7, 7, 8], "vec_id": [6, 2, 4], "score": [1.0, 0.9, 0.1]}
+    assert best.batch().num_rows == 0
