@@ -352,11 +352,14 @@ def masked_column(spark: SparkSession, text: str | Column, tagger: Tagger | None
 def learn_from_documents(docs: DataFrame, max_texts: int = SAMPLE_TEXTS) -> Tagger | None:
     """A tagger from up to ``max_texts`` texts that hold an ``@`` or a digit, drawn by a hash of the text.
 
-    A long text gives the part around its first ``@`` or digit.
+    A long text gives the part around its first ``@`` or digit.  Copies of a text count once.
     """
     start = F.greatest(F.regexp_instr("text", F.lit("[0-9@]")) - PART_CHARACTERS // 2, F.lit(1))
-    parts = (docs.where(F.col("text").rlike("[0-9@]"))
-             .select(F.xxhash64("text").alias("drawn"), F.substring("text", start, F.lit(PART_CHARACTERS)).alias("text"))
+    held = docs.where(F.col("text").rlike("[0-9@]"))
+    # Only about as many texts as wanted leave their tasks.
+    share = min(1.0, 2 * max_texts / max(held.count(), 1))
+    parts = (held.withColumn("drawn", F.pmod(F.xxhash64("text"), F.lit(1 << 40))).where(F.col("drawn") < int(share * (1 << 40)))
+             .select("drawn", F.substring("text", start, F.lit(PART_CHARACTERS)).alias("text")).distinct()
              .orderBy("drawn", "text").limit(max_texts))
     return learn([row["text"] for row in parts.toLocalIterator()])
 
