@@ -13,9 +13,9 @@ of any length are encoded whole.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
-import uuid
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = ("\\t-\\r \\x85\\xa0\N{OGHAM SPACE MARK}\N{EN QUAD}-\N{HAIR SPACE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
           "\N{NARROW NO-BREAK SPACE}\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}")
 CACHED_PIECES = 400_000
-CACHED_PAIRS = 300_000
+CACHED_PAIRS = 150_000
 NO_TOKEN = 1 << 40
 LONGEST_CACHED = 64
 
@@ -232,30 +232,25 @@ class Decoder:
         return self.bytes[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
 
 
-# Kept between the tasks of a worker process, so that its cache stays warm: the latest encoder and its vocabulary.
-_latest: dict[str, object] = {}
-
-
-def _encoder(key: str, ranks: dict[bytes, int], whole: PerfectHash, pattern: str) -> Encoder:
-    if _latest.get("key") != key:
-        _latest.update(key=key, encoder=Encoder(ranks, pattern, whole))
-    return _latest["encoder"]
-
-
 def _encode_udf(spark: SparkSession, ranks: dict[bytes, int], pattern: str):
-    shared, key = spark.sparkContext.broadcast((ranks, PerfectHash(ranks))), uuid.uuid4().hex
+    shared = spark.sparkContext.broadcast((ranks, PerfectHash(ranks)))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(key, *shared.value, pattern)
+        known, whole = shared.value
+        encoder = Encoder(known, pattern, whole)
         for texts in batches:
-            packed = [encoder.encode(t.as_py() or "") for t in texts]
-            offsets = np.zeros(len(packed) + 1, np.int32)
-            np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            yield _lists([encoder.encode(t.as_py() or "") for t in texts])
 
     return F.arrow_udf(encode, "array<int>")
 
 
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    """Packed ids as a column of integer arrays."""
+    offsets = np.zeros(len(packed) + 1, np.int32)
+    np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def _decode_udf(spark: SparkSession, ranks: dict[bytes, int]):
     shared = spark.sparkContext.broadcast(Decoder(ranks))
 
@@ -278,14 +273,41 @@ def decode_column(spark: SparkSession, ids: str | Column, ranks: dict[bytes, int
     return _decode_udf(spark, ranks)(ids)
 
 
-def tokenize_documents(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id``, the token ids of each text, and digests of the ids and of the decoded bytes."""
-    encoded = docs.select("doc_id", encode_column(spark, "text", ranks).alias("token_ids"))
-    decoded = encoded.select("doc_id", "token_ids", decode_column(spark, "token_ids", ranks).alias("decoded"))
-    return decoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"), "token_ids")
+def _digest_udf(spark: SparkSession, ranks: dict[bytes, int], keep_ids: bool):
+    """Encodes each text, decodes its ids again, and returns the digests of both.
+
+    Ids and decoded bytes stay in the worker unless ``keep_ids`` asks for the ids.
+    """
+    shared = spark.sparkContext.broadcast((ranks, PerfectHash(ranks), Decoder(ranks)))
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids
+
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, whole, decoder = shared.value
+        encoder = Encoder(known, SPLIT_PATTERN, whole)
+        numbers = [str(token).encode() for token in range(len(decoder.lengths))]
+        for texts in batches:
+            counts, of_ids, of_bytes, packed = [], [], [], []
+            for text in texts:
+                encoded = encoder.encode(text.as_py() or "")
+                ids = np.frombuffer(encoded, np.int32)
+                counts.append(len(ids))
+                of_ids.append(hashlib.sha256(b" ".join(map(numbers.__getitem__, ids.tolist()))).hexdigest())
+                of_bytes.append(hashlib.sha256(decoder.decode(ids)).hexdigest())
+                if keep_ids:
+                    packed.append(encoded)
+            columns = [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())]
+            yield pa.StructArray.from_arrays(columns + [_lists(packed)] * keep_ids, names)
+
+    return F.arrow_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string"
+                               + ", token_ids array<int>" * keep_ids)
+
+
+def tokenize_documents(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = True) -> DataFrame:
+    """``doc_id``, digests of the token ids and of the bytes decoded from them, and the ids themselves.
+
+    Repeated rows each give a row.
+    """
+    return docs.select("doc_id", _digest_udf(spark, ranks, keep_ids)("text").alias("found")).select("doc_id", "found.*")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -295,4 +317,4 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     environment variable TOKENIZER_DIR.
     """
     ranks = read_ranks(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return tokenize_documents(spark, read_table(spark, data_dir, "documents"), ranks).drop("token_ids")
+    return tokenize_documents(spark, read_table(spark, data_dir, "documents"), ranks, keep_ids=False)
