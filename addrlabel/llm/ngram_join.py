@@ -14,6 +14,11 @@ size of the set, in bands from one power of two to the next; sets just above a
 band's lower edge are sketched in the band below as well.  Sets of fewer than 32
 shingles have one segment per shingle.
 
+**Segments of one text only.**  Most segments occur in a single text and lead nowhere.
+They are found before any table of segments is shuffled: tasks send them in packed form
+to blocks by value, and a block returns those that came twice.  More than two of a kind
+in one task need no such check, so a very common segment does not fill its block.
+
 **Common passages.**  A few more segments than needed are kept.  A text can then
 do without segments that very many texts share, as long as enough others remain.
 A text that has too few others is still compared with all that share any of its
@@ -53,6 +58,8 @@ SPARE = 0.05             # spare segments per shingle
 COMMON = 16              # a segment that more texts share can be left out where others suffice
 BLOCK_BYTES = 500_000    # texts in one block of a large group, about
 SEVERAL = 4              # segments shared with a typical text that make a first comparison worthwhile
+CHUNK_SEGMENTS = 2_000_000   # segments that a task sorts and sends at a time
+VALUE_BLOCK = 1_000_000      # segments in one block of values, about
 SKETCH = "n_shingles long, key long, key2 long, spare long, segments array<long>"
 
 
@@ -116,6 +123,78 @@ def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ["n_shingles", "key", "key2", "spare", "segments"])
 
 
+def planes(x: np.ndarray) -> bytes:
+    """64-bit values with their 16-bit parts apart, so that parts that hardly change compress well."""
+    return np.ascontiguousarray(x).view("<u2").reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    """The values that ``planes`` packed."""
+    return np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(4, -1).T).view(U64).ravel()
+
+
+def packed_segments(segments: np.ndarray, rows: np.ndarray, blocks: int) -> Iterator[tuple[int, bool, bytes, bytes]]:
+    """Segments and their rows by block of values; from the third of a kind on, they are sure to be shared and go anywhere."""
+    order = np.argsort(segments, kind="stable")
+    segments, rows = segments[order] >> U64(16), rows[order]
+    starts = np.flatnonzero(np.concatenate(([True], segments[1:] != segments[:-1])))
+    nth = np.arange(len(segments)) - np.repeat(starts, np.diff(np.append(starts, len(segments))))
+    sure = np.flatnonzero(nth >= 2)
+    for k, part in enumerate(np.array_split(sure, min(blocks, len(sure) // 1000 + 1))):
+        if len(part):
+            yield int(rows[part[0]] + U64(k)) % blocks, True, planes(segments[part]), planes(rows[part])
+    segments, rows = segments[nth < 2], rows[nth < 2]
+    block = ((segments >> U64(16)) * U64(blocks) >> U64(32)).astype(np.int64)
+    edges = np.append(np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1]))), len(block))
+    for low, high in zip(edges[:-1], edges[1:]):
+        yield int(block[low]), False, planes(segments[low:high]), planes(rows[low:high])
+
+
+def repeated_segments(parts: list[tuple[bool, bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """(segments, rows) of a block that are sure to be shared or came at least twice."""
+    found = [(from_planes(s), from_planes(r)) for sure, s, r in parts if sure]
+    rest = [(from_planes(s), from_planes(r)) for sure, s, r in parts if not sure]
+    if rest:
+        segments, rows = (np.concatenate(x) for x in zip(*rest))
+        _, at, times = np.unique(segments, return_inverse=True, return_counts=True)
+        found.append((segments[times[at] > 1], rows[times[at] > 1]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def shared_segments(sets: DataFrame) -> DataFrame:
+    """(row, segment) for each segment of ``sets`` (row, n_shingles, segments) that at least two rows have."""
+    segments = sets.agg(F.sum(F.col("n_shingles") * (0.25 + SPARE) + 9)).first()[0] or 0
+    blocks = int(segments / VALUE_BLOCK) + 1
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            columns = zip(*packed_segments(*(np.concatenate(x) for x in zip(*held)), blocks))
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                columns, (pa.int64(), pa.bool_(), pa.binary(), pa.binary()))], ["block", "sure", "segments", "rows"])
+
+        for batch in batches:
+            lists, rows = batch.column("segments"), batch.column("row").to_numpy()
+            values = lists.flatten().to_numpy().view(U64)
+            if len(values):
+                held.append((values, np.repeat(rows, lists.value_lengths().to_numpy()).view(U64)))
+                size += len(values)
+            if size >= CHUNK_SEGMENTS:
+                yield packed()
+                held, size = [], 0
+        if held:
+            yield packed()
+
+    def keep(block: pa.Table) -> pa.Table:
+        parts = zip(*(block.column(c).to_pylist() for c in ("sure", "segments", "rows")))
+        found, rows = repeated_segments(list(parts))
+        return pa.table({"row": rows.view(np.int64), "segment": found.view(np.int64)})
+
+    return (sets.select("row", "segments").mapInArrow(send, "block long, sure boolean, segments binary, rows binary")
+            .groupBy("block").applyInArrow(keep, "row long, segment long"))
+
+
 def _compare(left: pa.Array, right: pa.Array) -> pa.Array:
     sets: dict[bytes, np.ndarray] = {}
 
@@ -172,9 +251,11 @@ def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     Only pairs with at least one text that needs all its segments are compared; other
     texts meet elsewhere.
     """
+    # Tables of known size let Spark pick the texts before it shuffles them.
+    docs = docs.join(members.select("doc_id"), "doc_id", "left_semi")
     lengths = docs.select("doc_id", F.octet_length("text").alias("bytes"))
-    blocks = (members.join(lengths, "doc_id").groupBy("family", "needs_all")
-              .agg(F.ceil((F.sum("bytes") + 1) / BLOCK_BYTES).alias("blocks")))
+    blocks = stored(members.join(lengths, "doc_id").groupBy("family", "needs_all")
+                    .agg(F.ceil((F.sum("bytes") + 1) / BLOCK_BYTES).alias("blocks")), "family_blocks")
     packed = stored(members.join(blocks, ["family", "needs_all"]).join(docs, "doc_id")
                          .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
                          .groupBy("family", "needs_all", "block")
@@ -209,11 +290,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
              .where("n > 1"))
     copies = stored(sets.select("key", "key2", "doc_id", "row").join(first, ["key", "key2"])
                     .where("row != first.row").select("row", "doc_id", F.col("first.doc_id").alias("first")), "copies")
-    segments = (sets.select("row", "doc_id", "spare", "segments").join(copies.select("row"), "row", "left_anti")
-                .select("doc_id", "spare", F.explode("segments").alias("segment")))
-    counts = segments.groupBy("segment").agg(F.count("*").alias("n")).where("n > 1")
+    segments = stored(shared_segments(sets.select("row", "n_shingles", "segments").join(copies.select("row"), "row", "left_anti")),
+                      "shared_segments")
+    counts = segments.groupBy("segment").agg(F.count("*").alias("n"))
     common = F.size(F.filter("segments", lambda s: s["is_common"]))
-    kept = stored(segments.join(counts, "segment")
+    kept = stored(segments.join(counts, "segment").join(sets.select("row", "doc_id", "spare"), "row")
                   .groupBy("doc_id", "spare")
                   .agg(F.collect_list(F.struct("segment", (F.col("n") > COMMON).alias("is_common"))).alias("segments"))
                   .withColumn("common", common).withColumn("needs_all", F.col("common") > F.col("spare"))

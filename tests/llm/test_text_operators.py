@@ -112,6 +112,19 @@ def test_empty_tables_give_empty_results(spark):
     assert personal_data.learn_from_documents(none) is None
 
 
+def test_segments_of_a_single_text_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CHUNK_SEGMENTS", 500)
+    monkeypatch.setattr(ngram_join, "VALUE_BLOCK", 300)
+    draw = np.random.default_rng(5)
+    # Every row has the value 1 << 40; others occur once, twice or a few times.
+    rows = [(k << 33, 40, sorted({1 << 40, *(int(v) << 44 for v in draw.integers(-9000, 9000, 40))})) for k in range(400)]
+    rows.append((7, 0, []))
+    sets = spark.createDataFrame(rows, "row long, n_shingles long, segments array<long>").repartition(3)
+    times = collections.Counter(v for _, _, values in rows for v in values)
+    wanted = sorted((row, v >> 16 & (1 << 48) - 1) for row, _, values in rows for v in values if times[v] > 1)
+    assert sorted(map(tuple, ngram_join.shared_segments(sets).collect())) == wanted
+
+
 def _plain_spans(text):
     out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     out += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
