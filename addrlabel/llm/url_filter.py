@@ -4,16 +4,18 @@ Host names often join words, so a host is first cut into words: the Viterbi
 algorithm finds the likeliest split under word frequencies.  A multinomial naive
 Bayes model then weighs the words of host and path.
 
-Word frequencies come from the words that hosts and paths themselves keep apart
-with dots, dashes or digits, and from the lists below; names joined from listed
-words are left out, so that they get split.  The model learns from all URLs: those with an unwanted topic's word in the host count
-as examples to block, the others as examples to allow.  It thereby also learns
-words that often stand beside the listed ones.
+Both learn from the pages.  Word frequencies come from their texts and from the words
+that URLs keep apart; a name is never taken as a word just because it is a host's name.
+A host is an example to block if at least half of its pages mention an unwanted topic
+in their text, and an example to allow otherwise.  Where such a host names the topic
+itself (``casino-win``), its other words are not held against other hosts.  Both
+verdicts count as equally likely beforehand, so rare topics are not missed.
 
 Word counts and weights are tables of any size.  They are joined to the words of the
 distinct hosts and paths, and to the parts that a name could be cut into.
 
-A null URL, or one without ``://``, has an empty host and path and is allowed.
+A null URL, or one without ``://``, has an empty host and path and is allowed.  A null
+page text makes its host no example.  Repeated rows are judged alike and count as often as they come.
 """
 
 from __future__ import annotations
@@ -33,18 +35,16 @@ from addrlabel.session import stored
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
          ("com/fr/", "allow"), ("com/de/", "block"))
 
-# Words of unwanted topics: adult content, gambling, pills, spam, tracking, fraud.
-UNWANTED = """adult sex porn xxx nude escort hentai webcam fetish milf
-casino bet bets betting poker slots jackpot roulette lottery gambling bingo
-pills pill viagra cialis pharmacy steroids weightloss
-spam farm clickbait linkfarm seo backlinks
-ads ad adserver track tracker tracking banner popup popups doubleclick telemetry
-warez crack keygen torrent phishing scam malware loan loans payday replica""".split()
-# Ordinary words that unwanted hosts join with the above; they only help to split names.
-COMPANIONS = "cheap free win best online buy shop my the click link hot live top get now play money cash deal x".split()
+# Words by which a page's text shows an unwanted topic: adult content, gambling, pills, spam, fraud.
+TOPICS = """adult porn xxx escort hentai milf
+casino bets betting poker slots jackpot roulette gambling
+pills viagra cialis steroids
+spam clickbait linkfarm backlinks ads adserver popups
+warez keygen phishing malware""".split()
 
 LONGEST_WORD = 24
 _LETTERS = re.compile(r"[^\W\d_]+")
+_NO_TEXT = r"(?is)<script.*?</script>|<style.*?</style>|<!--.*?-->|<[^>]*>"
 
 
 def url_host(url: str | Column) -> Column:
@@ -87,20 +87,6 @@ def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
-def is_joined(word: str) -> bool:
-    """Whether a host's word is a name joined from listed words, and so no word of its own."""
-    listed = {*UNWANTED, *COMPANIONS}
-    if word in listed:
-        return False
-    if any(len(w) >= 5 and (word.startswith(w) or word.endswith(w)) for w in UNWANTED):
-        return True
-    ends = {0}
-    for end in range(1, len(word) + 1):
-        if any(start in ends and word[start:end] in listed for start in range(end)):
-            ends.add(end)
-    return len(word) in ends
-
-
 def _lists(function, text: str) -> Column:
     """An array of strings for each text."""
     def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -115,19 +101,20 @@ def name_parts(name: str) -> list[str]:
     return list({name[i:k] for i in range(len(name)) for k in range(i + 1, min(i + LONGEST_WORD, len(name)) + 1)})
 
 
-def count_words(urls: DataFrame) -> DataFrame:
-    """(word, n) for all words that hosts and paths keep apart, and the listed ones."""
-    parts = F.array_remove(F.split(F.lower(F.concat_ws("/", "host", "path")), r"[^\p{L}]+"), "")
-    seen = (urls.select(F.explode(parts).alias("word")).where(F.length("word") <= LONGEST_WORD)
-            .groupBy("word").agg(F.count("*").alias("n")))
+def letter_runs(text: Column) -> Column:
+    """The words of a text in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), "")
 
-    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for words in batches:
-            yield pa.array([is_joined(w) for w in words.to_pylist()], pa.bool_())
 
-    listed = urls.sparkSession.createDataFrame([(w, 10) for w in (*UNWANTED, *COMPANIONS)], "word string, n long")
-    return (seen.where(~F.arrow_udf(joined, "boolean")("word")).unionByName(listed)
-            .groupBy("word").agg(F.sum("n").alias("n")))
+def count_words(urls: DataFrame, texts: DataFrame) -> DataFrame:
+    """(word, n, names): how often texts, hosts and paths have a word, and how often it is a whole host label."""
+    labels = F.filter(F.split(F.lower("host"), "[.]"), lambda part: part.rlike(r"^\p{L}+$"))
+    listed = urls.sparkSession.createDataFrame([(w, 10, 0) for w in TOPICS], "word string, n long, names long")
+    parts = [(texts, F.col("words"), 1, 0), (urls, letter_runs(F.concat_ws("/", "host", "path")), 1, 0), (urls, labels, 0, 1)]
+    for rows, words, n, names in parts:
+        counted = rows.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("k"))
+        listed = listed.unionByName(counted.select("word", (F.col("k") * n).alias("n"), (F.col("k") * names).alias("names")))
+    return listed.groupBy("word").agg(F.sum("n").alias("n"), F.sum("names").alias("names"))
 
 
 def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
@@ -136,7 +123,9 @@ def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     placed = hosts.select("host", F.posexplode(_lists(_LETTERS.findall, "host")).alias("at", "name"))
     names = placed.select("name").distinct()
     known = (names.select("name", F.explode(_lists(name_parts, "name")).alias("word")).join(counts, "word")
-             .groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("known")))
+             # That a name exists does not make it one word.
+             .withColumn("n", F.when(F.col("name") == F.col("word"), F.col("n") - F.col("names")).otherwise(F.col("n")))
+             .where("n > 0").groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("known")))
 
     def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, parts in batches:
@@ -152,13 +141,25 @@ def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def word_weights(sides: DataFrame) -> DataFrame:
-    """Naive Bayes weights (word, weight) from tables of ``words`` with counts of ``allowed`` and ``unwanted`` URLs."""
-    listed = sides.sparkSession.createDataFrame([(w, 0, 1) for w in UNWANTED], "word string, allowed long, unwanted long")
-    seen = stored(sides.select(F.explode("words").alias("word"), "allowed", "unwanted").unionByName(listed)
-                  .groupBy("word").agg(F.sum("allowed").alias("allowed"), F.sum("unwanted").alias("unwanted")), "word_sides")
-    words, allowed, unwanted = seen.agg(F.count("*"), F.sum("allowed"), F.sum("unwanted")).first()
-    ratio = (allowed + 0.5 * words) / (unwanted + 0.5 * words)
-    weight = F.log((F.col("unwanted") + 0.5) / (F.col("allowed") + 0.5) * ratio)
+    """Naive Bayes weights (word, weight) from tables of ``words`` and ``blamed`` words with counts of ``allowed`` and ``unwanted`` URLs.
+
+    Each word starts with one example, divided like all words, so that a word never seen weighs nothing.
+    A word weighs against a URL only by the examples in which it was blamed.
+    """
+    listed = sides.sparkSession.createDataFrame([(w, 0, 1, 1) for w in TOPICS],
+                                                "word string, allowed long, unwanted long, blamed long")
+    each = sides.select(F.explode("words").alias("word"), "allowed", "unwanted", "blamed").withColumn(
+        "blamed", F.when(F.array_contains("blamed", F.col("word")), F.col("unwanted")).otherwise(0))
+    seen = stored(each.unionByName(listed).groupBy("word")
+                  .agg(*(F.sum(c).alias(c) for c in ("allowed", "unwanted", "blamed"))), "word_sides")
+    allowed, unwanted = seen.agg(F.sum("allowed"), F.sum("unwanted")).first()
+    allowed, unwanted = allowed + 1, unwanted + 1 - len(TOPICS)
+    share = unwanted / (allowed + unwanted)
+
+    def against(count: str) -> Column:
+        return F.log((F.col(count) + share) / (F.col("allowed") + 1 - share) * (allowed / unwanted))
+
+    weight = F.least(against("unwanted"), F.greatest(F.lit(0.0), against("blamed")))
     # Decimals add up to the same sum in any order.
     return seen.select("word", weight.cast("decimal(18,12)").alias("weight"))
 
@@ -171,25 +172,34 @@ def weighed(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame) -> DataFrame:
-    """``page_id``, host, path, the rule that fits and the verdict for (page_id, url)."""
-    urls = stored(pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path")), "urls")
-    counts = stored(count_words(urls), "word_counts")
-    is_unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED)))
-    hosts = stored(split_hosts(urls.groupBy("host").agg(F.count("*").alias("n")), counts)
-                   .select("host", "words", F.when(is_unwanted, 0).otherwise(F.col("n")).alias("allowed"),
-                           F.when(is_unwanted, F.col("n")).otherwise(0).alias("unwanted")), "hosts")
-    by_path = (urls.join(hosts.select("host", (F.col("unwanted") > 0).cast("long").alias("bad")), "host")
-               .groupBy("path").agg(F.sum(1 - F.col("bad")).alias("allowed"), F.sum("bad").alias("unwanted")))
+    """``page_id``, host, path, the rule that fits and the verdict for (page_id, url, html)."""
+    topics = F.array(*map(F.lit, TOPICS))
+    texts = pages.select(letter_runs(F.regexp_replace("html", _NO_TEXT, " ")).alias("words"), "page_id", "url")
+    urls = stored(texts.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"),
+                               F.arrays_overlap("words", topics).cast("long").alias("topical")), "urls")
+    counts = stored(count_words(urls, texts), "word_counts")
+    by_host = urls.groupBy("host").agg(F.count("topical").alias("n"), F.coalesce(F.sum("topical"), F.lit(0)).alias("topical"))
+    bad = (F.col("n") > 0) & (2 * F.col("topical") >= F.col("n")) & (F.col("host") != "")
+    named = F.array_intersect("words", topics)
+    hosts = stored(split_hosts(by_host, counts)
+                   .select("host", "words", F.when(F.size(named) > 0, named).otherwise(F.col("words")).alias("blamed"),
+                           F.when(bad, 0).otherwise(F.col("n")).alias("allowed"),
+                           F.when(bad, F.col("n")).otherwise(0).alias("unwanted")), "hosts")
+    of_hosts = hosts.select("host", (F.col("unwanted") > 0).cast("long").alias("bad"),
+                            ((F.col("unwanted") > 0) & (F.size(named) == 0)).alias("unexplained"))
+    by_path = (urls.join(of_hosts, "host")
+               .groupBy("path").agg(F.sum(1 - F.col("bad")).alias("allowed"), F.sum("bad").alias("unwanted"),
+                    F.max("unexplained").alias("unexplained")))
     paths = stored(by_path.select("path", _lists(lambda p: ["/" + w for w in _LETTERS.findall(p.lower())], "path")
-                                  .alias("words"), "allowed", "unwanted"), "paths")
+                                  .alias("words"), "allowed", "unwanted", "unexplained")
+                   .withColumn("blamed", F.when(F.col("unexplained"), F.col("words")).otherwise(F.array().cast("array<string>")))
+                   .drop("unexplained"), "paths")
     weights = stored(word_weights(hosts.drop("host").unionByName(paths.drop("path"))), "word_weights")
-    allowed, unwanted = hosts.agg(F.sum("allowed"), F.sum("unwanted")).first()
-    prior = math.log(((unwanted or 0) + 1) / ((allowed or 0) + 1))
     of_host = stored(weighed(hosts, "host", weights), "host_odds").toDF("host", "host_words", "host_odds")
     of_path = stored(weighed(paths, "path", weights), "path_odds").toDF("path", "path_words", "path_odds")
     judged = (urls.join(of_host, "host").join(of_path, "path")
               .withColumn("fixed", matching_rule("host", "path"))
-              .withColumn("log_odds", F.lit(prior) + F.col("host_odds") + F.col("path_odds")))
+              .withColumn("log_odds", F.col("host_odds") + F.col("path_odds")))
     verdict = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("fixed.rule").alias("rule"),
                          F.coalesce("fixed.verdict", verdict).alias("verdict"),

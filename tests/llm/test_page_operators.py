@@ -77,10 +77,12 @@ def test_an_archive_is_read_by_several_tasks(spark, tmp_path):
 
 def test_names_are_split_and_judged(spark):
     urls = [(i, f"http://www.garden{'abcdefgh'[i % 8]}.example.net/en/{i}") for i in range(200)]
+    urls = [(i, url, "<p>All about gardens.</p><!-- casino -->") for i, url in urls]
+    urls += [(300 + i, f"http://casino-win.example.net/en/{i}", "<p>Free casino: win now</p>") for i in range(5)]
     odd = [(900, "http://freecasinowin.example.net/x"), (901, None), (902, "no scheme"), (903, "http://a.example.ORG/es/1"),
            (904, "http://b.org/x?y"), (905, "http://xcom/de/"), (906, "http://c.com/de/#z"), (907, "http://blog.casino-win.example.net")]
     got = {r["page_id"]: r for r in url_filter.judge_urls(
-        spark.createDataFrame(urls + odd, "page_id long, url string")).collect()}
+        spark.createDataFrame(urls + [(*row, None) for row in odd], "page_id long, url string, html string")).collect()}
     assert {"free", "casino", "win"} <= set(got[900]["words"])
     verdicts = {k: (got[k]["rule"], got[k]["verdict"]) for k, _ in odd}
     assert verdicts == {900: (None, "block"), 901: (None, "allow"), 902: (None, "allow"), 903: ("example.org/es/", "block"),
@@ -88,13 +90,23 @@ def test_names_are_split_and_judged(spark):
     assert all(got[i]["verdict"] == "allow" for i in range(200))
 
 
+def test_ordinary_hosts_with_words_of_unwanted_ones_are_allowed(spark):
+    ordinary = ["soundtrack", "racetrack", "bannerman", "sunny-farm", "student-loan-office", "www.garden", "blog.news"]
+    unwanted = {"ads-track": "Ads and track", "spam-farm": "spam farm", "luckyspin": "A casino for you"}
+    rows = [(i, f"http://{name}.example.net/en/{i}", "<p>Race, sound, lucky and spin</p>") for i, name in enumerate(ordinary * 9)]
+    rows += [(100 + i, f"http://{name}.example.net/en/{i}", f"<p>{text}</p>") for i, (name, text) in enumerate([*unwanted.items()] * 4)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == set(range(100, 112))
+
+
 def test_rare_words_split_names_in_a_large_vocabulary(spark):
     def name(i):
         return "".join("abcdefghij"[int(c)] for c in f"{i:05}")
 
     urls = [(i, "http://x.example.net/" + "/".join(name(100 * i + k) for k in range(100))) for i in range(600)]
     urls += [(900, "http://red.example.net"), (901, "http://zebra.example.net"), (902, "http://redzebracasino.example.net")]
-    got = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string")).where("page_id = 902").first()
+    pages = spark.createDataFrame(urls, "page_id long, url string").withColumn("html", F.lit(None).cast("string"))
+    got = url_filter.judge_urls(pages).where("page_id = 902").first()
     assert got["words"][:3] == ["red", "zebra", "casino"]
 
 
