@@ -60,6 +60,8 @@ BLOCK_BYTES = 500_000    # texts in one block of a large group, about
 SEVERAL = 4              # segments shared with a typical text that make a first comparison worthwhile
 CHUNK_SEGMENTS = 2_000_000   # segments that a task sorts and sends at a time
 VALUE_BLOCK = 1_000_000      # segments in one block of values, about
+FILTER_BITS = 1 << 26        # most bits of a filter of ids: 8 MB when sent to every executor
+BITMAP_BITS = 1 << 15        # bits in one row of it, as bitmap_construct_agg makes them
 SKETCH = "n_shingles long, key long, key2 long, spare long, segments array<long>"
 
 
@@ -245,14 +247,31 @@ def _join_blocks(left: pa.Array, right: pa.Array) -> pa.Array:
                     pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
+def texts_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in the one column of ``ids``, and a few others.
+
+    Texts are large, so those that a join would drop are dropped before they are shuffled.  The ids
+    set bits of a filter of bounded size.  The more ids there are beyond it, the more other texts pass.
+    """
+    bits = min(FILTER_BITS, max(BITMAP_BITS, 1 << (64 * ids.count()).bit_length()))
+    name = ids.columns[0]
+    at = F.pmod(F.xxhash64(name), F.lit(bits))
+    bitmaps = ids.groupBy(F.floor(at / BITMAP_BITS).alias("__part")).agg(
+        F.bitmap_construct_agg(at % BITMAP_BITS).alias("__bitmap"))
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    byte = F.conv(F.hex(F.substr("__bitmap", F.floor(at % BITMAP_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.pow(F.lit(2), at % 8).cast("int")
+    return (docs.withColumn("__part", F.floor(at / BITMAP_BITS)).join(F.broadcast(bitmaps), "__part")
+            .where(byte.bitwiseAND(bit) != 0).select(*docs.columns))
+
+
 def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between different components within each family of (family, doc_id, component, needs_all).
 
     Only pairs with at least one text that needs all its segments are compared; other
     texts meet elsewhere.
     """
-    # Tables of known size let Spark pick the texts before it shuffles them.
-    docs = docs.join(members.select("doc_id"), "doc_id", "left_semi")
+    docs = texts_among(docs, members.select("doc_id"))
     lengths = docs.select("doc_id", F.octet_length("text").alias("bytes"))
     blocks = stored(members.join(lengths, "doc_id").groupBy("family", "needs_all")
                     .agg(F.ceil((F.sum("bytes") + 1) / BLOCK_BYTES).alias("blocks")), "family_blocks")
@@ -268,14 +287,10 @@ def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of ids whose texts link.
-
-    The pairs are stored first: with their size known, Spark can broadcast a short list
-    and shuffle only the texts it names.
-    """
+    """The pairs (a, b) of ids whose texts link."""
     pairs = stored(pairs.select("a", "b"), "pairs")
-    left, right = docs.select("doc_id", "text").toDF("a", "text_a"), docs.select("doc_id", "text").toDF("b", "text_b")
-    return (pairs.join(left, "a").join(right.join(pairs, "b", "left_semi"), "b")
+    left, right = (texts_among(docs.select("doc_id", "text"), pairs.select(c)).toDF(c, f"text_{c}") for c in ("a", "b"))
+    return (pairs.join(left, "a").join(right, "b")
             .where(F.arrow_udf(_compare, "boolean")("text_a", "text_b")).select("a", "b").distinct())
 
 

@@ -288,3 +288,13 @@ def test_repeated_words_equal_plain_count():
         windows = collections.Counter(zip(words, words[1:], words[2:]))
         covered = {i + k for i, w in enumerate(zip(words, words[1:], words[2:])) if windows[w] > 1 for k in range(3)}
         assert line_quality.repeated_words(words) == len(covered)
+
+
+@pytest.mark.parametrize("share", [0, 1, 400])
+def test_texts_are_filtered_by_id_without_losing_any(spark, share):
+    docs = spark.range(-10_000, 10_000).selectExpr("id as doc_id", "'x' as text", "id as extra")
+    ids = spark.range(-10_000, 10_000).where(f"id % 400 < {share} - 1 and id > 0" if share < 400 else "true").toDF("a")
+    passed = ngram_join.texts_among(docs, ids)
+    assert passed.columns == docs.columns
+    assert ids.join(passed, F.col("a") == F.col("doc_id"), "left_anti").isEmpty()
+    assert passed.count() <= ids.count() + 1_000
