@@ -58,14 +58,18 @@ def range_history(ranges: DataFrame, changes: DataFrame) -> DataFrame:
                  F.max(end)["at"].alias("valid_to")).drop("run"))
 
 
-def owners_over_time(addresses: DataFrame, address: str, periods: DataFrame, splits: Splits) -> DataFrame:
+def claims_over_time(ranges: DataFrame, changes: DataFrame, splits: Splits) -> DataFrame:
+    """The usable ranges of all times, cut at the split points, with the first and last microsecond of each."""
+    periods = in_micros(range_periods(ranges, changes))
+    return split_ranges(usable_ranges(periods, keep=["valid_first", "valid_last"]), splits)
+
+
+def owners_over_time(addresses: DataFrame, address: str, claims: DataFrame, splits: Splits) -> DataFrame:
     """``address`` and its ``owners`` over time, for a table of distinct normal forms.
 
-    ``periods`` has raw range columns and the first and last moment of each, ``valid_first`` and
-    ``valid_last``, as long numbers of any unit; null means no limit.
+    ``claims`` comes from ``claims_over_time`` with the same split points.
     """
-    usable = usable_ranges(periods, keep=["valid_first", "valid_last"])
-    return timelines(split_ranges(usable, splits), splits.with_bucket(addresses.select(address), address), address)
+    return timelines(claims, splits.with_bucket(addresses.select(address), address), address)
 
 
 def owner_at(owners: str | Column, moment: Column) -> Column:

@@ -136,18 +136,21 @@ def with_text_labels(events: DataFrame, ip_col: str, labels: DataFrame, company:
         F.coalesce("__status", F.lit(A.MISSING)).alias(status_col), company.alias(label))
 
 
-def label_events_as_of(events: DataFrame, ranges: DataFrame, changes: DataFrame, splits: Splits,
+def label_events_as_of(events: DataFrame, ranges: DataFrame | None, changes: DataFrame | None, splits: Splits,
                        ip_col: str = "source_ip", time_col: str = "event_time",
-                       status_col: str = "ip_status") -> DataFrame:
+                       status_col: str = "ip_status", claims: DataFrame | None = None) -> DataFrame:
     """Label every event with the company that owned its address at the event's time.
 
     Each distinct address gets its owners over time, and an event picks the one of its
-    moment.  An event without a time counts as earlier than every change.
+    moment.  An event without a time counts as earlier than every change.  Pass ``claims`` (the
+    table of ``claims_over_time``, e.g. read back from storage) to skip working out ``ranges`` and ``changes``.
     """
     _check_label_column(events, "company_id")
     parsed = address_texts(events, ip_col)
     valid = parsed.where(F.col("__norm").isNotNull()).select("__norm").distinct()
-    owners = H.owners_over_time(valid, "__norm", H.in_micros(H.range_periods(ranges, changes)), splits)
+    if claims is None:
+        claims = H.claims_over_time(ranges, changes, splits)
+    owners = H.owners_over_time(valid, "__norm", claims, splits)
     labels = stored(parsed.join(owners, "__norm", "left"), "address_owners")
     moment = F.coalesce(F.unix_micros(time_col), F.lit(-EVER))
     return with_text_labels(events, ip_col, labels, H.owner_at("owners", moment), "company_id", status_col)

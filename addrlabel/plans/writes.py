@@ -12,8 +12,10 @@ from addrlabel.functions import address as A
 from addrlabel.functions.times import utc_date
 from addrlabel.operators import labeling as L
 from addrlabel.operators.changes import apply_changes
+from addrlabel.operators.history import claims_over_time
+from addrlabel.operators.site_report import read_site_report, received_dates, update_site_report
 from addrlabel.plans.context import Inputs
-from addrlabel.session import new_table_path
+from addrlabel.session import new_table_path, stored
 from addrlabel.sources import sinks
 from addrlabel.sources.tables import EVENT_COLUMNS, read_table
 
@@ -102,5 +104,16 @@ def label_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("source_ip", "old_company_id", "new_company_id", "events"))
 
 
+def nightly_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies on each site by day, after one run for each date on which events were received."""
+    i = Inputs(spark, data_dir)
+    folder = new_table_path(spark, "site_report")
+    claims = stored(claims_over_time(i.ranges, i.changes, i.splits), "range_claims")
+    for day in received_dates(i.events):
+        update_site_report(i.events, claims, i.splits, folder, day)
+    return read_site_report(spark, folder)
+
+
 __all__ = ["ingest", "ingest_events", "write_labeled", "write_labeled_events", "merge_labels",
-           "labelled_events_upsert", "label_change_report"]
+           "labelled_events_upsert", "label_change_report",
+           "nightly_site_report"]
