@@ -27,7 +27,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from addrlabel.llm.textio import read_table
+from addrlabel.llm.textio import read_table, texts_among
 from addrlabel.session import stored
 
 LETTERS = "ABCDE"
@@ -53,7 +53,9 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
     hot = F.broadcast(counts.where("parts > 1").select("hash", "parts"))
     part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0)).alias("part")
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
-    suspects = stored(docs.join(hot, "hash", "left").select("doc_id", "text", "hash", part)
+    # Texts that stand alone are dropped before texts are shuffled.
+    repeated = texts_among(docs, counts.select("hash"), "hash")
+    suspects = stored(repeated.join(hot, "hash", "left").select("doc_id", "text", "hash", part)
                       .join(counts.select("hash", every_part), ["hash", "part"], "left_semi"), "repeated_hashes")
     first = (suspects.groupBy("hash", "text").agg(F.min("doc_id").alias("first"))
              .join(hot, "hash", "left").select("hash", "text", "first", every_part))

@@ -68,3 +68,13 @@ def test_rows_that_share_an_id_are_one_document(spark):
 def test_no_documents_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert filter_audit.filter_audit(none, spark.createDataFrame([], "doc_id long, quality int, toxic int")).count() == 0
+
+
+def test_texts_that_stand_alone_are_dropped_before_texts_are_shuffled(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(filter_audit, "stored", lambda df, name: written.setdefault(name, df))
+    docs = spark.createDataFrame([(k, f"text {k}", "a") for k in range(2000)] + [(5000, "text 7", "a")],
+                                 "doc_id long, text string, source string")
+    assert [r[0] for r in filter_audit.repeated_texts(docs).collect()] == [5000]
+    plan = written["repeated_hashes"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "bitmap" in plan
