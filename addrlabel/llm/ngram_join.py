@@ -48,7 +48,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from addrlabel.llm.components import connected_components
-from addrlabel.llm.textio import U64, each_bytes, mix, read_table, window_hashes, word_hashes
+from addrlabel.llm.textio import U64, each_bytes, mix, read_table, texts_among, window_hashes, word_hashes
 from addrlabel.session import materialize, stored
 
 SHINGLE = 5
@@ -58,10 +58,8 @@ SPARE = 0.05             # spare segments per shingle
 COMMON = 16              # a segment that more texts share can be left out where others suffice
 BLOCK_BYTES = 500_000    # texts in one block of a large group, about
 SEVERAL = 4              # segments shared with a typical text that make a first comparison worthwhile
-CHUNK_SEGMENTS = 2_000_000   # segments that a task sorts and sends at a time
+CHUNK_SEGMENTS = 500_000   # segments that a task sorts and sends at a time
 VALUE_BLOCK = 1_000_000      # segments in one block of values, about
-FILTER_BITS = 1 << 26        # most bits of a filter of ids: 8 MB when sent to every executor
-BITMAP_BITS = 1 << 15        # bits in one row of it, as bitmap_construct_agg makes them
 SKETCH = "n_shingles long, key long, key2 long, spare long, segments array<long>"
 
 
@@ -117,7 +115,7 @@ def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             values, spare = sketch(found)
             rows.append((len(found), int(np.bitwise_xor.reduce(mix(found)).view(np.int64)) if len(found) else None,
                          int(found.sum().view(np.int64)) if len(found) else None, spare))
-            parts.append(values)
+            parts.append(values & np.int64(-1 << 16))       # later steps read the upper 48 bits
         offsets = np.cumsum([len(p) for p in parts]).astype(np.int32)
         yield pa.StructArray.from_arrays(
             [pa.array([r[k] for r in rows], pa.int64()) for k in range(4)]
@@ -230,6 +228,20 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 409
     return counts.astype(np.int64)
 
 
+def packed_block(rows: pa.Table) -> bytes:
+    """The texts of a block with their ids and components, compressed: texts of one family have much in common."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def from_block(data: bytes) -> list[dict]:
+    """The rows that ``packed_block`` packed."""
+    return pa.ipc.open_stream(data).read_all().to_pylist()
+
+
 def joining_links(left: list[dict], right: list[dict]) -> list[dict]:
     """Links between two blocks of texts that join components, at most one for each pair of components."""
     sets = [[shingle_set((row["text"] or "").encode()) for row in block] for block in (left, right)]
@@ -243,28 +255,10 @@ def joining_links(left: list[dict], right: list[dict]) -> list[dict]:
 
 
 def _join_blocks(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array([joining_links(a.as_py(), b.as_py()) for a, b in zip(left, right)],
+    return pa.array([joining_links(from_block(a.as_py()), from_block(b.as_py())) for a, b in zip(left, right)],
                     pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
-def texts_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in the one column of ``ids``, and a few others.
-
-    Texts are large, so those that a join would drop are dropped before they are shuffled.  The ids
-    set bits of a filter of bounded size.  The more ids there are beyond it, the more other texts pass.
-    """
-    bits = min(FILTER_BITS, max(BITMAP_BITS, 1 << (64 * ids.count()).bit_length()))
-    name = ids.columns[0]
-    at = F.pmod(F.xxhash64(name), F.lit(bits))
-    bitmaps = ids.groupBy(F.floor(at / BITMAP_BITS).alias("__part")).agg(
-        F.bitmap_construct_agg(at % BITMAP_BITS).alias("__bitmap"))
-    at = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
-    byte = F.conv(F.hex(F.substr("__bitmap", F.floor(at % BITMAP_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = F.pow(F.lit(2), at % 8).cast("int")
-    return (docs.withColumn("__part", F.floor(at / BITMAP_BITS)).join(F.broadcast(bitmaps), "__part")
-            .where(byte.bitwiseAND(bit) != 0).select(*docs.columns))
-
-
 def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between different components within each family of (family, doc_id, component, needs_all).
 
@@ -275,10 +269,16 @@ def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     lengths = docs.select("doc_id", F.octet_length("text").alias("bytes"))
     blocks = stored(members.join(lengths, "doc_id").groupBy("family", "needs_all")
                     .agg(F.ceil((F.sum("bytes") + 1) / BLOCK_BYTES).alias("blocks")), "family_blocks")
+    columns = ["family", "needs_all", "block"]
+
+    def pack(block: pa.Table) -> pa.Table:
+        return block.select(columns).slice(0, 1).append_column(
+            "rows", pa.array([packed_block(block.select(["doc_id", "component", "text"]))], pa.binary()))
+
     packed = stored(members.join(blocks, ["family", "needs_all"]).join(docs, "doc_id")
-                         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-                         .groupBy("family", "needs_all", "block")
-                         .agg(F.collect_list(F.struct("doc_id", "component", "text")).alias("rows")),
+                    .select(F.col("family").cast("long"), "needs_all", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block"),
+                            "doc_id", "component", "text")
+                    .groupBy(*columns).applyInArrow(pack, "family long, needs_all boolean, block long, rows binary"),
                     "text_blocks")
     return (packed.where("needs_all").alias("l").join(packed.alias("r"), "family")
             .where("not r.needs_all or l.block <= r.block")
@@ -298,7 +298,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs`` (doc_id, text)."""
     docs = docs.select("doc_id", "text")
     sketched = stored(docs.select("doc_id", F.arrow_udf(_sketches, SKETCH)("text").alias("s"))
-                      .select("doc_id", "s.*", F.monotonically_increasing_id().alias("row")), "sketches")
+                      .select("doc_id", "s.*", F.monotonically_increasing_id().alias("row")), "sketches", "zstd")
     sets = sketched.where("n_shingles > 0 and doc_id is not null")
     # Equal sets need no comparison: they hang on the first row that has the set.
     first = (sets.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("n"))

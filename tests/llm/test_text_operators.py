@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -97,6 +98,15 @@ def test_a_large_group_of_edited_copies_is_found_whole(spark):
     assert {r["component_id"] for r in ngram_join.similar_documents(_docs(spark, docs)).collect()} == {0}
 
 
+def test_blocks_of_similar_texts_take_little_room():
+    draw = random.Random(2)
+    base = [draw.choice(WORDS) for _ in range(150)]
+    rows = [{"doc_id": k, "component": k, "text": _edited(base, 2, draw)} for k in range(200)]
+    block = ngram_join.packed_block(pa.Table.from_pylist(rows))
+    assert ngram_join.from_block(block) == rows
+    assert 5 * len(block) < sum(len(r["text"]) for r in rows)
+
+
 def test_different_texts_under_one_id_both_stay(spark):
     docs = [(1, "the first text", "a"), (1, "quite another one", "a"), (1, "the first text", "a"), (0, "the first text", "a"),
             (None, "the first text", "a"), (2, None, "a")]
