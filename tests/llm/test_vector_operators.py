@@ -58,6 +58,14 @@ def test_scores_of_large_components_are_exact():
     assert hard_negatives.inner_products(x[:1], np.array([[2 ** 20, 1]]))[0, 0] == 2 ** 60 + 3
 
 
+@pytest.mark.parametrize("largest", [9, 2 ** 60])
+def test_scores_are_ordered_with_ties_in_place(largest):
+    scores = np.random.default_rng(2).integers(-largest, largest, (5, 70))
+    scores[:, 10:20] = scores[:, :1]
+    expected = [sorted(range(70), key=lambda k: (-int(row[k]), k)) for row in scores]
+    assert hard_negatives.by_falling_score(scores).tolist() == expected
+
+
 def _nearest(rows, query, k):
     own = dict((i, np.array(v, np.float64)) for i, _, v in rows)
     scored = sorted((-float((own[query] * v).sum()), i) for i, v in own.items() if i != query)
