@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from addrlabel.functions.buckets import Splits
 from addrlabel.operators.segments import stitch
-from addrlabel.operators.sweep import owned_pieces, to_address, to_number
+from addrlabel.operators.sweep import arrow_batches, arrow_rows, arrow_schema, owned_pieces, to_address, to_number
 
 BITS = 128
 
@@ -27,6 +28,12 @@ def aligned_blocks(first: int, last: int) -> Iterator[tuple[int, int]]:
         first += 1 << size
 
 
+def prefix_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The blocks of each segment (first, last, owner), in batches of bounded size: one segment can give hundreds."""
+    return arrow_batches(((to_address(block), length, owner) for first, last, owner in arrow_rows(batches)
+                          for block, length in aligned_blocks(to_number(first), to_number(last))), schema)
+
+
 def map_prefixes(pieces: DataFrame, splits: Splits) -> DataFrame:
     """``prefix_start``, ``prefix_length`` and ``company_id`` of the largest blocks with a single owner.
 
@@ -35,17 +42,8 @@ def map_prefixes(pieces: DataFrame, splits: Splits) -> DataFrame:
     """
     alike = pieces.withColumn("company_priority", F.lit(None).cast("bigint"))
     owned = stitch(owned_pieces(alike, ["bucket"]), splits, ["company_id"])
-    company = owned.schema["company_id"].dataType.simpleString()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, last, owner = (column.to_pylist() for column in batch.columns)
-            blocks = [(row, *block) for row, (a, b) in enumerate(zip(first, last))
-                      for block in aligned_blocks(to_number(a), to_number(b))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([to_address(b[1]) for b in blocks], pa.string()), pa.array([b[2] for b in blocks], pa.int32()),
-                 pa.array([owner[b[0]] for b in blocks], batch.schema.field(2).type)],
-                ["prefix_start", "prefix_length", "company_id"])
-
-    return (owned.select("seg_start", "seg_end", "company_id")
-            .mapInArrow(cut, f"prefix_start string, prefix_length int, company_id {company}"))
+    schema = T.StructType([T.StructField("prefix_start", T.StringType()), T.StructField("prefix_length", T.IntegerType()),
+                           owned.schema["company_id"]])
+
+    return owned.select("seg_start", "seg_end", "company_id").mapInArrow(
+        lambda batches: prefix_batches(batches, arrow_schema(schema)), schema)
