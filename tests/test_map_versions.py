@@ -3,13 +3,15 @@
 import ipaddress
 import random
 
+import pyarrow as pa
 import pytest
 
 import brute
 from addrlabel.functions.buckets import splits_from_list
 from addrlabel.operators import map_versions as V
-from addrlabel.operators.prefixes import aligned_blocks, map_prefixes
+from addrlabel.operators.prefixes import aligned_blocks, map_prefixes, prefix_batches
 from addrlabel.operators.segments import bucketed_segments, build_segments
+from addrlabel.operators.sweep import OUTPUT_ROWS
 from addrlabel.plans.segment_jobs import address_space_moved, balanced_split_points, map_diff
 
 DDL = "company_id long, company_priority long, ip_range_start string, ip_range_end string"
@@ -90,3 +92,26 @@ def test_split_points_fill_every_bucket_alike(spark):
     got = sorted(tuple(r) for r in balanced_split_points(table, 64).collect())
     assert got == [(sorted(addresses)[k], k // 64) for k in range(64, 1000, 64)]
     assert balanced_split_points(spark.createDataFrame([(a,) for a in addresses[:64]], "ip string"), 64).count() == 0
+
+
+def test_prefixes_leave_in_batches_of_bounded_size():
+    # Each of these segments needs more than 200 blocks.
+    bounds = [(brute.from_int((k << 120) + 1), brute.from_int((k + 1 << 120) - 2), k) for k in range(1, 200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*bounds)], ["seg_start", "seg_end", "company_id"])
+    schema = pa.schema([("prefix_start", pa.string()), ("prefix_length", pa.int32()), ("company_id", pa.int64())])
+    sizes = [found.num_rows for found in prefix_batches(iter([batch]), schema)]
+    assert sum(sizes) > 200 * len(bounds) and max(sizes) <= OUTPUT_ROWS
+
+
+def test_the_first_version_is_written_by_several_tasks(spark, tmp_path):
+    rows = [(k, 1, brute.from_int(BASE + 10 * k), brute.from_int(BASE + 10 * k + 5), 0, 1) for k in range(3000)]
+    splits = splits_from_list([brute.from_int(BASE + 1000 * k) for k in range(1, 30)])
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "4k")
+    try:
+        V.write_versions(spark.createDataFrame(rows, DDL + ", first_version int, last_version int"), splits, 1, str(tmp_path / "maps"))
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert len(list((tmp_path / "maps" / "pieces" / "version=0").glob("*.parquet"))) > 1
