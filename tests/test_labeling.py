@@ -144,3 +144,21 @@ def test_event_on_a_split_point_matches_each_covering_range_once(spark):
     assert sorted(r.company_id for r in pairs) == [0, 1, 2]
     best = best_by_priority(range_join(addrs, ranges, SOME_SPLITS), ["source_ip"]).collect()
     assert [(r.company_id, r.company_priority) for r in best] == [(0, 1)]
+
+
+def test_events_of_a_hot_address_spread_over_tasks(spark):
+    rows = [(k, "2001:db8::1" if k % 2 else f"2001:db8::{k:x}") for k in range(6000)]
+    events = spark.createDataFrame(rows, "event_id long, source_ip string")
+    ranges = spark.createDataFrame([(7, 1, "2001:db8::1", "2001:db8::1")],
+                                   "company_id long, company_priority long, ip_range_start string, ip_range_end string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        labelled = L.label_events(events, ranges, NO_SPLITS)
+        found = labelled.where("company_id = 7").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in found) == 3000 and max(r["count"] for r in found) < 1000
