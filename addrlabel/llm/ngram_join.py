@@ -115,7 +115,7 @@ def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             values, spare = sketch(found)
             rows.append((len(found), int(np.bitwise_xor.reduce(mix(found)).view(np.int64)) if len(found) else None,
                          int(found.sum().view(np.int64)) if len(found) else None, spare))
-            parts.append(values & np.int64(-1 << 16))       # later steps read the upper 48 bits
+            parts.append(values & np.int64(-1 << 24))       # 40 bits tell segments apart and take less room
         offsets = np.cumsum([len(p) for p in parts]).astype(np.int32)
         yield pa.StructArray.from_arrays(
             [pa.array([r[k] for r in rows], pa.int64()) for k in range(4)]
@@ -124,13 +124,20 @@ def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def planes(x: np.ndarray) -> bytes:
-    """64-bit values with their 16-bit parts apart, so that parts that hardly change compress well."""
-    return np.ascontiguousarray(x).view("<u2").reshape(-1, 4).T.tobytes()
+    """64-bit values, compressed with their bytes apart, so that bytes that hardly change take little room."""
+    apart = np.ascontiguousarray(x).view("u1").reshape(-1, 8).T.tobytes()
+    return len(apart).to_bytes(4, "little") + pa.compress(apart, "zstd", asbytes=True)
 
 
 def from_planes(data: bytes) -> np.ndarray:
     """The values that ``planes`` packed."""
-    return np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(4, -1).T).view(U64).ravel()
+    apart = pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(apart, "u1").reshape(8, -1).T).view(U64).ravel()
+
+
+def steps(x: np.ndarray) -> np.ndarray:
+    """The first of some ascending values, then how far each is from the one before."""
+    return np.diff(x, prepend=U64(0))
 
 
 def packed_segments(segments: np.ndarray, rows: np.ndarray, blocks: int) -> Iterator[tuple[int, bool, bytes, bytes]]:
@@ -142,22 +149,25 @@ def packed_segments(segments: np.ndarray, rows: np.ndarray, blocks: int) -> Iter
     sure = np.flatnonzero(nth >= 2)
     for k, part in enumerate(np.array_split(sure, min(blocks, len(sure) // 1000 + 1))):
         if len(part):
-            yield int(rows[part[0]] + U64(k)) % blocks, True, planes(segments[part]), planes(rows[part])
+            yield int(rows[part[0]] + U64(k)) % blocks, True, planes(steps(segments[part])), planes(rows[part])
     segments, rows = segments[nth < 2], rows[nth < 2]
     block = ((segments >> U64(16)) * U64(blocks) >> U64(32)).astype(np.int64)
     edges = np.append(np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1]))), len(block))
     for low, high in zip(edges[:-1], edges[1:]):
-        yield int(block[low]), False, planes(segments[low:high]), planes(rows[low:high])
+        yield int(block[low]), False, planes(steps(segments[low:high])), planes(rows[low:high])
 
 
 def repeated_segments(parts: list[tuple[bool, bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """(segments, rows) of a block that are sure to be shared or came at least twice."""
-    found = [(from_planes(s), from_planes(r)) for sure, s, r in parts if sure]
-    rest = [(from_planes(s), from_planes(r)) for sure, s, r in parts if not sure]
+    found, rest = ([(np.cumsum(from_planes(s), dtype=U64), from_planes(r)) for sure, s, r in parts if sure == kind]
+                   for kind in (True, False))
     if rest:
         segments, rows = (np.concatenate(x) for x in zip(*rest))
-        _, at, times = np.unique(segments, return_inverse=True, return_counts=True)
-        found.append((segments[times[at] > 1], rows[times[at] > 1]))
+        order = np.argsort(segments)
+        segments = segments[order]
+        same = np.concatenate(([False], segments[1:] == segments[:-1], [False]))
+        repeated = same[1:] | same[:-1]
+        found.append((segments[repeated], rows[order[repeated]]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 

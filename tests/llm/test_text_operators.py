@@ -308,3 +308,16 @@ def test_texts_are_filtered_by_id_without_losing_any(spark, share):
     assert passed.columns == docs.columns
     assert ids.join(passed, F.col("a") == F.col("doc_id"), "left_anti").isEmpty()
     assert passed.count() <= ids.count() + 1_000
+
+
+def test_segments_take_little_room_on_their_way():
+    draw = np.random.default_rng(6)
+    shingles = [np.unique(draw.integers(0, 1 << 63, 200, np.uint64)) for _ in range(3000)]
+    sketches = [ngram_join.sketch(s)[0] & np.int64(-1 << 24) for s in shingles]
+    segments = np.concatenate(sketches).view(np.uint64)
+    rows = np.repeat(np.arange(len(sketches), dtype=np.uint64), [len(s) for s in sketches])
+    sent = list(ngram_join.packed_segments(segments, rows, 4))
+    assert sum(len(s) + len(r) for _, _, s, r in sent) < 6 * len(segments)
+    back = [(int(v), int(r)) for _, _, s, rs in sent for v, r in zip(np.cumsum(ngram_join.from_planes(s), dtype=np.uint64),
+                                                                     ngram_join.from_planes(rs))]
+    assert sorted(back) == sorted(zip((segments >> np.uint64(16)).tolist(), rows.tolist()))
