@@ -162,3 +162,34 @@ def test_events_of_a_hot_address_spread_over_tasks(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sum(r["count"] for r in found) == 3000 and max(r["count"] for r in found) < 1000
+
+
+@pytest.fixture
+def plain_joins(spark):
+    """Joins that always shuffle, as they do for large tables."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_events_of_a_hot_address_spread_within_each_version(spark, plain_joins):
+    rows = [(k, "2001:db8::1" if k % 2 else f"2001:db8::{k:x}", k % 3) for k in range(3000)]
+    events = spark.createDataFrame(rows, "event_id long, source_ip string, version int")
+    labels = L.address_texts(events, "source_ip", also=("version",)).withColumn("owner", F.col("version") + 10)
+    labelled = L.with_text_labels(events, "source_ip", labels, F.col("owner"), "company_id", also=("version",))
+    assert labelled.where("company_id = version + 10 and ip_status = 'ok'").count() == 3000
+    found = labelled.where("event_id % 2 = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 1500 and max(r["count"] for r in found) < 400
+
+
+def test_more_events_are_labelled_by_more_tasks(spark, plain_joins, monkeypatch):
+    monkeypatch.setattr(L, "TASK_ROWS", 50, raising=False)
+    events = spark.range(2000).selectExpr("id as event_id", "concat('2001:db8::', hex(id)) as source_ip")
+    labels = L.address_texts(events, "source_ip").withColumn("owner", F.lit(1))
+    labelled = L.with_text_labels(events, "source_ip", labels, F.col("owner"), "company_id")
+    assert labelled.where("company_id = 1").count() == 2000
+    assert labelled.select(F.spark_partition_id()).distinct().count() > 30
