@@ -41,7 +41,7 @@ def map_prefixes(pieces: DataFrame, splits: Splits) -> DataFrame:
     priority, also across buckets.  A segment gives at most 2 x 127 blocks.
     """
     alike = pieces.withColumn("company_priority", F.lit(None).cast("bigint"))
-    owned = stitch(owned_pieces(alike, ["bucket"]), splits, ["company_id"])
+    owned = stitch(owned_pieces(alike, ["bucket"], splits.tasks), splits, ["company_id"])
     schema = T.StructType([T.StructField("prefix_start", T.StringType()), T.StructField("prefix_length", T.IntegerType()),
                            owned.schema["company_id"]])
 

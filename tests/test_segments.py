@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from addrlabel.functions import address as A
+from addrlabel.functions import buckets
 from addrlabel.functions.buckets import splits_from_list
 from addrlabel.operators import segments as S
 from addrlabel.operators.rangejoin import range_join
@@ -117,3 +118,13 @@ def test_previous_and_next_cross_bucket_edges(spark):
     for i, r in enumerate(rows):
         assert r.prev_v == (keys[i - 1] if i else None)
         assert r.next_v == (keys[i + 1] if i + 1 < len(keys) else None)
+
+
+def test_small_pieces_are_resolved_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "TASK_BUCKETS", 2, raising=False)
+    rows = [(k, 1, brute.from_int(10 * k), brute.from_int(10 * k + 5)) for k in range(400)]
+    ranges = spark.createDataFrame(rows, "company_id long, company_priority long, ip_range_start string, ip_range_end string")
+    splits = buckets.splits_from_list([brute.from_int(100 * k) for k in range(1, 40)])
+    pieces = S.bucketed_segments(ranges, splits)
+    assert pieces.count() == 400
+    assert pieces.select(F.spark_partition_id()).distinct().count() > 5
