@@ -50,7 +50,9 @@ def update_site_report(events: DataFrame, claims: DataFrame, splits: Splits, fol
     """
     visits_path, days_path = os.path.join(folder, "visits"), os.path.join(folder, "days")
     new = received_on(events, day).select("event_id", "event_time", "source_ip", "visitor_id", "site_id")
-    labelled = label_events_as_of(new.where(F.col("event_time").isNotNull()), None, None, splits, claims=claims)
+    # A report has many runs, so what each sends through the driver would add up.
+    labelled = label_events_as_of(new.where(F.col("event_time").isNotNull()), None, None, splits, claims=claims,
+                                  join_hint="merge")
     visits = labelled.where(F.col("company_id").isNotNull()).select(
         "site_id", "company_id", "event_id", "visitor_id", utc_date("event_time").alias("event_date"),
         F.lit(day).alias("received_date")).distinct()

@@ -8,6 +8,7 @@ import pytest
 from addrlabel.functions.buckets import splits_from_list
 from addrlabel.operators import site_report as R
 from addrlabel.operators.history import claims_over_time
+from addrlabel.operators.labeling import label_events_as_of
 from addrlabel.session import stored
 from addrlabel.sources.tables import CHANGES_SCHEMA
 
@@ -91,3 +92,17 @@ def test_a_date_without_events_changes_nothing(spark, tables, tmp_path):
     before = _report(spark, str(tmp_path))
     R.update_site_report(events, claims, SPLITS, str(tmp_path), dt.date(2020, 1, 1))
     assert _report(spark, str(tmp_path)) == before
+
+
+def test_a_run_sends_no_address_tables_through_the_driver(spark, tables, tmp_path, monkeypatch):
+    events, claims = tables
+    plans = []
+
+    def labelled(*args, **options):
+        out = label_events_as_of(*args, **options)
+        plans.append(out._jdf.queryExecution().sparkPlan().toString())
+        return out
+
+    monkeypatch.setattr(R, "label_events_as_of", labelled)
+    R.update_site_report(events, claims, SPLITS, str(tmp_path), R.received_dates(events)[0])
+    assert "SortMergeJoin" in plans[0]
