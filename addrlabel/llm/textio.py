@@ -8,12 +8,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from addrlabel.operators.id_filter import marked_by_ids
 
 U64 = np.uint64
 SPACES = b" \t\n\x0b\x0c\r"
-FILTER_BITS = 1 << 26        # most bits of a filter of ids: 8 MB when sent to every executor
-BITMAP_BITS = 1 << 15        # bits in one row of it, as bitmap_construct_agg makes them
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,16 +26,8 @@ def texts_among(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFra
     Texts are large, so those that a join would drop are dropped before they are shuffled.  The ids
     set bits of a filter of bounded size.  The more ids there are beyond it, the more other texts pass.
     """
-    bits = min(FILTER_BITS, max(BITMAP_BITS, 1 << (64 * ids.count()).bit_length()))
-    name = ids.columns[0]
-    at = F.pmod(F.xxhash64(name), F.lit(bits))
-    bitmaps = ids.groupBy(F.floor(at / BITMAP_BITS).alias("__part")).agg(
-        F.bitmap_construct_agg(at % BITMAP_BITS).alias("__bitmap"))
-    at = F.pmod(F.xxhash64(key), F.lit(bits))
-    byte = F.conv(F.hex(F.substr("__bitmap", F.floor(at % BITMAP_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = F.pow(F.lit(2), at % 8).cast("int")
-    return (docs.withColumn("__part", F.floor(at / BITMAP_BITS)).join(F.broadcast(bitmaps), "__part")
-            .where(byte.bitwiseAND(bit) != 0).select(*docs.columns))
+    marked = marked_by_ids(docs, ids, key, "__among")
+    return marked.where("__among").select(*docs.columns)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

@@ -13,6 +13,7 @@ from addrlabel.functions.times import utc_date
 from addrlabel.operators import labeling as L
 from addrlabel.operators.changes import apply_changes
 from addrlabel.operators.history import claims_over_time
+from addrlabel.operators.id_filter import marked_by_ids, one_per_id
 from addrlabel.operators.site_report import read_site_report, received_dates, update_site_report
 from addrlabel.plans.context import Inputs
 from addrlabel.session import new_table_path, stored
@@ -64,14 +65,19 @@ def merge_labels(target: DataFrame, updates: DataFrame, key: str = "event_id") -
 
     ``updates`` has ``key`` and ``company_id``.  A row whose company changes
     takes the new one and keeps the old in ``previous_company_id``; other rows
-    stay as they are, so merging the same updates again changes nothing.
+    stay as they are, so merging the same updates again changes nothing.  Only rows with
+    a new company are shuffled whole.
     """
-    u = updates.select(F.col(key), F.col("company_id").alias("__new"), F.lit(True).alias("__matched"))
-    m = target.join(u, key, "left")
-    changed = F.coalesce(F.col("__matched"), F.lit(False)) & ~F.col("__new").eqNullSafe(F.col("company_id"))
+    new = F.struct(F.col("company_id").alias("company_id")).alias("__new")
+    news = stored(updates.select(key, new).join(target.select(key, "company_id"), key)
+                  .where(~F.col("__new.company_id").eqNullSafe(F.col("company_id"))).select(key, "__new").distinct(), "new_labels")
+    marked = marked_by_ids(target, news.select(key), key, "__moves")
+    stay = marked.where("not __moves").drop("__moves").withColumn("__new", F.lit(None).cast(news.schema["__new"].dataType))
+    m = stay.unionByName(marked.where("__moves").drop("__moves").join(news, key, "left"))
+    changed = F.col("__new").isNotNull() & ~F.col("__new.company_id").eqNullSafe(F.col("company_id"))
     return m.select(
         *[c for c in target.columns if c not in ("company_id", "previous_company_id")],
-        F.when(changed, F.col("__new")).otherwise(F.col("company_id")).alias("company_id"),
+        F.when(changed, F.col("__new.company_id")).otherwise(F.col("company_id")).alias("company_id"),
         F.when(changed, F.col("company_id")).otherwise(F.col("previous_company_id")).alias("previous_company_id"),
     )
 
@@ -79,7 +85,7 @@ def merge_labels(target: DataFrame, updates: DataFrame, key: str = "event_id") -
 def labelled_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled events table, then merge labels against the changed ranges."""
     i = Inputs(spark, data_dir)
-    start = (L.label_events(i.events.dropDuplicates(["event_id"]), i.ranges, i.splits)
+    start = (L.label_events(one_per_id(i.events, "event_id"), i.ranges, i.splits)
              .withColumn("previous_company_id", F.col("company_id")))
     base = sinks.write_table(start, new_table_path(spark, "labelled_events_v0"))
     current = apply_changes(i.ranges, i.changes)
