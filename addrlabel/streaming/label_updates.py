@@ -24,6 +24,7 @@ from addrlabel.functions.buckets import Splits
 from addrlabel.operators import labeling as L
 from addrlabel.operators import segments as S
 from addrlabel.operators.changes import RANGE_COLUMNS, apply_changes
+from addrlabel.operators.id_filter import one_per_id
 from addrlabel.operators.rangejoin import split_ranges
 from addrlabel.operators.validation import usable_ranges
 from addrlabel.session import stored
@@ -34,7 +35,7 @@ LABELS = "source_ip string, company_id long, batch int"
 
 def create_label_store(events: DataFrame, ranges: DataFrame, splits: Splits, path: str) -> None:
     """Write a new store: ``events`` once per event_id with their label, the labels per address, and the ranges."""
-    labelled = L.label_events(events.dropDuplicates(["event_id"]), ranges, splits)
+    labelled = L.label_events(one_per_id(events, "event_id"), ranges, splits)
     labelled.write.parquet(os.path.join(path, "events"))
     stored_events = events.sparkSession.read.parquet(os.path.join(path, "events"))
     (stored_events.where("ip_status = 'ok'").select("source_ip", "company_id").distinct()
