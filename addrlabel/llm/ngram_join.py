@@ -48,7 +48,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from addrlabel.llm.components import connected_components
-from addrlabel.llm.textio import U64, each_bytes, mix, read_table, texts_among, window_hashes, word_hashes
+from addrlabel.llm.textio import (U64, each_bytes, mix, packed_texts, read_table, texts_among, unpacked_text,
+                                  window_hashes, word_hashes)
 from addrlabel.session import materialize, stored
 
 SHINGLE = 5
@@ -60,7 +61,7 @@ BLOCK_BYTES = 500_000    # texts in one block of a large group, about
 SEVERAL = 4              # segments shared with a typical text that make a first comparison worthwhile
 CHUNK_SEGMENTS = 500_000   # segments that a task sorts and sends at a time
 VALUE_BLOCK = 1_000_000      # segments in one block of values, about
-SKETCH = "n_shingles long, key long, key2 long, spare long, segments array<long>"
+SKETCH = "n_shingles long, key long, key2 long, spare long, segments binary"
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -109,18 +110,23 @@ def sketch(shingles: np.ndarray) -> tuple[np.ndarray, int]:
 
 def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
-        rows, parts = [], [np.empty(0, np.int64)]
+        rows, parts = [], []
         for text in each_bytes(texts):
             found = shingle_set(text)
             values, spare = sketch(found)
             rows.append((len(found), int(np.bitwise_xor.reduce(mix(found)).view(np.int64)) if len(found) else None,
                          int(found.sum().view(np.int64)) if len(found) else None, spare))
-            parts.append(values & np.int64(-1 << 24))       # 40 bits tell segments apart and take less room
-        offsets = np.cumsum([len(p) for p in parts]).astype(np.int32)
+            # 40 bits tell segments apart and take less room.
+            parts.append(planes(steps(np.sort((values & np.int64(-1 << 24)).view(U64)))))
         yield pa.StructArray.from_arrays(
             [pa.array([r[k] for r in rows], pa.int64()) for k in range(4)]
-            + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))],
-            ["n_shingles", "key", "key2", "spare", "segments"])
+            + [pa.array(parts, pa.binary())], ["n_shingles", "key", "key2", "spare", "segments"])
+
+
+def _segment_lists(packed: pa.Array) -> pa.Array:
+    lists = [np.cumsum(from_planes(data), dtype=U64).view(np.int64) for data in each_bytes(packed)]
+    offsets = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int64), *lists])))
 
 
 def planes(x: np.ndarray) -> bytes:
@@ -212,7 +218,7 @@ def _compare(left: pa.Array, right: pa.Array) -> pa.Array:
         if text not in sets:
             if len(sets) >= 256:
                 sets.clear()
-            sets[text] = shingle_set(text)
+            sets[text] = shingle_set(unpacked_text(text))
         return sets[text]
 
     return pa.array([similar(known(a), known(b)) for a, b in zip(each_bytes(left), each_bytes(right))], pa.bool_())
@@ -282,10 +288,11 @@ def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
     columns = ["family", "needs_all", "block"]
 
     def pack(block: pa.Table) -> pa.Table:
-        return block.select(columns).slice(0, 1).append_column(
-            "rows", pa.array([packed_block(block.select(["doc_id", "component", "text"]))], pa.binary()))
+        texts = pa.array([unpacked_text(text) for text in block.column("text").to_pylist()], pa.binary()).cast(pa.string())
+        rows = block.select(["doc_id", "component"]).append_column("text", texts)
+        return block.select(columns).slice(0, 1).append_column("rows", pa.array([packed_block(rows)], pa.binary()))
 
-    packed = stored(members.join(blocks, ["family", "needs_all"]).join(docs, "doc_id")
+    packed = stored(members.join(blocks, ["family", "needs_all"]).join(packed_texts(docs), "doc_id")
                     .select(F.col("family").cast("long"), "needs_all", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block"),
                             "doc_id", "component", "text")
                     .groupBy(*columns).applyInArrow(pack, "family long, needs_all boolean, block long, rows binary"),
@@ -299,7 +306,7 @@ def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose texts link."""
     pairs = stored(pairs.select("a", "b"), "pairs")
-    left, right = (texts_among(docs.select("doc_id", "text"), pairs.select(c)).toDF(c, f"text_{c}") for c in ("a", "b"))
+    left, right = (packed_texts(texts_among(docs, pairs.select(c))).toDF(c, f"text_{c}") for c in ("a", "b"))
     return (pairs.join(left, "a").join(right, "b")
             .where(F.arrow_udf(_compare, "boolean")("text_a", "text_b")).select("a", "b").distinct())
 
@@ -315,7 +322,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
              .where("n > 1"))
     copies = stored(sets.select("key", "key2", "doc_id", "row").join(first, ["key", "key2"])
                     .where("row != first.row").select("row", "doc_id", F.col("first.doc_id").alias("first")), "copies")
-    segments = stored(shared_segments(sets.select("row", "n_shingles", "segments").join(copies.select("row"), "row", "left_anti")),
+    unlike = sets.select("row", "n_shingles", "segments").join(copies.select("row"), "row", "left_anti")
+    segments = stored(shared_segments(unlike.withColumn("segments", F.arrow_udf(_segment_lists, "array<long>")("segments"))),
                       "shared_segments")
     counts = segments.groupBy("segment").agg(F.count("*").alias("n"))
     common = F.size(F.filter("segments", lambda s: s["is_common"]))

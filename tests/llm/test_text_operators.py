@@ -17,7 +17,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from addrlabel.llm import (byte_bpe, line_quality, mixing, ngram_join, personal_data, sequence_tagger, toxicity)
+from addrlabel.llm import (byte_bpe, line_quality, mixing, ngram_join, personal_data, sequence_tagger, textio,
+                           toxicity)
 
 WORDS = [f"w{k}" for k in range(400)]
 
@@ -321,3 +322,22 @@ def test_segments_take_little_room_on_their_way():
     back = [(int(v), int(r)) for _, _, s, rs in sent for v, r in zip(np.cumsum(ngram_join.from_planes(s), dtype=np.uint64),
                                                                      ngram_join.from_planes(rs))]
     assert sorted(back) == sorted(zip((segments >> np.uint64(16)).tolist(), rows.tolist()))
+
+
+def test_stored_segments_take_little_room_and_come_back():
+    draw = np.random.default_rng(8)
+    texts = [" ".join(map(str, draw.integers(0, 10**6, n))) for n in [0, 1, 3, *[400] * 200]]
+    sketches = next(ngram_join._sketches(iter([pa.array([*texts, None])])))
+    segments = sketches.field("segments")
+    wanted = [sorted(int(v) for v in (ngram_join.sketch(ngram_join.shingle_set(t.encode()))[0] & np.int64(-1 << 24)).view(np.uint64))
+              for t in texts] + [[]]
+    found = ngram_join._segment_lists(segments)
+    assert [[v % (1 << 64) for v in values] for values in found.to_pylist()] == wanted
+    assert 2 * segments.nbytes < 11 * sum(map(len, wanted))
+
+
+def test_texts_are_packed_before_they_are_shuffled(spark):
+    texts = ["", None, "Zoë\x00 \U0001f600", "the quick brown fox jumps over the lazy dog " * 50]
+    packed = textio.packed_texts(_docs(spark, [(k, t, None) for k, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [textio.unpacked_text(bytes(row.text)).decode() for row in packed] == [t or "" for t in texts]
+    assert len(packed[3].text) < 100
