@@ -51,8 +51,10 @@ def write_labeled(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     writes and leaves other dates alone.
     """
     i = Inputs(spark, data_dir)
-    lab = L.label_events(i.events, i.ranges, i.splits).withColumn("event_date", utc_date("event_time"))
-    return sinks.write_partitioned(lab, path, "event_date")
+    events = i.events.withColumn("event_date", utc_date("event_time"))
+    lab = L.label_events(events, i.ranges, i.splits, by="event_date")
+    lab = lab.select(*[c for c in lab.columns if c != "event_date"], "event_date")
+    return sinks.write_partitioned(lab, path, "event_date", together=True)
 
 
 def write_labeled_events(spark: SparkSession, data_dir: str) -> DataFrame:

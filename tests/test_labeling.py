@@ -193,3 +193,20 @@ def test_more_events_are_labelled_by_more_tasks(spark, plain_joins, monkeypatch)
     labelled = L.with_text_labels(events, "source_ip", labels, F.col("owner"), "company_id")
     assert labelled.where("company_id = 1").count() == 2000
     assert labelled.select(F.spark_partition_id()).distinct().count() > 30
+
+
+@pytest.mark.parametrize("task_rows", [250_000, 100])
+def test_labelled_events_come_together_by_date_in_one_shuffle(spark, plain_joins, monkeypatch, task_rows):
+    monkeypatch.setattr(L, "TASK_ROWS", task_rows)
+    # A hot address, repeated ones, null and malformed ones; some events have no date.
+    address = "case when id % 3 = 0 then '2001:db8::1' when id % 7 = 0 then null when id % 11 = 0 then 'x' " \
+              "else concat('2001:DB8::', hex(id % 500)) end"
+    events = spark.range(3000).selectExpr("id as event_id", f"{address} as source_ip", "map('k', id) as props",
+                                          "if(id % 5 = 0, null, date_add(date'2026-03-01', int(id % 5))) as day")
+    ranges = _ranges(spark, [("2001:db8::", "2001:db8::ff", 1)])
+    plain = L.label_events(events, ranges, SOME_SPLITS)
+    together = L.label_events(events, ranges, SOME_SPLITS, by="day")
+    assert together.columns == plain.columns
+    assert sorted(together.collect(), key=lambda r: r.event_id) == sorted(plain.collect(), key=lambda r: r.event_id)
+    slices = 5 * -(-600 // task_rows)
+    assert together.select("day", F.spark_partition_id()).distinct().count() <= slices
