@@ -61,6 +61,7 @@ BLOCK_BYTES = 500_000    # texts in one block of a large group, about
 SEVERAL = 4              # segments shared with a typical text that make a first comparison worthwhile
 CHUNK_SEGMENTS = 500_000   # segments that a task sorts and sends at a time
 VALUE_BLOCK = 1_000_000      # segments in one block of values, about
+FEW_PAIRS = 5_000        # texts of so few pairs may reach their comparison without a shuffle, so they are not packed
 SKETCH = "n_shingles long, key long, key2 long, spare long, segments binary"
 
 
@@ -178,7 +179,11 @@ def repeated_segments(parts: list[tuple[bool, bytes, bytes]]) -> tuple[np.ndarra
 
 
 def shared_segments(sets: DataFrame) -> DataFrame:
-    """(row, segment) for each segment of ``sets`` (row, n_shingles, segments) that at least two rows have."""
+    """(row, segment) for each segment of ``sets`` (row, n_shingles, segments) that at least two rows have.
+
+    ``segments`` are lists, or packed as in the sketches.  Packed ones are read where they are sent on: a function
+    of its own would take a second Python worker for each task, and executors keep their workers.
+    """
     segments = sets.agg(F.sum(F.col("n_shingles") * (0.25 + SPARE) + 9)).first()[0] or 0
     blocks = int(segments / VALUE_BLOCK) + 1
 
@@ -192,6 +197,8 @@ def shared_segments(sets: DataFrame) -> DataFrame:
 
         for batch in batches:
             lists, rows = batch.column("segments"), batch.column("row").to_numpy()
+            if pa.types.is_binary(lists.type):
+                lists = _segment_lists(lists)
             values = lists.flatten().to_numpy().view(U64)
             if len(values):
                 held.append((values, np.repeat(rows, lists.value_lengths().to_numpy()).view(U64)))
@@ -212,13 +219,15 @@ def shared_segments(sets: DataFrame) -> DataFrame:
 
 
 def _compare(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Whether texts link, row by row; binary columns hold packed texts."""
     sets: dict[bytes, np.ndarray] = {}
+    packed = pa.types.is_binary(left.type)
 
     def known(text: bytes) -> np.ndarray:
         if text not in sets:
             if len(sets) >= 256:
                 sets.clear()
-            sets[text] = shingle_set(unpacked_text(text))
+            sets[text] = shingle_set(unpacked_text(text) if packed else text)
         return sets[text]
 
     return pa.array([similar(known(a), known(b)) for a, b in zip(each_bytes(left), each_bytes(right))], pa.bool_())
@@ -306,7 +315,10 @@ def links_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose texts link."""
     pairs = stored(pairs.select("a", "b"), "pairs")
-    left, right = (packed_texts(texts_among(docs, pairs.select(c))).toDF(c, f"text_{c}") for c in ("a", "b"))
+    left, right = (texts_among(docs, pairs.select(c)) for c in ("a", "b"))
+    if pairs.count() > FEW_PAIRS:
+        left, right = packed_texts(left), packed_texts(right)
+    left, right = left.toDF("a", "text_a"), right.toDF("b", "text_b")
     return (pairs.join(left, "a").join(right, "b")
             .where(F.arrow_udf(_compare, "boolean")("text_a", "text_b")).select("a", "b").distinct())
 
@@ -323,8 +335,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     copies = stored(sets.select("key", "key2", "doc_id", "row").join(first, ["key", "key2"])
                     .where("row != first.row").select("row", "doc_id", F.col("first.doc_id").alias("first")), "copies")
     unlike = sets.select("row", "n_shingles", "segments").join(copies.select("row"), "row", "left_anti")
-    segments = stored(shared_segments(unlike.withColumn("segments", F.arrow_udf(_segment_lists, "array<long>")("segments"))),
-                      "shared_segments")
+    segments = stored(shared_segments(unlike), "shared_segments")
     counts = segments.groupBy("segment").agg(F.count("*").alias("n"))
     common = F.size(F.filter("segments", lambda s: s["is_common"]))
     kept = stored(segments.join(counts, "segment").join(sets.select("row", "doc_id", "spare"), "row")

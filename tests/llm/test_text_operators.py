@@ -301,6 +301,30 @@ def test_repeated_words_equal_plain_count():
         assert line_quality.repeated_words(words) == len(covered)
 
 
+def _python_steps(df):
+    return len(re.findall("(?:ArrowEvalPython|MapInArrow) ", df._jdf.queryExecution().optimizedPlan().toString()))
+
+
+def test_packed_segments_are_sent_by_one_python_step(spark):
+    texts = ["one two three four five six", "one two three four five six seven", "nothing in common with the others"]
+    sketches = next(ngram_join._sketches(iter([pa.array(texts)])))
+    rows = [(k, s["n_shingles"], s["segments"]) for k, s in enumerate(sketches.to_pylist())]
+    packed = spark.createDataFrame(rows, "row long, n_shingles long, segments binary")
+    shared = ngram_join.shared_segments(packed)
+    assert _python_steps(shared) == 1
+    assert sorted(row for row, _ in shared.collect()) == [0, 0, 1, 1]
+
+
+@pytest.mark.parametrize("few, steps", [(5_000, 1), (0, 3)])
+def test_texts_of_few_pairs_are_compared_in_one_python_step(spark, monkeypatch, few, steps):
+    monkeypatch.setattr(ngram_join, "FEW_PAIRS", few)
+    docs = _docs(spark, [(1, "the same words", "a"), (2, "The same  words", "a"), (3, "other words", "a"), (4, None, "a")])
+    pairs = spark.createDataFrame([(2, 1), (3, 1), (4, 1)], "a long, b long")
+    found = ngram_join.verified(pairs, docs.select("doc_id", "text"))
+    assert _python_steps(found) == steps
+    assert [tuple(r) for r in found.collect()] == [(2, 1)]
+
+
 @pytest.mark.parametrize("share", [0, 1, 400])
 def test_texts_are_filtered_by_id_without_losing_any(spark, share):
     docs = spark.range(-10_000, 10_000).selectExpr("id as doc_id", "'x' as text", "id as extra")
