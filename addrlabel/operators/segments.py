segment_map_patches: resolve all map versions in one pass

Symptom: cost grows faster than the tables, as more ranges lie around each changed one.
Evidence: each batch resolved and stored again every range of the buckets it touches; over 0.09 GB that shuffled 84 MB and took 434 CPU seconds a GB.
Fix: sweep the ranges of a bucket once for all versions, and store each piece of the map once with the versions that have it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2053 -> 680 s, shuffle 1.37 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.31 GB, longest task 117 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 18064 -> 1598 s, shuffle 13.27 -> 1.17 GB, spill 2.46 -> 0.00 GB, read 11.61 -> 1.81 GB, longest task 1179 -> 12 s, peak JVM execution memory of a task 915 -> 537 MB; with hot keys, at 1 GB of input CPU 2418 -> 689 s, shuffle 1.37 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.29 GB, longest task 150 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -61,21 +61,24 @@ def boundaries_to_pieces(labelled: DataFrame, splits: Splits, keys: list[str] =
         *keys, "bucket", F.col("x").alias("piece_start"), "piece_end", "rank")
 
 
-def bucketed_segments(ranges: DataFrame, splits: Splits, keys: list[str] = ()) -> DataFrame:
+def bucketed_segments(ranges: DataFrame, splits: Splits, keys: list[str] = (), versions: list[str] = ()) -> DataFrame:
     """The segment map cut at the split points.
 
     ``ranges`` holds usable ranges (``company_id``, ``company_priority``,
     ``ip_range_start``, ``ip_range_end`` in normal form, plus ``keys``).
     Returns ``keys, bucket, piece_start, piece_end, company_id,
     company_priority``: one row per segment and bucket it touches.
+
+    ``versions`` names columns with the first and last map version for which a range holds.  The
+    maps of all versions then come together: a row has the versions that share it in the same columns.
     """
     keys = list(keys)
     pieces = split_ranges(
-        ranges.select(*keys, "company_id", "company_priority", "ip_range_start", "ip_range_end"), splits)
-    best = (pieces.groupBy(*keys, "bucket", "piece_start", "piece_end").agg(F.min(_owner_rank_cols()).alias("rank"))
-            .select(*keys, "bucket", "piece_start", "piece_end", F.col("rank.id").alias("company_id"),
+        ranges.select(*keys, *versions, "company_id", "company_priority", "ip_range_start", "ip_range_end"), splits)
+    best = (pieces.groupBy(*keys, *versions, "bucket", "piece_start", "piece_end").agg(F.min(_owner_rank_cols()).alias("rank"))
+            .select(*keys, *versions, "bucket", "piece_start", "piece_end", F.col("rank.id").alias("company_id"),
                     F.col("rank.p").alias("company_priority")))
-    return owned_pieces(best, [*keys, "bucket"], splits.tasks)
+    return owned_pieces(best, [*keys, "bucket"], splits.tasks, versions)
 
 
 def at_bucket_edge(splits: Splits) -> Column:

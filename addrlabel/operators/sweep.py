@@ -6,7 +6,8 @@ however many ranges it holds and however they nest; no claim is compared with ev
 other.  Rows stream through in sorted order, so memory holds the open claims only.
 
 The same sweep runs along two axes: over addresses, to find who owns each stretch of
-the address space, and over instants, to find who owned one address when.
+the address space, and over instants, to find who owned one address when.  Claims that hold
+for some versions of the map only are swept once for all versions.
 """
 
 from __future__ import annotations
@@ -69,6 +70,61 @@ def resolve(claims: Iterable[tuple[int, int, tuple]]) -> Iterator[tuple[int, int
         yield run
 
 
+def _between(cuts: list[int], runs: list[tuple]) -> Iterator[tuple | None]:
+    """The run (first, last, ...) that holds from each cut to the next, or None.  Runs are disjoint and in order."""
+    waiting = iter(runs)
+    run = next(waiting, None)
+    for cut in cuts[:-1]:
+        while run and run[1] < cut:
+            run = next(waiting, None)
+        yield run if run and run[0] <= cut else None
+
+
+def _add_run(runs: list[tuple], first: int, last: int, *what) -> None:
+    """Append a run of versions, or lengthen the one before if it is about the same."""
+    if runs and runs[-1][1] + 1 == first and runs[-1][2:] == what:
+        first = runs.pop()[0]
+    runs.append((first, last, *what))
+
+
+def resolve_versions(claims: Iterable[tuple[int, int, tuple, tuple[int, int]]]) -> Iterator[tuple[int, int, tuple, tuple[int, int]]]:
+    """As ``resolve``, for claims that also have the first and last version for which they hold.
+
+    A stretch comes once for each longest run of versions that have it alike, so one that no version changes
+    comes once.  There is a heap for each span of versions, and only the best claims of the heaps are compared.
+    """
+    opened: dict[tuple[int, int], list[tuple[tuple, int]]] = {}
+    shown: list[tuple[int, int, tuple, int]] = []       # by version: the open stretch's claim and first address
+    at, best = 0, []
+    for first, last, own, versions in chain(claims, [(None, None, None, None)]):
+        while opened and (first is None or at < first):
+            for span, heap in list(opened.items()):
+                while heap and heap[0][1] < at:
+                    heappop(heap)
+                if not heap:
+                    del opened[span]
+            before, best = best, sorted((*span, heap[0][0]) for span, heap in opened.items())
+            if best != before:
+                owners = list(resolve(best))
+                cuts = sorted({cut for run in chain(shown, owners) for cut in (run[0], run[1] + 1)})
+                going, ended = [], []
+                for a, b, old, new in zip(cuts, cuts[1:], _between(cuts, shown), _between(cuts, owners)):
+                    stays = old and new and old[2] == new[2]
+                    if old and not stays:
+                        _add_run(ended, a, b - 1, *old[2:])
+                    if new:
+                        _add_run(going, a, b - 1, new[2], old[3] if stays else at)
+                shown = going
+                for a, b, owner, since in ended:
+                    yield since, at - 1, owner, (a, b)
+            if opened:
+                after = min(heap[0][1] for heap in opened.values()) + 1
+                at = after if first is None else min(after, first)
+        if first is not None:
+            at = first
+            heappush(opened.setdefault(versions, []), (own, last))
+
+
 def arrow_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*[column.to_pylist() for column in batch.columns])
@@ -96,24 +152,28 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
-def owned_pieces(pieces: DataFrame, groups: list[str], tasks: int) -> DataFrame:
+def owned_pieces(pieces: DataFrame, groups: list[str], tasks: int, versions: list[str] = ()) -> DataFrame:
     """Who owns which part of each group's addresses.
 
     ``pieces`` has the ``groups`` columns, ``piece_start``, ``piece_end``, ``company_id`` and
     ``company_priority``.  The result has the same columns; its pieces are disjoint and as long
     as possible within their group.  The groups are dealt to ``tasks`` tasks: pieces are small but take
     time, so their size in bytes says little about how many tasks they need.
+
+    ``versions`` names columns with the first and last version for which a piece holds.  The result has
+    them too: each of its pieces comes once for every longest run of versions that have it.
     """
-    columns = [*groups, "piece_start", "piece_end", "company_id", "company_priority"]
+    columns = [*groups, "piece_start", "piece_end", "company_id", "company_priority", *versions]
     pieces = pieces.select(*columns)
     schema, width = arrow_schema(pieces.schema), len(groups)
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def owners() -> Iterator[tuple]:
             for group, rows in groupby(arrow_rows(batches), itemgetter(slice(width))):
-                claims = ((to_number(r[width]), to_number(r[width + 1]), rank(r[width + 3], r[width + 2])) for r in rows)
-                for first, last, (no_priority, priority, _, company) in resolve(claims):
-                    yield *group, to_address(first), to_address(last), company, None if no_priority else priority
+                claims = ((to_number(r[width]), to_number(r[width + 1]), rank(r[width + 3], r[width + 2]),
+                           *([r[width + 4:]] if versions else [])) for r in rows)
+                for first, last, (no_priority, priority, _, company), *held in (resolve_versions if versions else resolve)(claims):
+                    yield *group, to_address(first), to_address(last), company, None if no_priority else priority, *chain(*held)
 
         return arrow_batches(owners(), schema)
 

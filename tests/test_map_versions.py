@@ -11,7 +11,7 @@ from addrlabel.functions.buckets import splits_from_list
 from addrlabel.operators import map_versions as V
 from addrlabel.operators.prefixes import aligned_blocks, map_prefixes, prefix_batches
 from addrlabel.operators.segments import bucketed_segments, build_segments
-from addrlabel.operators.sweep import OUTPUT_ROWS
+from addrlabel.operators.sweep import OUTPUT_ROWS, rank, resolve, resolve_versions
 from addrlabel.plans.segment_jobs import address_space_moved, balanced_split_points, map_diff
 
 DDL = "company_id long, company_priority long, ip_range_start string, ip_range_end string"
@@ -53,6 +53,37 @@ def test_a_version_writes_only_the_buckets_it_touches(spark, tmp_path):
     assert written == {(1, 0), (2, 2)}
 
 
+def test_a_version_stores_only_the_pieces_that_it_changes(spark, tmp_path):
+    at = [brute.from_int(BASE + k) for k in range(120)]
+    # Forty ranges lie in one bucket.  One of them ends with version 1, and one inside another begins with version 2.
+    spans = [(k, 1, at[32 + k], at[32 + k], 0, 0 if k == 7 else 3) for k in range(40)]
+    spans += [(50, 1, at[80], at[89], 0, 3), (60, 0, at[84], at[85], 2, 3), (61, None, at[84], at[85], 1, 3)]
+    store = str(tmp_path / "maps")
+    V.write_versions(spark.createDataFrame(spans, DDL + ", first_version int, last_version int"), SPLITS, 3, store)
+    pieces = V.stored_pieces(spark, store)
+    assert pieces.where("version = 0").count() == 41
+    later = {(r["version"], r["until"], r["company_id"], r["piece_start"]) for r in pieces.where("version > 0").collect()}
+    assert later == {(2, 3, 50, at[80]), (2, 3, 60, at[84]), (2, 3, 50, at[86])}
+    ended = {(r["until"], r["company_id"]) for r in pieces.where("until < 3").collect()}
+    assert ended == {(0, 7), (1, 50)}
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_claims_of_all_versions_resolve_as_those_of_each(seed):
+    draw, last = random.Random(seed), 4
+    claims = []
+    for _ in range(draw.randrange(12)):
+        (a, b), held = (sorted(draw.randrange(n) for _ in range(2)) for n in (20, last + 1))
+        claims.append((a, b, rank(draw.choice([None, 1, 2]), draw.choice([None, 1, 2])), tuple(held)))
+    claims.sort(key=lambda claim: claim[0])
+    found = list(resolve_versions(claims))
+    for version in range(last + 1):
+        alone = list(resolve(claim[:3] for claim in claims if claim[3][0] <= version <= claim[3][1]))
+        assert sorted((piece[:3] for piece in found if piece[3][0] <= version <= piece[3][1]), key=lambda p: p[0]) == alone
+    ends = {(*piece[:3], piece[3][1] + 1) for piece in found}
+    assert not ends & {(*piece[:3], piece[3][0]) for piece in found}
+
+
 def test_prefixes_are_the_summary_of_each_owned_stretch(spark):
     rows = [r[:4] for r in _spans(3)]
     pieces = bucketed_segments(spark.createDataFrame(rows, DDL), SPLITS)
