@@ -35,11 +35,11 @@ LABELS = "source_ip string, company_id long, batch int"
 
 def create_label_store(events: DataFrame, ranges: DataFrame, splits: Splits, path: str) -> None:
     """Write a new store: ``events`` once per event_id with their label, the labels per address, and the ranges."""
-    labelled = L.label_events(one_per_id(events, "event_id"), ranges, splits)
-    labelled.write.parquet(os.path.join(path, "events"))
-    stored_events = events.sparkSession.read.parquet(os.path.join(path, "events"))
-    (stored_events.where("ip_status = 'ok'").select("source_ip", "company_id").distinct()
-     .write.parquet(os.path.join(path, "labels", "batch=-1")))
+    # Repeats add no address, so the addresses are listed without telling them apart.
+    labels = L.text_labels(events, ranges, splits)
+    L.label_events(one_per_id(events, "event_id"), None, splits, labels=labels).write.parquet(os.path.join(path, "events"))
+    (labels.where(F.col("__norm").isNotNull()).select(F.col("__norm").alias("source_ip"), F.col("__company").alias("company_id"))
+     .distinct().write.parquet(os.path.join(path, "labels", "batch=-1")))
     ranges.select(*RANGE_COLUMNS).write.parquet(os.path.join(path, "ranges"))
 
 

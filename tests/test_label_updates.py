@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import brute
 from addrlabel.functions.buckets import splits_from_list
+from addrlabel.operators import labeling as L
 from addrlabel.operators import map_versions as V
 from addrlabel.operators.changes import range_spans
 from addrlabel.operators.validation import usable_ranges
@@ -44,6 +45,28 @@ def test_stored_labels_follow_shuffled_and_repeated_changes(spark, tmp_path):
     assert {r["event_id"]: r["company_id"] for r in label_updates.labelled_events(spark, store).collect()} == labels
 
 
+def test_a_new_store_lists_addresses_in_one_scan_of_the_events(spark, tmp_path, monkeypatch):
+    rows = [(1, "2001:db8::1"), (1, "2001:db8::1"), (2, "2001:DB8::1"), (3, "2001:db8::40"), (4, None), (5, "junk")]
+    events, store, plans = spark.createDataFrame(rows, "event_id long, source_ip string"), str(tmp_path / "store"), []
+    ranges = spark.createDataFrame([(7, 1, "2001:db8::", "2001:db8::f")],
+                                   "company_id long, company_priority long, ip_range_start string, ip_range_end string")
+    listed = L.address_texts
+
+    def seen(*args, **options):
+        out = listed(*args, **options)
+        plans.append(out._jdf.queryExecution().optimizedPlan().toString())
+        return out
+
+    monkeypatch.setattr(L, "address_texts", seen)
+    label_updates.create_label_store(events, ranges, SPLITS, store)
+    assert len(plans) == 1 and "Union" not in plans[0]
+    first = "2001:0db8:0000:0000:0000:0000:0000:00"
+    labels = spark.read.schema(label_updates.LABELS).parquet(store + "/labels")
+    assert sorted(tuple(r) for r in labels.select("source_ip", "company_id").collect()) == [(first + "01", 7), (first + "40", None)]
+    stored = spark.read.parquet(store + "/events").select("event_id", "company_id").collect()
+    assert sorted(tuple(r) for r in stored) == [(1, 7), (2, 7), (3, None), (4, None), (5, None)]
+
+
 def test_a_stream_uses_the_map_that_was_out_when_an_event_arrived(spark, tmp_path):
     ranges, changes, events = _random_case(8)
     tables = _tables(spark, ranges, changes)
