@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from addrlabel.functions.buckets import Splits
 from addrlabel.functions.times import DAY_MICROS, utc_date
 from addrlabel.operators.labeling import label_events_as_of
+from addrlabel.session import stored
 from addrlabel.sources.sinks import write_partitioned
 
 GROUP = ["site_id", "company_id", "event_date"]
@@ -56,13 +57,15 @@ def update_site_report(events: DataFrame, claims: DataFrame, splits: Splits, fol
     visits = labelled.where(F.col("company_id").isNotNull()).select(
         "site_id", "company_id", "event_id", "visitor_id", utc_date("event_time").alias("event_date"),
         F.lit(day).alias("received_date")).distinct()
+    # The visits are small next to the events, which are read and labelled once for both steps.
+    visits = stored(visits, "new_visits")
     if visits.isEmpty():
         return
     write_partitioned(visits, visits_path, "event_date", "received_date")
-    stored = events.sparkSession.read.schema(VISITS_SCHEMA).parquet(visits_path)
+    kept = events.sparkSession.read.schema(VISITS_SCHEMA).parquet(visits_path)
     touched = [row["event_date"] for row in
-               stored.where(F.col("received_date") == F.lit(day)).select("event_date").distinct().collect()]
-    counts = stored.where(F.col("event_date").isin(touched)).groupBy(*GROUP).agg(
+               kept.where(F.col("received_date") == F.lit(day)).select("event_date").distinct().collect()]
+    counts = kept.where(F.col("event_date").isin(touched)).groupBy(*GROUP).agg(
         F.countDistinct("event_id").alias("events"), F.countDistinct("visitor_id").alias("visitors"))
     write_partitioned(counts, days_path, "event_date")
 

@@ -106,3 +106,16 @@ def test_a_run_sends_no_address_tables_through_the_driver(spark, tables, tmp_pat
     monkeypatch.setattr(R, "label_events_as_of", labelled)
     R.update_site_report(events, claims, SPLITS, str(tmp_path), R.received_dates(events)[0])
     assert "SortMergeJoin" in plans[0]
+
+
+def test_a_run_does_not_label_its_events_again_to_see_whether_there_are_any(spark, tables, tmp_path):
+    events, claims = tables
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    R.update_site_report(events.mapInArrow(counted, events.schema), claims, SPLITS, str(tmp_path), R.received_dates(events)[1])
+    assert read.value <= 3 * events.count()
